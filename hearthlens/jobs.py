@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.plans import frontage, profiles, reports
 from hearthlens.operators.latest import latest_per_key
-from hearthlens.sources.tables import SALES, read_table
+from hearthlens.session import new_run_dir
+from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
+from hearthlens.sources.tables import CSV_LINES, SALES, read_table
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +102,20 @@ def frontage_imputation_backtest(spark: SparkSession, data_dir: str) -> DataFram
 def sales_latest_version_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest delivered row of every sale id, without writing it anywhere."""
     return latest_per_key(_sales(spark, data_dir), "Id", "ingested_at")
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, CSV_LINES)
+
+
+def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: accepted or not, missing required columns, data and malformed lines."""
+    return parse_deliveries(_lines(spark, data_dir)).files
+
+
+def house_csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse every delivered file, write typed rows, quarantine and file report under the
+    session's shared folder, and return the typed table as written."""
+    out = new_run_dir(spark, "house_csv_typed_load")
+    paths = write_deliveries(parse_deliveries(_lines(spark, data_dir)), out)
+    return spark.read.parquet(paths["typed"])
