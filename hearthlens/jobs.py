@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthlens.plans import frontage, profiles, reports
+from hearthlens.plans.suite import run_report_suite
+from hearthlens.settings import DEFAULT_COLUMNS
+from hearthlens.sources.csv_files import read_delimited, require_columns, write_delimited
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.session import new_run_dir
 from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
@@ -119,3 +122,31 @@ def house_csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "house_csv_typed_load")
     paths = write_deliveries(parse_deliveries(_lines(spark, data_dir)), out)
     return spark.read.parquet(paths["typed"])
+
+
+def required_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table projected to the 15 report columns, or an error naming each missing one."""
+    required = list(DEFAULT_COLUMNS.required())
+    return require_columns(_sales(spark, data_dir), required).select(*required)
+
+
+def delimited_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the mean-price report as ';'-separated text with a header and read it back."""
+    path = f"{new_run_dir(spark, 'delimited_sink')}/neighborhoodAvgPrice"
+    write_delimited(reports.neighborhood_avg_price(_sales(spark, data_dir)), path, single_file=True)
+    return read_delimited(spark, path)
+
+
+def latest_sales_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight reports over the deduplicated feed (latest row per sale id), each written out."""
+    latest = latest_per_key(_sales(spark, data_dir), "Id", "ingested_at")
+    return run_report_suite(spark, latest, new_run_dir(spark, "latest_sales_report_suite"))
+
+
+def csv_delivery_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """End to end over delivered files: parse and validate them, write the typed rows, then
+    compute and write the eight reports over the accepted, well-formed lines."""
+    out = new_run_dir(spark, "csv_delivery_report_suite")
+    paths = write_deliveries(parse_deliveries(_lines(spark, data_dir)), f"{out}/load")
+    typed = spark.read.parquet(paths["typed"]).drop("file_name", "line_no")
+    return run_report_suite(spark, typed, f"{out}/reports")
