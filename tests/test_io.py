@@ -144,5 +144,10 @@ def test_rerun_replaces_every_report(spark, edge, tmp):
     run_report_suite(spark, edge, tmp)
     run_report_suite(spark, edge.where(F.col("Id") < 0), tmp)
     for name in REPORT_OUTPUT_NAMES:
-        expected = 1 if name == "goodPercentageBigGarage" else 0
-        assert read_delimited(spark, f"{tmp}/{name}").count() == expected
+        if name == "goodPercentageBigGarage":
+            continue
+        assert read_delimited(spark, f"{tmp}/{name}").count() == 0
+    # The share of an empty population is one NULL: a header, then one empty line.
+    share_dir = f"{tmp}/goodPercentageBigGarage"
+    text = "".join(open(os.path.join(share_dir, f)).read() for f in os.listdir(share_dir) if f.startswith("part-"))
+    assert text == "GoodPercentageBigGarage\n\n"
