@@ -147,7 +147,7 @@ def test_rerun_replaces_every_report(spark, edge, tmp):
         if name == "goodPercentageBigGarage":
             continue
         assert read_delimited(spark, f"{tmp}/{name}").count() == 0
-    # The share of an empty population is one NULL: a header, then one empty line.
+    # The share of an empty population is one NULL row, which the CSV writer leaves out.
     share_dir = f"{tmp}/goodPercentageBigGarage"
     text = "".join(open(os.path.join(share_dir, f)).read() for f in os.listdir(share_dir) if f.startswith("part-"))
-    assert text == "GoodPercentageBigGarage\n\n"
+    assert text == "GoodPercentageBigGarage\n"
