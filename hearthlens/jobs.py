@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthlens.plans import frontage, profiles, reports
+from hearthlens.plans import frontage, households, profiles, reports
 from hearthlens.plans.suite import run_report_suite
 from hearthlens.settings import DEFAULT_COLUMNS
 from hearthlens.sources.csv_files import read_delimited, require_columns, write_delimited
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.session import new_run_dir
 from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
-from hearthlens.sources.tables import CSV_LINES, SALES, read_table
+from hearthlens.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,3 +150,19 @@ def csv_delivery_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = write_deliveries(parse_deliveries(_lines(spark, data_dir)), f"{out}/load")
     typed = spark.read.parquet(paths["typed"]).drop("file_name", "line_no")
     return run_report_suite(spark, typed, f"{out}/reports")
+
+
+def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, REQUESTS)
+
+
+def household_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_recommendations(_sales(spark, data_dir), _requests(spark, data_dir))
+
+
+def household_top_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_top_neighborhood(_sales(spark, data_dir), _requests(spark, data_dir))
+
+
+def household_cheapest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_cheapest_matches(_sales(spark, data_dir), _requests(spark, data_dir))
