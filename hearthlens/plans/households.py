@@ -25,6 +25,8 @@ Matching every request against every sale would be a join of all pairs; instead:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -73,30 +75,44 @@ def _range(lo: Column, hi: Column) -> Column:
     return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(F.array().cast("array<long>"))
 
 
-def _spread_over_classes(rows: DataFrame, terms: DataFrame) -> DataFrame:
-    """Copy each row to every (bedroom, car) threshold class it satisfies, within the
-    range the requests use: adds ``__b`` and ``__c``."""
-    lo_x = rows.agg(F.min("__x")).scalar()
-    lo_y = rows.agg(F.min("__y")).scalar()
-    hi_b = terms.agg(F.max(F.greatest(F.col("__b"), lo_x))).scalar()
-    hi_c = terms.agg(F.max(F.greatest(F.col("__c"), lo_y))).scalar()
-    spread = rows.withColumn("__b", F.explode(_range(lo_x, F.least(F.col("__x"), hi_b))))
-    return spread.withColumn("__c", F.explode(_range(lo_y, F.least(F.col("__y"), hi_c)))), lo_x, lo_y
+@dataclass(frozen=True)
+class _Bounds:
+    """Threshold ranges that bound the spread of a sale row over (bedroom, car) classes."""
+
+    max_bedrooms: int  # highest bedroom threshold any request uses
+    min_cars: int  # lowest car threshold that can matter: nothing below the fewest cars seen
+    max_cars: int  # highest car threshold any request uses
+
+    def clamp(self, terms: DataFrame) -> DataFrame:
+        """Requests with their car threshold raised to the fewest cars seen, which selects
+        exactly the same rows (every known car count is at least that)."""
+        return terms.withColumn("__c", F.greatest(F.col("__c"), F.lit(self.min_cars)))
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Copies of each row for every class (``__b``, ``__c``) whose thresholds it meets."""
+        beds = _range(F.lit(1).cast("long"), F.least(F.col("__x"), F.lit(self.max_bedrooms).cast("long")))
+        cars = _range(F.lit(self.min_cars).cast("long"), F.least(F.col("__y"), F.lit(self.max_cars).cast("long")))
+        return rows.withColumn("__b", F.explode(beds)).withColumn("__c", F.explode(cars))
 
 
-def _clamp_terms(terms: DataFrame, lo_x: Column, lo_y: Column) -> DataFrame:
-    return terms.withColumn("__b", F.greatest(F.col("__b"), lo_x)).withColumn("__c", F.greatest(F.col("__c"), lo_y))
+def _bounds(rows: DataFrame, terms: DataFrame) -> _Bounds | None:
+    """Two one-row aggregates, read on the driver as four integers; None if nothing can match."""
+    fewest_cars = rows.agg(F.min("__y")).first()[0]
+    req = terms.agg(F.max("__b"), F.min("__c"), F.max("__c")).first()
+    if fewest_cars is None or req[0] is None:
+        return None
+    min_cars = max(int(req[1]), int(fewest_cars))
+    return _Bounds(max_bedrooms=int(req[0]), min_cars=min_cars, max_cars=max(int(req[2]), min_cars))
 
 
-def signature_counts(sales: DataFrame, terms: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) -> DataFrame:
-    """Per request signature ``(__b, __c, __p)`` and neighborhood, the number of suiting rows.
+def signature_counts(rows: DataFrame, clamped: DataFrame, bounds: _Bounds) -> DataFrame:
+    """Per request signature ``(__b, __c, __p)`` and neighborhood ``__n``, the suiting rows.
 
-    ``terms`` must already be clamped to the sales range (see :func:`household_recommendations`).
+    ``rows`` are eligible sale rows, ``clamped`` the requests after :meth:`_Bounds.clamp`.
     """
-    cells = _eligible(sales, columns).groupBy("__n", "__x", "__y", "__price").agg(F.count(F.lit(1)).alias("__rows"))
-    spread, lo_x, lo_y = _spread_over_classes(cells, terms)
-    classes = spread.groupBy("__n", "__b", "__c", "__price").agg(F.sum("__rows").alias("__rows"))
-    signatures = _clamp_terms(terms, lo_x, lo_y).select("__b", "__c", "__p").distinct()
+    cells = rows.groupBy("__n", "__x", "__y", "__price").agg(F.count(F.lit(1)).alias("__rows"))
+    classes = bounds.spread(cells).groupBy("__n", "__b", "__c", "__price").agg(F.sum("__rows").alias("__rows"))
+    signatures = clamped.select("__b", "__c", "__p").distinct()
     present = classes.select("__n", "__b", "__c").distinct()
     probes = signatures.join(present, on=["__b", "__c"]).select(
         "__n", "__b", "__c", F.col("__p").alias("__key"), F.lit(1).alias("__probe"), F.lit(0).cast("long").alias("__rows")
@@ -112,20 +128,26 @@ def signature_counts(sales: DataFrame, terms: DataFrame, columns: SalesColumns =
     )
 
 
-def _clamped_terms(sales: DataFrame, requests: DataFrame, columns: SalesColumns) -> tuple[DataFrame, DataFrame]:
+def _prepare(sales: DataFrame, requests: DataFrame, columns: SalesColumns):
+    rows = _eligible(sales, columns)
     terms = _request_terms(requests)
-    eligible = _eligible(sales, columns)
-    lo_x = eligible.agg(F.min("__x")).scalar()
-    lo_y = eligible.agg(F.min("__y")).scalar()
-    return terms, _clamp_terms(terms, lo_x, lo_y)
+    bounds = _bounds(rows, terms)
+    return rows, terms, bounds
+
+
+def _empty(spark_df: DataFrame, schema: str) -> DataFrame:
+    return spark_df.sparkSession.createDataFrame([], schema)
 
 
 def household_recommendations(
     sales: DataFrame, requests: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """For every request, the suiting sale rows per neighborhood (neighborhoods with none absent)."""
-    terms, clamped = _clamped_terms(sales, requests, columns)
-    answers = signature_counts(sales, terms, columns)
+    rows, terms, bounds = _prepare(sales, requests, columns)
+    if bounds is None:
+        return _empty(sales, f"request_id bigint, {columns.neighborhood} string, count bigint")
+    clamped = bounds.clamp(terms)
+    answers = signature_counts(rows, clamped, bounds)
     return clamped.join(answers, on=["__b", "__c", "__p"]).select(
         "request_id", F.col("__n").alias(columns.neighborhood), "count"
     )
@@ -135,8 +157,11 @@ def household_top_neighborhood(
     sales: DataFrame, requests: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS
 ) -> DataFrame:
     """For every request with a suiting row, the neighborhood with the most (ties: lowest name, NULL first)."""
-    terms, clamped = _clamped_terms(sales, requests, columns)
-    answers = signature_counts(sales, terms, columns)
+    rows, terms, bounds = _prepare(sales, requests, columns)
+    if bounds is None:
+        return _empty(sales, f"request_id bigint, {columns.neighborhood} string, count bigint")
+    clamped = bounds.clamp(terms)
+    answers = signature_counts(rows, clamped, bounds)
     best = top_k_per_group(answers, ["__b", "__c", "__p"], [descending("count"), ascending("__n")], 1)
     return clamped.join(best, on=["__b", "__c", "__p"]).select(
         "request_id", F.col("__n").alias(columns.neighborhood), "count"
@@ -155,11 +180,14 @@ def household_cheapest_matches(
     """
     sid, t = columns.sale_id, columns.ingested_at
     order = [ascending("__price"), ascending(sid), ascending(t)]
-    rows = _eligible(sales, columns)
+    rows, terms, bounds = _prepare(sales, requests, columns)
+    if bounds is None:
+        return _empty(
+            sales, f"request_id bigint, rank int, {sid} bigint, {columns.neighborhood} string, {columns.sale_price} int"
+        )
+    clamped = bounds.clamp(terms)
     per_pair = top_k_per_group(rows, ["__x", "__y"], order, k).drop("rank")
-    terms, clamped = _clamped_terms(sales, requests, columns)
-    spread, _, _ = _spread_over_classes(per_pair, terms)
-    per_class = top_k_per_group(spread, ["__b", "__c"], order, k)
+    per_class = top_k_per_group(bounds.spread(per_pair), ["__b", "__c"], order, k)
     matched = clamped.join(per_class, on=["__b", "__c"]).where(F.col("__price") <= F.col("__p"))
     return matched.select(
         "request_id",
