@@ -14,6 +14,7 @@ from hearthlens.settings import DEFAULT_COLUMNS
 from hearthlens.sources.csv_files import read_delimited, require_columns, write_delimited
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.session import new_run_dir
+from hearthlens.sources.keyed_table import write_keyed_table
 from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
 from hearthlens.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
@@ -166,3 +167,11 @@ def household_top_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_cheapest_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.household_cheapest_matches(_sales(spark, data_dir), _requests(spark, data_dir))
+
+
+def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicate the feed to the latest row per sale id, write it as a table keyed by id
+    under the session's shared folder, and return the table as written."""
+    path = new_run_dir(spark, "sales_latest_version")
+    write_keyed_table(sales_latest_version_rows(spark, data_dir), path, "Id")
+    return spark.read.parquet(path)
