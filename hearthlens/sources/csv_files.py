@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hearthlens.functions.csv_text import strip_carriage_return
 
 # Standard CSV quoting both ways: quotes doubled inside quoted fields, blanks kept.
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -27,6 +31,37 @@ def scan_csv(spark: SparkSession, path: str | list[str], infer_schema: bool = Tr
     return spark.read.options(header=True, inferSchema=infer_schema, **_QUOTING).csv(path)
 
 
+def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
+    """CSV files whose headers differ (order, optional columns), each read by its own header.
+
+    A plain CSV scan maps every file onto the first file's header by position. Here
+    files are grouped by their exact header line, each group is scanned with type
+    inference, and the groups are unioned by column name; a column missing from a
+    group is NULL there, and a column inferred with different types in different
+    groups becomes text. One row per distinct header reaches the driver, holding
+    the paths of its files.
+    """
+    first_line = strip_carriage_return(F.substring_index(F.col("value"), "\n", 1))
+    layouts = (
+        spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("path"), first_line.alias("header"))
+        .groupBy("header")
+        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
+        .orderBy("header")
+        .collect()
+    )
+    if not layouts:
+        raise ValueError(f"no CSV files under {path}")
+    frames = [scan_csv(spark, list(row["paths"])) for row in layouts]
+    types: dict[str, set[str]] = {}
+    for frame in frames:
+        for name, dtype in frame.dtypes:
+            types.setdefault(name, set()).add(dtype)
+    mixed = {name for name, seen in types.items() if len(seen) > 1}
+    frames = [f.select(*[F.col(c).cast("string").alias(c) if c in mixed else F.col(c) for c in f.columns]) for f in frames]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
 def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
     """``df`` unchanged if it has every required column (exact, case-sensitive names),
     otherwise :class:`MissingColumnsError` naming each missing one."""

@@ -22,12 +22,14 @@ def delivered_lines_stream(spark: SparkSession, landing_dir: str, files_per_trig
     """Delivered CSV files as a stream of ``(file_name, line_no, line)``.
 
     Each file is read whole and split at newlines, which is what numbers its lines;
-    ``file_name`` is the file's path relative to ``landing_dir``.
+    ``file_name`` is the file's path relative to ``landing_dir``, whose subfolders
+    are searched too.
     """
-    root = landing_dir.split("://", 1)[-1].rstrip("/")
+    root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", landing_dir).rstrip("/")
     relative = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(root) + "/", "")
     files = (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        .option("recursiveFileLookup", True)
         .text(landing_dir, wholetext=True)
         .select(relative.alias("file_name"), F.col("value"))
     )
