@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, all columns unchanged.
 
-    Rows sharing key and version must be identical copies. The pick is a ``max``
-    over a struct led by the version, an ordinary aggregate that Spark combines
-    partially on each map task; a key with a huge group of repeated deliveries
-    therefore never lands whole in one task. Ties cannot change the result
-    because tied rows are equal in every column.
+    Rows sharing key and version must be identical copies. The pick is ``max_by``
+    on the version, an ordinary aggregate that Spark combines partially on each map
+    task; a key with a huge group of repeated deliveries therefore never lands whole
+    in one task. Ties cannot change the result because tied rows are equal in every
+    column.
     """
     others = [c for c in df.columns if c not in (key, version)]
-    packed = F.struct(F.col(version).alias("__v"), *[F.col(c) for c in others])
-    latest = df.groupBy(key).agg(F.max(packed).alias("__latest"))
+    latest = df.groupBy(key).agg(
+        F.max(version).alias("__v"),
+        F.max_by(F.struct(*[F.col(c) for c in others]), F.col(version)).alias("__latest"),
+    )
     return latest.select(
         *[
-            F.col(key) if c == key else F.col("__latest").getField("__v").alias(version) if c == version else F.col("__latest").getField(c).alias(c)
+            F.col(key) if c == key else F.col("__v").alias(version) if c == version else F.col("__latest").getField(c).alias(c)
             for c in df.columns
         ]
     )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,7 +53,9 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     )
     if not layouts:
         raise ValueError(f"no CSV files under {path}")
-    frames = [scan_csv(spark, list(row["paths"])) for row in layouts]
+    # Each layout's type inference is its own Spark job: submit them side by side.
+    with ThreadPoolExecutor(max_workers=min(8, len(layouts))) as pool:
+        frames = list(pool.map(lambda row: scan_csv(spark, list(row["paths"])), layouts))
     types: dict[str, set[str]] = {}
     for frame in frames:
         for name, dtype in frame.dtypes:

@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,7 @@ class ParsedDeliveries:
     typed: DataFrame  # one row per well-formed data line of an accepted file
     quarantine: DataFrame  # malformed data lines, any file
     files: DataFrame  # one row per file: accepted, missing columns, line counts
+    lines: DataFrame  # every data line, split and checked; the three results derive from it
 
 
 def _typed_value(field: Column, name: str, columns: SalesColumns) -> Column:
@@ -118,21 +120,26 @@ def parse_deliveries(
         F.col("__width").alias("expected_fields"),
         F.size("__fields").alias("found_fields"),
     )
-    return ParsedDeliveries(typed=typed, quarantine=quarantine, files=files)
+    return ParsedDeliveries(typed=typed, quarantine=quarantine, files=files, lines=data)
 
 
 def write_deliveries(parsed: ParsedDeliveries, out_dir: str) -> dict[str, str]:
     """Write the typed rows, the quarantined lines and the file report as Parquet tables.
 
     Each write replaces what its folder held, so rerunning a load after a failure
-    converges on the same three tables.
+    converges on the same three tables. The parsed lines are kept (memory, spilling
+    to disk) for the three writes so that each line is split only once.
     """
     paths = {
         "typed": f"{out_dir}/typed",
         "quarantine": f"{out_dir}/quarantine",
         "files": f"{out_dir}/files",
     }
-    parsed.typed.write.mode("overwrite").parquet(paths["typed"])
-    parsed.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
-    parsed.files.write.mode("overwrite").parquet(paths["files"])
+    parsed.lines.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        parsed.typed.write.mode("overwrite").parquet(paths["typed"])
+        parsed.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+        parsed.files.write.mode("overwrite").parquet(paths["files"])
+    finally:
+        parsed.lines.unpersist()
     return paths
