@@ -175,3 +175,7 @@ def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "sales_latest_version")
     write_keyed_table(sales_latest_version_rows(spark, data_dir), path, "Id")
     return spark.read.parquet(path)
+
+
+def household_recommendations_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.household_recommendations_as_of(_sales(spark, data_dir), _requests(spark, data_dir))

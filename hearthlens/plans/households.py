@@ -33,9 +33,14 @@ from pyspark.sql import functions as F
 from hearthlens.functions.numbers import bedroom_floor, budget_ceiling
 from hearthlens.functions.ordering import ascending, descending
 from hearthlens.operators.ranking import top_k_per_group
+from hearthlens.operators.running import running_total
 from hearthlens.plans.reports import numeric
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
+# Threshold classes carried as count columns by the as-of recommendations; beyond
+# this, rows are copied once per class instead.
+MAX_CLASS_COLUMNS = 64
+
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -196,3 +201,135 @@ def household_cheapest_matches(
         F.col("__n").alias(columns.neighborhood),
         columns.sale_price,
     )
+
+
+def household_recommendations_as_of(
+    sales: DataFrame,
+    requests: DataFrame,
+    columns: SalesColumns = DEFAULT_COLUMNS,
+    partitions: int | None = None,
+) -> DataFrame:
+    """For every request, the suiting rows per neighborhood among those delivered by the
+    time the request was made (``ingested_at <= requested_at``).
+
+    Time is measured on the axis of requests: a sale's *epoch* is the number of
+    requests made strictly before its delivery, and a request with ``J`` requests made
+    at or before its own time sees exactly the sales of epoch below ``J``. Both come
+    from one distributed running count (:func:`running_total`).
+
+    The prefix ``[0, J)`` splits into at most log2(#requests) dyadic blocks of epochs.
+    Sales are aggregated per (neighborhood, level, block, price), carrying one count
+    per (bedroom, car) threshold class as a column; request signatures are
+    deduplicated per (level, block). Within each block the ``price <= ceiling``
+    condition is an as-of running sum, and a request adds up the counts of its
+    class over its blocks. Window partitions hold the distinct prices and
+    signatures of one block, bounded by those domains rather than by the number of
+    rows or requests. If the threshold ranges span more than
+    :data:`MAX_CLASS_COLUMNS` classes, rows are copied per class instead.
+    """
+    t, n_col = columns.ingested_at, columns.neighborhood
+    rows, terms, bounds = _prepare(sales, requests, columns)
+    if bounds is None:
+        return _empty(sales, f"request_id bigint, {n_col} string, count bigint")
+    spark = sales.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    clamped = bounds.clamp(terms)
+
+    # Positions on the request-time axis. At equal times sales sort before requests,
+    # so a request sees the rows delivered at its own instant.
+    sale_times = rows.select(F.col(t).alias("__time")).distinct().select(
+        "__time", F.lit(0).alias("__kind"), F.lit(0).cast("long").alias("__w")
+    )
+    request_times = clamped.groupBy(F.col("requested_at").alias("__time")).agg(
+        F.count(F.lit(1)).alias("__w")
+    ).select("__time", F.lit(1).alias("__kind"), "__w")
+    axis = running_total(sale_times.unionByName(request_times), ["__time", "__kind"], "__w", "__pos", parts)
+    epochs = axis.where(F.col("__kind") == 0).select(F.col("__time").alias(t), F.col("__pos").alias("__e"))
+    marks = axis.where(F.col("__kind") == 1).select(F.col("__time").alias("requested_at"), F.col("__pos").alias("__j"))
+
+    levels = max(1, int(clamped.count()).bit_length())
+    dated = rows.join(epochs, on=t).groupBy("__n", "__x", "__y", "__price", "__e").agg(
+        F.count(F.lit(1)).alias("__rows")
+    )
+    classes = [
+        (b, c)
+        for b in range(1, bounds.max_bedrooms + 1)
+        for c in range(bounds.min_cars, bounds.max_cars + 1)
+    ]
+    use_columns = len(classes) <= MAX_CLASS_COLUMNS
+
+    # Requests: the blocks making up the prefix of epochs each one sees.
+    pieces = clamped.join(marks, on="requested_at").select(
+        "request_id",
+        "__b",
+        "__c",
+        "__p",
+        F.explode(F.expr(f"filter(sequence(0, {levels - 1}), l -> (shiftright(__j, l) & 1) = 1)")).alias("__lvl"),
+        "__j",
+    ).withColumn("__blk", F.expr("shiftright(__j, __lvl) - 1")).drop("__j")
+    keys = ["__b", "__c", "__p", "__lvl", "__blk"]
+    probes = pieces.select(*keys).distinct()
+    expand = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("__lvl")
+
+    if use_columns:
+        # One count column per class: a row counts for every class whose thresholds it meets.
+        per_class = [
+            F.when((F.col("__x") >= b) & (F.col("__y") >= c), F.col("__rows")).otherwise(F.lit(0)).alias(f"__k{i}")
+            for i, (b, c) in enumerate(classes)
+        ]
+        group = ["__n", "__lvl", "__blk"]
+        blocks = (
+            dated.select("__n", "__price", "__e", *per_class, expand)
+            .withColumn("__blk", F.expr("shiftright(__e, __lvl)"))
+            .groupBy(*group, "__price")
+            .agg(*[F.sum(f"__k{i}").alias(f"__k{i}") for i in range(len(classes))])
+        )
+        index = {bc: i for i, bc in enumerate(classes)}
+        class_index = F.lit(None).cast("int")
+        for (b, c), i in index.items():
+            class_index = F.when((F.col("__b") == b) & (F.col("__c") == c), F.lit(i)).otherwise(class_index)
+        probes = probes.withColumn("__cls", class_index).where(F.col("__cls").isNotNull())
+        zeros = [F.lit(0).cast("long").alias(f"__k{i}") for i in range(len(classes))]
+        points = blocks.select(
+            *group, F.col("__price").alias("__key"), F.lit(0).alias("__probe"), F.lit(None).cast("int").alias("__cls"),
+            F.lit(None).cast("long").alias("__p"), F.lit(None).cast("long").alias("__b"), F.lit(None).cast("long").alias("__c"),
+            *[f"__k{i}" for i in range(len(classes))],
+        )
+        present = blocks.select(*group).distinct()
+        probe_rows = probes.join(present, on=["__lvl", "__blk"]).select(
+            *group, F.col("__p").alias("__key"), F.lit(1).alias("__probe"), "__cls", "__p", "__b", "__c", *zeros
+        )
+        running = Window.partitionBy(*group).orderBy("__key", "__probe").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        sums = [F.sum(f"__k{i}").over(running) for i in range(len(classes))]
+        swept = points.unionByName(probe_rows).select(
+            "__n", "__b", "__c", "__p", "__lvl", "__blk", "__probe",
+            F.element_at(F.array(*sums), F.coalesce(F.col("__cls"), F.lit(0)) + 1).alias("__count"),
+        )
+        answers = swept.where((F.col("__probe") == 1) & (F.col("__count") > 0)).drop("__probe")
+    else:
+        spread = bounds.spread(dated).groupBy("__n", "__b", "__c", "__price", "__e").agg(F.sum("__rows").alias("__rows"))
+        blocks = (
+            spread.select("__n", "__b", "__c", "__price", "__e", "__rows", expand)
+            .withColumn("__blk", F.expr("shiftright(__e, __lvl)"))
+            .groupBy("__n", "__b", "__c", "__lvl", "__blk", "__price")
+            .agg(F.sum("__rows").alias("__rows"))
+        )
+        present = blocks.select("__n", "__b", "__c", "__lvl", "__blk").distinct()
+        probe_rows = probes.join(present, on=["__b", "__c", "__lvl", "__blk"]).select(
+            "__n", "__b", "__c", "__lvl", "__blk", F.col("__p").alias("__key"), F.lit(1).alias("__probe"),
+            F.lit(0).cast("long").alias("__rows"),
+        )
+        points = blocks.select(
+            "__n", "__b", "__c", "__lvl", "__blk", F.col("__price").alias("__key"), F.lit(0).alias("__probe"), "__rows"
+        )
+        running = Window.partitionBy("__n", "__b", "__c", "__lvl", "__blk").orderBy("__key", "__probe").rowsBetween(
+            Window.unboundedPreceding, Window.currentRow
+        )
+        swept = points.unionByName(probe_rows).withColumn("__count", F.sum("__rows").over(running))
+        answers = swept.where((F.col("__probe") == 1) & (F.col("__count") > 0)).select(
+            "__n", "__b", "__c", F.col("__key").alias("__p"), "__lvl", "__blk", "__count"
+        )
+    counted = pieces.join(answers, on=keys).groupBy("request_id", "__n").agg(F.sum("__count").alias("count"))
+    return counted.select("request_id", F.col("__n").alias(n_col), "count")
