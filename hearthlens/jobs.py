@@ -179,3 +179,7 @@ def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def household_recommendations_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.household_recommendations_as_of(_sales(spark, data_dir), _requests(spark, data_dir))
+
+
+def neighborhood_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.neighborhood_name_variants(_sales(spark, data_dir))

@@ -165,3 +165,30 @@ def approx_distinct_sales_by_neighborhood(
         F.count(F.lit(1)).alias("rows"),
         F.approx_count_distinct(columns.sale_id, relative_sd).alias("distinct_ids"),
     )
+
+
+def neighborhood_name_variants(sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """How much spelling variants split the neighborhoods.
+
+    Names are folded by trimming surrounding spaces and comparing under the
+    ``UNICODE_CI`` collation, which ignores case and treats composed and decomposed
+    accents alike. Per folded name: the most common raw spelling (ties to the lowest
+    by code point), the number of distinct raw spellings, all rows, and the rows
+    under another spelling. Rows are first counted per raw spelling, so only that
+    small table is folded. NULL names form their own group.
+    """
+    n = columns.neighborhood
+    spellings = sales.groupBy(n).agg(F.count(F.lit(1)).alias("__rows"))
+    folded = spellings.withColumn("__key", F.collate(F.trim(F.col(n)), "UNICODE_CI"))
+    grouped = folded.groupBy("__key").agg(
+        F.min_by(F.col(n), F.struct(-F.col("__rows"), F.col(n))).alias(n),
+        F.count(F.lit(1)).alias("spellings"),
+        F.sum("__rows").alias("rows"),
+        F.max("__rows").alias("__top"),
+    )
+    return grouped.select(
+        n,
+        "spellings",
+        F.col("rows").cast("long").alias("rows"),
+        (F.col("rows") - F.col("__top")).cast("long").alias("variant_rows"),
+    ).orderBy(descending("rows"), ascending(n))
