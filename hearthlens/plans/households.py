@@ -35,6 +35,7 @@ from hearthlens.functions.ordering import ascending, descending
 from hearthlens.operators.ranking import top_k_per_group
 from hearthlens.operators.running import running_total
 from hearthlens.plans.reports import numeric
+from hearthlens.session import durable
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
 # Threshold classes carried as count columns by the as-of recommendations; beyond
@@ -243,7 +244,7 @@ def household_recommendations_as_of(
     request_times = clamped.groupBy(F.col("requested_at").alias("__time")).agg(
         F.count(F.lit(1)).alias("__w")
     ).select("__time", F.lit(1).alias("__kind"), "__w")
-    axis = running_total(sale_times.unionByName(request_times), ["__time", "__kind"], "__w", "__pos", parts)
+    axis = durable(running_total(sale_times.unionByName(request_times), ["__time", "__kind"], "__w", "__pos", parts))
     epochs = axis.where(F.col("__kind") == 0).select(F.col("__time").alias(t), F.col("__pos").alias("__e"))
     marks = axis.where(F.col("__kind") == 1).select(F.col("__time").alias("requested_at"), F.col("__pos").alias("__j"))
 

@@ -55,3 +55,13 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, uniquely named folder for one run of ``job`` under :func:`shared_dir`."""
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
+
+
+def durable(df):
+    """``df`` materialized in the shared checkpoint folder, its lineage cut.
+
+    Used for intermediate results that several later steps read: they are computed
+    once, and a lost executor re-reads them instead of recomputing their history.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -86,10 +86,15 @@ def write_delimited(
 
     Values holding the separator or a quote are quoted (quotes doubled), blanks are
     kept, NULL is an empty field and an empty string is ``""``; an empty result still
-    gets a header. ``single_file`` merges a small, possibly ordered result into one
-    part without a shuffle; large results keep their partitions and are written in
-    parallel.
+    gets a header. Spark's CSV writer leaves out a row whose every field is NULL (such
+    as the big-garage share of an empty population). ``single_file`` merges a small,
+    possibly ordered result into one part without a shuffle; large results keep their
+    partitions and are written in parallel. A line separator of other than one
+    character (``\\r\\n``, ``<br>``) is written through the text writer, in one file.
     """
+    if len(line_sep) != 1:
+        _write_delimited_text(df, path, sep, line_sep)
+        return
     out = df.coalesce(1) if single_file else df
     (
         out.write.mode("overwrite")
@@ -105,6 +110,26 @@ def write_delimited(
     )
 
 
+def _quoted(value, sep: str):
+    """A value as one delimited field: quoted (quotes doubled) when it holds the
+    separator, a quote, a line break or surrounding blanks; NULL as an empty field."""
+    text = value.cast("string")
+    needs = (
+        F.instr(text, sep) > 0
+    ) | text.contains('"') | text.contains("\n") | text.contains("\r") | (text != F.trim(text)) | (text == F.lit(""))
+    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
+    return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
+
+
+def _write_delimited_text(df: DataFrame, path: str, sep: str, line_sep: str) -> None:
+    """Delimited output for line separators of other than one character, which the CSV
+    writer rejects: each line is built from the columns and written as text, in one
+    file with the header first."""
+    header = df.sparkSession.createDataFrame([(sep.join(df.columns),)], "value string")
+    lines = df.select(F.concat_ws(sep, *[_quoted(F.col(c), sep) for c in df.columns]).alias("value"))
+    header.unionByName(lines).coalesce(1).write.mode("overwrite").text(path, lineSep=line_sep)
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", line_sep: str = "\n") -> DataFrame:
     """Read a folder written by :func:`write_delimited`; every column is text.
 

@@ -151,3 +151,16 @@ def test_rerun_replaces_every_report(spark, edge, tmp):
     share_dir = f"{tmp}/goodPercentageBigGarage"
     text = "".join(open(os.path.join(share_dir, f)).read() for f in os.listdir(share_dir) if f.startswith("part-"))
     assert text == "GoodPercentageBigGarage\n"
+
+
+@pytest.mark.parametrize("line_sep", ["\r\n", "<br>"])
+def test_multi_character_line_separator(spark, tmp, line_sep):
+    # Made-up values with a separator, a quote, blanks and a NULL.
+    values = [("a;b", "1"), ('say "hi"', None), (" x ", "3")]
+    df = spark.createDataFrame(values, "Neighborhood string, AvgSalePrice string")
+    write_delimited(df, f"{tmp}/out", line_sep=line_sep)
+    text = "".join(
+        open(os.path.join(f"{tmp}/out", f), newline="").read() for f in sorted(os.listdir(f"{tmp}/out")) if f.startswith("part-")
+    )
+    expected_lines = ["Neighborhood;AvgSalePrice", '"a;b";1', '"say ""hi""";', '" x ";3']
+    assert text == line_sep.join(expected_lines) + line_sep
