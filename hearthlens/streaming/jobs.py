@@ -41,14 +41,25 @@ def run_latest_version(
     work_dir: str,
     files_per_trigger: int = 1,
     columns: SalesColumns = DEFAULT_COLUMNS,
+    compact_every: int = 50,
 ) -> DataFrame:
     """Upsert every micro-batch of sales files into a table keyed by sale id (newest
-    delivery wins) and return the table after the last one."""
+    delivery wins) and return the table after the last one.
+
+    Every ``compact_every`` epochs the change log is folded into a base snapshot, so
+    reading the table stays proportional to the number of ids, not to the history.
+    """
     table = UpsertTable(spark, f"{work_dir}/table", schema, columns.sale_id, columns.ingested_at)
     stream = sales_stream(spark, landing_dir, schema, files_per_trigger)
+
+    def upsert(batch: DataFrame, epoch: int) -> None:
+        table.merge(batch, epoch)
+        if (epoch + 1) % compact_every == 0:
+            table.compact(epoch)
+
     query = (
         stream.writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
-        .foreachBatch(lambda batch, epoch: table.merge(batch, epoch))
+        .foreachBatch(upsert)
         .trigger(availableNow=True)
         .start()
     )

@@ -60,7 +60,7 @@ def test_latest_version_stream(spark, tmp_path):
     df.coalesce(1).write.parquet(f"{landing}/a")
     fixes.coalesce(1).write.parquet(f"{landing}/b")
     stale.union(df.where("Id = 3")).coalesce(1).write.parquet(f"{landing}/c")
-    table = run_latest_version(spark, f"{landing}/*", df.schema, work, files_per_trigger=1)
+    table = run_latest_version(spark, f"{landing}/*", df.schema, work, files_per_trigger=1, compact_every=2)
     everything = df.unionByName(fixes).unionByName(stale).unionByName(df.where("Id = 3"))
     expected = latest_per_key(everything, "Id", "ingested_at")
     assert_same_rows([tuple(r) for r in table.collect()], [tuple(r) for r in expected.collect()], ordered=False)
