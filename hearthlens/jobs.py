@@ -183,3 +183,7 @@ def household_recommendations_as_of(spark: SparkSession, data_dir: str) -> DataF
 
 def neighborhood_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.neighborhood_name_variants(_sales(spark, data_dir))
+
+
+def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.delivery_lag_profile(_sales(spark, data_dir))

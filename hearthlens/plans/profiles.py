@@ -192,3 +192,32 @@ def neighborhood_name_variants(sales: DataFrame, columns: SalesColumns = DEFAULT
         F.col("rows").cast("long").alias("rows"),
         (F.col("rows") - F.col("__top")).cast("long").alias("variant_rows"),
     ).orderBy(descending("rows"), ascending(n))
+
+
+def delivery_lag_profile(
+    sales: DataFrame, late_days: int = 200, accuracy: int = 10_000, columns: SalesColumns = DEFAULT_COLUMNS
+) -> DataFrame:
+    """How long sale rows take to be delivered, per sale year and month.
+
+    The lag of a row is the number of days from the first day of its sale month to
+    its delivery (``ingested_at``); rows without a valid sale year and month have no
+    lag. Per (year, month): all rows, rows with a lag, an approximate median lag (a
+    lag actually present, rank within n / accuracy of the median) and the rows
+    delivered ``late_days`` or more after the month began. It shows how far back a
+    stream must keep accepting late rows.
+    """
+    y, m = columns.year_sold, columns.month_sold
+    month_start = F.try_make_timestamp_ntz(F.col(y), F.col(m), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    valid = month_start.isNotNull()
+    lag = F.when(valid, F.datediff(F.col(columns.ingested_at), month_start))
+    with_lag = sales.select(y, m, lag.alias("__lag"))
+    return (
+        with_lag.groupBy(y, m)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("__lag").alias("with_lag"),
+            F.percentile_approx("__lag", 0.5, accuracy).alias("median_lag_days"),
+            F.count_if(F.col("__lag") >= late_days).alias("late_rows"),
+        )
+        .orderBy(ascending(y), ascending(m))
+    )

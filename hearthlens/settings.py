@@ -30,6 +30,7 @@ class SalesColumns:
     lot_shape: str = "LotShape"
     year_sold: str = "YrSold"
     garage_cars: str = "GarageCars"
+    month_sold: str = "MoSold"
     # Not needed by the eight reports, but used by deduplication and per-row rankings.
     sale_id: str = "Id"
     ingested_at: str = "ingested_at"

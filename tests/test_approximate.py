@@ -40,3 +40,37 @@ def test_median_rank_and_distinct_ids_within_bounds(spark, data_root, scale):
         assert r["rows"] == rows[r["Neighborhood"]]
         assert abs(r["distinct_ids"] - exact) <= 0.05 * exact
         assert r["distinct_ids"] <= 1.05 * r["rows"]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_delivery_lag_profile(spark, data_root, scale):
+    from compare import duckdb_rows
+
+    data_dir = data_root / scale
+    _, exact = duckdb_rows(
+        data_dir,
+        """
+        WITH l AS (
+            SELECT YrSold, MoSold,
+                   CASE WHEN MoSold BETWEEN 1 AND 12 AND YrSold IS NOT NULL
+                        THEN date_diff('day', make_date(YrSold, MoSold, 1), CAST(ingested_at AS DATE)) END AS lag
+            FROM house_sales
+        )
+        SELECT YrSold, MoSold, COUNT(*), COUNT(lag), list_sort(list(lag) FILTER (WHERE lag IS NOT NULL)),
+               COUNT(*) FILTER (WHERE lag >= 200)
+        FROM l GROUP BY 1, 2
+        """,
+    )
+    expected = {(r[0], r[1]): r for r in exact}
+    result = jobs.delivery_lag_profile(spark, str(data_dir)).collect()
+    assert len(result) == len(expected)
+    for r in result:
+        e = expected[(r["YrSold"], r["MoSold"])]
+        assert (r["rows"], r["with_lag"], r["late_rows"]) == (e[2], e[3], e[5])
+        lags = e[4] or []
+        if not lags:
+            assert r["median_lag_days"] is None
+            continue
+        target = math.ceil(len(lags) / 2)
+        ranks = [i + 1 for i, v in enumerate(lags) if v == r["median_lag_days"]]
+        assert ranks and min(abs(i - target) for i in ranks) <= 0.01 * len(lags)
