@@ -15,7 +15,7 @@ SQL_DIR = Path(hearthlens.plans.__file__).parent
 TABLES = ("house_sales", "house_csv_lines", "household_requests")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return (SQL_DIR / f"{name}.sql").read_text()
 
 

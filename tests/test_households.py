@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.plans import households
 
-from compare import assert_same_rows, duckdb_rows, reference_sql
+from compare import assert_same_rows, duckdb_rows, expected_sql
 from fixtures import SALES_SCHEMA
 
 REQUEST_SCHEMA = "request_id long, requested_at timestamp_ntz, family_size int, nb_cars int, budget long, budget_margin_percent int"
@@ -20,7 +20,7 @@ def test_as_of_without_class_columns_matches_sql(spark, data_root, monkeypatch):
     sales = spark.read.parquet(str(data_dir / "house_sales.parquet"))
     requests = spark.read.parquet(str(data_dir / "household_requests.parquet"))
     result = households.household_recommendations_as_of(sales, requests)
-    _, expected = duckdb_rows(data_dir, reference_sql("household_recommendations_as_of"))
+    _, expected = duckdb_rows(data_dir, expected_sql("household_recommendations_as_of"))
     assert_same_rows([tuple(r) for r in result.collect()], expected, ordered=False)
 
 
