@@ -164,3 +164,21 @@ def test_multi_character_line_separator(spark, tmp, line_sep):
     )
     expected_lines = ["Neighborhood;AvgSalePrice", '"a;b";1', '"say ""hi""";', '" x ";3']
     assert text == line_sep.join(expected_lines) + line_sep
+
+
+def test_scan_by_header_maps_columns_by_name(spark, tmp):
+    from hearthlens.sources.csv_files import scan_csv_by_header
+
+    # Made-up delivered files: two column orders, one extra column, CRLF endings.
+    os.makedirs(f"{tmp}/in/day1")
+    with open(f"{tmp}/in/day1/a.csv", "w", newline="") as fh:
+        fh.write("Id,Neighborhood,SalePrice\r\n1,Elm,100\r\n2,Oak,200\r\n")
+    with open(f"{tmp}/in/b.csv", "w", newline="") as fh:
+        fh.write("SalePrice,Id,Neighborhood,Note\n300,3,Ash,x\n")
+    with open(f"{tmp}/in/c.csv", "w", newline="") as fh:
+        fh.write("SalePrice,Id,Neighborhood,Note\n$400,4,Fir,y\n")
+    df = scan_csv_by_header(spark, f"{tmp}/in")
+    got = sorted((r["Id"], r["Neighborhood"], r["SalePrice"], r["Note"]) for r in df.collect())
+    # SalePrice is a number in one layout and text in the other, so it becomes text.
+    assert dict(df.dtypes)["SalePrice"] == "string" and dict(df.dtypes)["Id"] == "int"
+    assert got == [(1, "Elm", "100", None), (2, "Oak", "200", None), (3, "Ash", "300", "x"), (4, "Fir", "$400", "y")]
