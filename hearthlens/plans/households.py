@@ -220,10 +220,11 @@ def household_recommendations_as_of(
 
     The prefix ``[0, J)`` splits into at most log2(#requests) dyadic blocks of epochs.
     Sales are aggregated per (neighborhood, level, block, price), carrying one count
-    per (bedroom, car) threshold class as a column; request signatures are
-    deduplicated per (level, block). Within each block the ``price <= ceiling``
-    condition is an as-of running sum, and a request adds up the counts of its
-    class over its blocks. Window partitions hold the distinct prices and
+    per (bedroom, car) threshold class as a column, and accumulated by price within
+    each block; request signatures are deduplicated per (level, block). A narrow
+    window finds each signature's as-of price in a block (the greatest price not
+    above its ceiling), an equi-join fetches the accumulated count of its class
+    there, and a request adds up its blocks. Window partitions hold the distinct prices and
     signatures of one block, bounded by those domains rather than by the number of
     rows or requests. If the threshold ranges span more than
     :data:`MAX_CLASS_COLUMNS` classes, rows are copied per class instead.
@@ -290,25 +291,42 @@ def household_recommendations_as_of(
         for (b, c), i in index.items():
             class_index = F.when((F.col("__b") == b) & (F.col("__c") == c), F.lit(i)).otherwise(class_index)
         probes = probes.withColumn("__cls", class_index).where(F.col("__cls").isNotNull())
-        zeros = [F.lit(0).cast("long").alias(f"__k{i}") for i in range(len(classes))]
-        points = blocks.select(
-            *group, F.col("__price").alias("__key"), F.lit(0).alias("__probe"), F.lit(None).cast("int").alias("__cls"),
-            F.lit(None).cast("long").alias("__p"), F.lit(None).cast("long").alias("__b"), F.lit(None).cast("long").alias("__c"),
-            *[f"__k{i}" for i in range(len(classes))],
+        by_price = Window.partitionBy(*group).orderBy("__price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        # Running class counts at every price of a block: a window over the cells alone.
+        cumulative = blocks.select(
+            *group, "__price", F.array(*[F.sum(f"__k{i}").over(by_price) for i in range(len(classes))]).alias("__cum")
         )
+        # Each probe's as-of price (the greatest price of its block not above its
+        # ceiling) comes from a narrow window over prices and ceilings only.
         present = blocks.select(*group).distinct()
         probe_rows = probes.join(present, on=["__lvl", "__blk"]).select(
-            *group, F.col("__p").alias("__key"), F.lit(1).alias("__probe"), "__cls", "__p", "__b", "__c", *zeros
+            *group, F.col("__p").alias("__key"), F.lit(1).alias("__probe"), "__cls", "__p", "__b", "__c"
+        )
+        points = blocks.select(
+            *group, F.col("__price").alias("__key"), F.lit(0).alias("__probe"), F.lit(None).cast("int").alias("__cls"),
+            F.lit(None).cast("long").alias("__p"), F.lit(None).cast("long").alias("__b"), F.lit(None).cast("long").alias("__c"),
         )
         running = Window.partitionBy(*group).orderBy("__key", "__probe").rowsBetween(
             Window.unboundedPreceding, Window.currentRow
         )
-        sums = [F.sum(f"__k{i}").over(running) for i in range(len(classes))]
-        swept = points.unionByName(probe_rows).select(
-            "__n", "__b", "__c", "__p", "__lvl", "__blk", "__probe",
-            F.element_at(F.array(*sums), F.coalesce(F.col("__cls"), F.lit(0)) + 1).alias("__count"),
+        as_of = F.last(F.when(F.col("__probe") == 0, F.col("__key")), ignorenulls=True).over(running)
+        matched = (
+            points.unionByName(probe_rows)
+            .withColumn("__price", as_of)
+            .where((F.col("__probe") == 1) & F.col("__price").isNotNull())
+        )
+        # The neighborhood may be NULL (a group of its own): join on a non-null key plus
+        # a NULL flag, which matches NULL with NULL and nothing else.
+        def keyed(df: DataFrame) -> DataFrame:
+            return df.withColumn("__nk", F.coalesce(F.col("__n"), F.lit(""))).withColumn("__nn", F.col("__n").isNull())
+
+        join_keys = ["__nk", "__nn", "__lvl", "__blk", "__price"]
+        answers = (
+            keyed(matched)
+            .join(keyed(cumulative).drop("__n"), on=join_keys)
+            .select("__n", "__b", "__c", "__p", "__lvl", "__blk", F.element_at("__cum", F.col("__cls") + 1).alias("__count"))
+            .where(F.col("__count") > 0)
         )
-        answers = swept.where((F.col("__probe") == 1) & (F.col("__count") > 0)).drop("__probe")
     else:
         spread = bounds.spread(dated).groupBy("__n", "__b", "__c", "__price", "__e").agg(F.sum("__rows").alias("__rows"))
         blocks = (
