@@ -187,3 +187,7 @@ def neighborhood_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.delivery_lag_profile(_sales(spark, data_dir))
+
+
+def sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profiles.sales_corrections(_sales(spark, data_dir))

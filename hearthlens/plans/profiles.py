@@ -221,3 +221,32 @@ def delivery_lag_profile(
         )
         .orderBy(ascending(y), ascending(m))
     )
+
+
+def sales_corrections(sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Sale ids delivered at more than one time, and how their price moved.
+
+    Rows sharing an id and a delivery time are copies of one delivery; a later
+    delivery of the same id is a correction. Per id with two or more distinct
+    delivery times: how many there are, the first and latest delivery times, the
+    price in the first and in the latest delivery, and the change between them
+    (NULL when either price is NULL). Plain aggregates with partial combining, so an
+    id with a huge number of copies never lands whole in one task.
+    """
+    sid, t, price = columns.sale_id, columns.ingested_at, columns.sale_price
+    per_id = sales.groupBy(sid).agg(
+        F.count_distinct(t).alias("deliveries"),
+        F.min(t).alias("first_at"),
+        F.max(t).alias("latest_at"),
+        F.min_by(F.col(price), F.col(t)).alias("first_price"),
+        F.max_by(F.col(price), F.col(t)).alias("latest_price"),
+    )
+    return per_id.where(F.col("deliveries") > 1).select(
+        sid,
+        "deliveries",
+        "first_at",
+        "latest_at",
+        "first_price",
+        "latest_price",
+        (F.col("latest_price") - F.col("first_price")).alias("price_change"),
+    )
