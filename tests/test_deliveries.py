@@ -114,3 +114,41 @@ def test_typed_load_job_writes_and_reads_back(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     typed = jobs.house_csv_typed_load(spark, data_dir)
     assert typed.count() == parse_deliveries(spark.read.parquet(f"{data_dir}/house_csv_lines.parquet")).typed.count()
+
+
+REPORT_SQL = [
+    ("neighborhoodDistribution", "neighborhood_distribution"),
+    ("neighborhoodAvgPrice", "neighborhood_avg_price"),
+    ("mostExpensiveHouses", "most_expensive_houses"),
+    ("leastExpensiveHouses", "least_expensive_houses"),
+    ("goodPercentageBigGarage", "big_garage_share"),
+    ("imputedFrontages", "imputed_frontage"),
+    ("salePriceEvolution", "price_per_area_trend"),
+    ("neighborhoodRecommendation", "neighborhood_recommendation"),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_delivery_suite_counts_match_python_parse(spark, data_root, scale):
+    import duckdb
+
+    from compare import expected_sql
+
+    path = data_root / scale / "house_csv_lines.parquet"
+    table = pq.read_table(path, columns=["file_name", "line_no", "line"]).to_pylist()
+    typed, _ = brute_force([(r["file_name"], r["line_no"], r["line"]) for r in table])
+    con = duckdb.connect()
+    types = {c: ("INTEGER" if c in INTEGER else "VARCHAR") for c in REQUIRED}
+    con.execute(
+        "CREATE TABLE house_sales (Id BIGINT, " + ", ".join(f"{c} {types[c]}" for c in REQUIRED) + ")"
+    )
+    con.executemany(
+        f"INSERT INTO house_sales VALUES ({', '.join(['?'] * (len(REQUIRED) + 1))})", [row[2:] for row in typed]
+    )
+    expected = {
+        output: con.execute(f"SELECT COUNT(*) FROM ({expected_sql(name)}) AS r").fetchall()[0][0]
+        for output, name in REPORT_SQL
+    }
+    con.close()
+    got = dict(map(tuple, jobs.csv_delivery_report_suite(spark, str(data_root / scale)).collect()))
+    assert got == expected
