@@ -16,6 +16,7 @@ from hearthlens.operators.imputation import (
 )
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.operators.ranking import top_k, top_k_per_group
+from hearthlens.operators.running import running_total
 
 __all__ = [
     "conditional_share",
@@ -24,6 +25,7 @@ __all__ = [
     "grouped_mean",
     "impute_from_group_ratio",
     "latest_per_key",
+    "running_total",
     "top_k",
     "top_k_per_group",
 ]
