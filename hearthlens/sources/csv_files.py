@@ -36,32 +36,41 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV files whose headers differ (order, optional columns), each read by its own header.
 
     A plain CSV scan maps every file onto the first file's header by position. Here
-    files are grouped by their exact header line, each group is scanned with type
-    inference, and the groups are unioned by column name; a column missing from a
-    group is NULL there, and a column inferred with different types in different
-    groups becomes text. One row per distinct header reaches the driver, holding
-    the paths of its files.
+    files are grouped by their exact header line; the lines of each group are parsed
+    by Spark's CSV reader as one dataset of strings (header taken once, repeated
+    header lines and empty lines dropped, types inferred from the values), and the
+    groups are unioned by column name. A column missing from a group is NULL there,
+    and a column inferred with different types in different groups becomes text.
+    Only the distinct header lines reach the driver.
     """
-    first_line = strip_carriage_return(F.substring_index(F.col("value"), "\n", 1))
-    layouts = (
-        spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("path"), first_line.alias("header"))
-        .groupBy("header")
-        .agg(F.sort_array(F.collect_list("path")).alias("paths"))
-        .orderBy("header")
-        .collect()
-    )
+    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
+    tagged = files.select(strip_carriage_return(F.substring_index(F.col("value"), "\n", 1)).alias("__header"), "value")
+    layouts = [row[0] for row in tagged.select("__header").distinct().orderBy("__header").collect()]
     if not layouts:
         raise ValueError(f"no CSV files under {path}")
+
+    def read_layout(header: str) -> DataFrame:
+        lines = (
+            tagged.where(F.col("__header") == F.lit(header))
+            .select(F.explode(F.split(F.col("value"), "\n")).alias("line"))
+            .select(strip_carriage_return(F.col("line")).alias("line"))
+        )
+        return spark.read.options(header=True, inferSchema=True, **_QUOTING).csv(lines.rdd.map(lambda row: row[0]))
+
     # Each layout's type inference is its own Spark job: submit them side by side.
     with ThreadPoolExecutor(max_workers=min(8, len(layouts))) as pool:
-        frames = list(pool.map(lambda row: scan_csv(spark, list(row["paths"])), layouts))
+        frames = list(pool.map(read_layout, layouts))
+    # Names are matched as the union matches them (case-insensitively by default).
+    fold = (lambda name: name) if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
     types: dict[str, set[str]] = {}
     for frame in frames:
         for name, dtype in frame.dtypes:
-            types.setdefault(name, set()).add(dtype)
+            types.setdefault(fold(name), set()).add(dtype)
     mixed = {name for name, seen in types.items() if len(seen) > 1}
-    frames = [f.select(*[F.col(c).cast("string").alias(c) if c in mixed else F.col(c) for c in f.columns]) for f in frames]
+    frames = [
+        f.select(*[F.col(c).cast("string").alias(c) if fold(c) in mixed else F.col(c) for c in f.columns])
+        for f in frames
+    ]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
