@@ -55,6 +55,7 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
             .select(F.explode(F.split(F.col("value"), "\n")).alias("line"))
             .select(strip_carriage_return(F.col("line")).alias("line"))
         )
+        # PySpark's CSV reader takes in-memory lines only as an RDD of strings.
         return spark.read.options(header=True, inferSchema=True, **_QUOTING).csv(lines.rdd.map(lambda row: row[0]))
 
     # Each layout's type inference is its own Spark job: submit them side by side.
