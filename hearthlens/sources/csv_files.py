@@ -36,31 +36,29 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV files whose headers differ (order, optional columns), each read by its own header.
 
     A plain CSV scan maps every file onto the first file's header by position. Here
-    files are grouped by their exact header line; the lines of each group are parsed
-    by Spark's CSV reader as one dataset of strings (header taken once, repeated
-    header lines and empty lines dropped, types inferred from the values), and the
-    groups are unioned by column name. A column missing from a group is NULL there,
-    and a column inferred with different types in different groups becomes text.
-    Only the distinct header lines reach the driver.
+    files are grouped by their exact header line, each group is scanned with type
+    inference, and the groups are unioned by column name; a column missing from a
+    group is NULL there, and a column inferred with different types in different
+    groups becomes text. The driver receives one (header, path) row per file, the
+    same paths Spark's file index lists there for any folder it reads; no task
+    gathers a group's paths.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    tagged = files.select(strip_carriage_return(F.substring_index(F.col("value"), "\n", 1)).alias("__header"), "value")
-    layouts = [row[0] for row in tagged.select("__header").distinct().orderBy("__header").collect()]
-    if not layouts:
+    first_line = strip_carriage_return(F.substring_index(F.col("value"), "\n", 1))
+    listing = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
+        .select(first_line.alias("header"), F.col("_metadata.file_path").alias("path"))
+        .collect()
+    )
+    if not listing:
         raise ValueError(f"no CSV files under {path}")
-
-    def read_layout(header: str) -> DataFrame:
-        lines = (
-            tagged.where(F.col("__header") == F.lit(header))
-            .select(F.explode(F.split(F.col("value"), "\n")).alias("line"))
-            .select(strip_carriage_return(F.col("line")).alias("line"))
-        )
-        # PySpark's CSV reader takes in-memory lines only as an RDD of strings.
-        return spark.read.options(header=True, inferSchema=True, **_QUOTING).csv(lines.rdd.map(lambda row: row[0]))
-
+    layouts: dict[str, list[str]] = {}
+    for row in listing:
+        layouts.setdefault(row["header"], []).append(row["path"])
+    groups = [sorted(paths) for _, paths in sorted(layouts.items())]
     # Each layout's type inference is its own Spark job: submit them side by side.
-    with ThreadPoolExecutor(max_workers=min(8, len(layouts))) as pool:
-        frames = list(pool.map(read_layout, layouts))
+    with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
+        frames = list(pool.map(lambda paths: scan_csv(spark, paths), groups))
     # Names are matched as the union matches them (case-insensitively by default).
     fold = (lambda name: name) if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
     types: dict[str, set[str]] = {}
