@@ -25,8 +25,7 @@ from hearthlens.session import new_run_dir
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, shared out among tasks by id however few row groups their file has."""
-    return spark.read.parquet(f"{data_dir}/documents.parquet").repartition("doc_id")
+    return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,22 +55,23 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the token ids of all documents to binary files and index them as read back."""
     path = f"{new_run_dir(spark, 'llm')}/tokens"
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    docs = documents(spark, data_dir)
     write_token_files(docs, path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
     return read_token_files(spark, path)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is good, learned from the quality labels."""
-    model = fit_quality(spark.read.parquet(f"{data_dir}/documents.parquet"), labels(spark, data_dir))
-    return score_quality(documents(spark, data_dir), model).withColumn("kept", F.col("score") >= 0.5)
+    stored = documents(spark, data_dir)
+    model = fit_quality(stored, labels(spark, data_dir))
+    return score_quality(stored, model).withColumn("kept", F.col("score") >= 0.5)
 
 
 def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learned from four fifths of them."""
-    stored = spark.read.parquet(f"{data_dir}/documents.parquet")
+    stored = documents(spark, data_dir)
     model = fit_languages(stored.filter(_remainder(5) != 0))
-    found = identify_languages(documents(spark, data_dir), model)
+    found = identify_languages(stored, model)
     return found.select("doc_id", (_remainder(5) == 0).alias("held_out"), "lang_pred", "score")
 
 
@@ -87,7 +87,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which copy of each distinct text stays."""
-    return find_copies(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return find_copies(documents(spark, data_dir))
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,9 +105,9 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, learned from two thirds of the labels."""
-    stored = spark.read.parquet(f"{data_dir}/documents.parquet")
+    stored = documents(spark, data_dir)
     lexicon = fit_lexicon(stored, labels(spark, data_dir).filter(_remainder(3) != 1), "toxic")
-    scored = score_toxicity(documents(spark, data_dir), lexicon)
+    scored = score_toxicity(stored, lexicon)
     return scored.select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
