@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hearthlens.llm.id_filter import without_ids
 from hearthlens.llm.staging import staged
 
 #: A text is treated as a heavy hitter if it may make up more than this share of all rows.
@@ -51,10 +52,12 @@ def find_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """``docs`` with one document of every distinct text, all columns unchanged."""
-    dropped = find_copies(docs, heavy_share).filter("NOT kept").alias("dropped")
-    same = (F.col("docs.doc_id") == F.col("dropped.doc_id")) & (_digest("docs.text") == F.col("dropped.text_sha256"))
-    return docs.alias("docs").join(dropped, same, "left_anti")
+    """``docs`` with one document of every distinct text, all columns unchanged.
+
+    All rows of a doc_id go if one of them is a dropped copy.
+    """
+    dropped = staged(find_copies(docs, heavy_share).filter("NOT kept"), "dropped")
+    return without_ids(docs, dropped)
 
 
 def _digest(text: str) -> Column:

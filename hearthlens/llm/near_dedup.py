@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.components import connected_components
+from hearthlens.llm.id_filter import with_ids, without_ids
 from hearthlens.llm.staging import staged
 from hearthlens.llm.text_arrays import mix, shingle_sets
 
@@ -19,7 +20,9 @@ SKETCH = 64
 LISTED = 16
 #: Inverted lists up to this length are turned into pairs; longer ones are compared in blocks.
 SHORT_LIST = 32
-BLOCK = 256
+#: Documents and shingles in one block, which bound the memory and time of a comparison.
+BLOCK_ROWS = 4096
+BLOCK_SHINGLES = 400_000
 #: Long lists in which one document takes part.
 LONG_LISTS = 8
 
@@ -57,10 +60,10 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
         sketches.filter("n_shingles > 0").groupBy(*same_set, "sketch").agg(F.min("doc_id").alias("node")), "nodes"
     )
     groups = staged(_candidates(nodes, percent), "candidates")
-    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text")
-    wanted = texts.join(groups.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"])
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    wanted = with_ids(texts, groups.select(F.col("node").alias("doc_id")).distinct()).dropDuplicates(["doc_id"])
     links = (
-        groups.join(wanted, "node")
+        groups.join(wanted.withColumnRenamed("doc_id", "node"), "node")
         .repartition("group", "part")
         .sortWithinPartitions("group", "part")
         .mapInArrow(lambda batches: _confirm(batches, width, percent), "a long, b long")
@@ -77,8 +80,7 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` with one document of every group of near copies, all columns unchanged."""
-    dropped = find_near_copies(docs, width, percent).filter("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti")
+    return without_ids(docs, staged(find_near_copies(docs, width, percent).filter("NOT kept"), "dropped"))
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
@@ -112,13 +114,15 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
         shared.groupBy("node", "n_shingles")
         .agg(F.sort_array(F.collect_list(in_long)).alias("values"))
         .filter(F.size("values") >= 0.3 * F.least("n_shingles", F.lit(LISTED)))
-        .select("node", F.explode(F.slice("values", 1, LONG_LISTS)).alias("value"))
+        .select("node", "n_shingles", F.explode(F.slice("values", 1, LONG_LISTS)).alias("value"))
     )
-    blocks = mostly_long.groupBy("value").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    parts = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)
+    blocks = mostly_long.groupBy("value").agg(F.ceil(parts).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("node"), F.col("blocks"))
     against = (
         mostly_long.join(blocks, "value")
         .select("value", "node", "blocks", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+        .filter("block <> other OR blocks = 1")
         .select(
             F.col("value").alias("group"),
             (F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")).alias("part"),

@@ -77,17 +77,23 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            text, page = _views(batch)
-            scores = sigmoid(_odds(text, page, model.text, model.page), model.combined)
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch, model), pa.float64())], ["doc_id", "score"])
 
     return docs.select("doc_id", "text", *_PAGE).mapInArrow(score, schema)
 
 
 def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:
-    """The rows of ``docs`` whose score is at least ``least``, all columns unchanged."""
-    bad = score_quality(docs, model).filter(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti")
+    """The rows of ``docs`` that score at least ``least``, all columns unchanged."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch, model) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
+def _scores(batch: pa.RecordBatch, model: QualityModel) -> np.ndarray:
+    return sigmoid(_odds(*_views(batch), model.text, model.page), model.combined)
 
 
 def _odds(text: np.ndarray, page: np.ndarray, of_text: np.ndarray, of_page: np.ndarray) -> np.ndarray:
