@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 import zstandard
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +27,8 @@ BLOCK_IDS = 65_536
 CHUNK_IDS = 4 * BLOCK_IDS
 #: A space that begins a word. Byte-level BPE never merges across it.
 WORD_START = re.compile(r" (?=\S)")
+#: The runs within which byte-level BPE merges: a published pattern that must match the vocabulary's own.
+RUNS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 _CHUNK = (
     "part int, chunk int, first_id long, n_ids long, plane_bits int, planes array<binary>, "
@@ -119,27 +123,52 @@ def _bpe(name: str) -> UnitCache:
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
 
-    def encode(units: list[str | bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        texts = [" " + unit if isinstance(unit, str) else unit.decode() for unit in units]
-        found = [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts, np.empty((len(units), 0))
+    # Byte-level vocabularies write every byte as one printable character.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    letters = {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+    merge = tokenizer.model.tokenize
+    special = re.compile("|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+    known: dict[str, bytes] = {}
+
+    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(known) > 20_000:
+            known.clear()
+        found = []
+        for unit in units:
+            text = unit[1:] if unit[:1] == "\n" else " " + unit
+            if special.search(text):
+                found.append(array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
+                continue
+            runs = [text] if unit.isascii() and unit.isalpha() else RUNS.findall(text)
+            for run in runs:
+                if run not in known:
+                    merged = merge(run.encode().decode("latin-1").translate(letters))
+                    known[run] = array("I", [token.id for token in merged]).tobytes()
+            found.append(b"".join([known[run] for run in runs]))
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), np.uint32), counts, np.empty((len(units), 0))
 
     return UnitCache(encode)
 
 
+def split_units(text: str) -> list[str]:
+    """``text`` in units that are encoded independently of each other.
+
+    A unit stands for a space and itself, or if it begins with a line break, for what follows that.
+    """
+    # White space that stands alone, as nearly all does, needs no pattern.
+    words, breaks = text.split(), text.count(" ") + text.count("\n")
+    if len(words) == breaks + 1 and len("".join(words)) == len(text) - breaks:
+        return ("\n" + text.replace("\n", " \n\n")).split(" ")
+    return WORD_START.split("\n" + text)
+
+
 def encode_texts(texts: list[str], name: str) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts one after another, and the number of ids of each."""
-    # Words stand for themselves with a space before; the first of a text has none and is kept as bytes.
-    units: list[str | bytes] = []
-    lengths = []
-    for text in texts:
-        words = WORD_START.split(text)
-        units.append(words[0].encode())
-        units += words[1:]
-        lengths.append(len(words))
-    ids, counts, _ = _bpe(name).look_up(units)
-    ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(lengths)] if texts else np.empty(0, np.int64)
+    units = [split_units(text) for text in texts]
+    ids, counts, _ = _bpe(name).look_up(list(chain.from_iterable(units)))
+    ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(list(map(len, units)), dtype=np.int64)]
     return ids, np.diff(ends, prepend=0)
 
 

@@ -29,17 +29,18 @@ class UnitCache:
     def look_up(self, units: Sequence[Hashable]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The ids of all ``units`` in order, and the number of ids and the measures of each."""
         places = self._places(units)
-        if (places < 0).any():
-            new = list({units[i] for i in np.flatnonzero(places < 0).tolist()})
+        missing = np.flatnonzero(places < 0)
+        if len(missing):
+            new = list({units[i] for i in missing.tolist()})
             if len(new) + len(self._place) > self._limit:
                 self._clear()
-                new = list(set(units))
+                new, missing = list(set(units)), np.arange(len(units))
             ids, counts, numbers = self._encode(new)
             self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
             self._begins = np.concatenate([self._begins, len(self._ids) + np.cumsum(counts)])
             self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
             self._numbers = np.concatenate([self._numbers, numbers])
-            places = self._places(units)
+            places[missing] = self._places([units[i] for i in missing.tolist()])
         counts = self._begins[places + 1] - self._begins[places]
         ends = np.cumsum(counts)
         source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._begins[places] - (ends - counts), counts)
