@@ -38,10 +38,6 @@ from hearthlens.plans.reports import numeric
 from hearthlens.session import durable
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
-# Threshold classes carried as count columns by the as-of recommendations; beyond
-# this, rows are copied once per class instead.
-MAX_CLASS_COLUMNS = 64
-
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -85,14 +81,15 @@ def _range(lo: Column, hi: Column) -> Column:
 class _Bounds:
     """Threshold ranges that bound the spread of a sale row over (bedroom, car) classes."""
 
-    max_bedrooms: int  # highest bedroom threshold any request uses
+    max_bedrooms: int  # highest bedroom threshold a request uses and a sale meets
     min_cars: int  # lowest car threshold that can matter: nothing below the fewest cars seen
-    max_cars: int  # highest car threshold any request uses
+    max_cars: int  # highest car threshold a request uses and a sale meets
 
     def clamp(self, terms: DataFrame) -> DataFrame:
-        """Requests with their car threshold raised to the fewest cars seen, which selects
-        exactly the same rows (every known car count is at least that)."""
-        return terms.withColumn("__c", F.greatest(F.col("__c"), F.lit(self.min_cars)))
+        """Requests that can match, with their car threshold raised to the fewest cars seen,
+        which selects exactly the same rows (every known car count is at least that)."""
+        reachable = (F.col("__b") <= self.max_bedrooms) & (F.col("__c") <= self.max_cars)
+        return terms.where(reachable).withColumn("__c", F.greatest(F.col("__c"), F.lit(self.min_cars)))
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Copies of each row for every class (``__b``, ``__c``) whose thresholds it meets."""
@@ -102,13 +99,14 @@ class _Bounds:
 
 
 def _bounds(rows: DataFrame, terms: DataFrame) -> _Bounds | None:
-    """Two one-row aggregates, read on the driver as four integers; None if nothing can match."""
-    fewest_cars = rows.agg(F.min("__y")).first()[0]
+    """Two one-row aggregates, read on the driver as six integers; None if nothing can match."""
+    seen = rows.agg(F.min("__y"), F.max("__y"), F.max("__x")).first()
     req = terms.agg(F.max("__b"), F.min("__c"), F.max("__c")).first()
-    if fewest_cars is None or req[0] is None:
+    if seen[0] is None or req[0] is None or req[1] > seen[1]:
         return None
-    min_cars = max(int(req[1]), int(fewest_cars))
-    return _Bounds(max_bedrooms=int(req[0]), min_cars=min_cars, max_cars=max(int(req[2]), min_cars))
+    min_cars = max(int(req[1]), int(seen[0]))
+    max_cars = max(min(int(req[2]), int(seen[1])), min_cars)
+    return _Bounds(max_bedrooms=min(int(req[0]), int(seen[2])), min_cars=min_cars, max_cars=max_cars)
 
 
 def signature_counts(rows: DataFrame, clamped: DataFrame, bounds: _Bounds) -> DataFrame:
@@ -226,8 +224,8 @@ def household_recommendations_as_of(
     above its ceiling), an equi-join fetches the accumulated count of its class
     there, and a request adds up its blocks. Window partitions hold the distinct prices and
     signatures of one block, bounded by those domains rather than by the number of
-    rows or requests. If the threshold ranges span more than
-    :data:`MAX_CLASS_COLUMNS` classes, rows are copied per class instead.
+    rows or requests. There are as many classes
+    as bedroom and car counts that sales have, whatever the requests ask for.
     """
     t, n_col = columns.ingested_at, columns.neighborhood
     rows, terms, bounds = _prepare(sales, requests, columns)
@@ -258,7 +256,6 @@ def household_recommendations_as_of(
         for b in range(1, bounds.max_bedrooms + 1)
         for c in range(bounds.min_cars, bounds.max_cars + 1)
     ]
-    use_columns = len(classes) <= MAX_CLASS_COLUMNS
 
     # Requests: the blocks making up the prefix of epochs each one sees.
     pieces = clamped.join(marks, on="requested_at").select(
@@ -273,82 +270,58 @@ def household_recommendations_as_of(
     probes = pieces.select(*keys).distinct()
     expand = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("__lvl")
 
-    if use_columns:
-        # One count column per class: a row counts for every class whose thresholds it meets.
-        per_class = [
-            F.when((F.col("__x") >= b) & (F.col("__y") >= c), F.col("__rows")).otherwise(F.lit(0)).alias(f"__k{i}")
-            for i, (b, c) in enumerate(classes)
-        ]
-        group = ["__n", "__lvl", "__blk"]
-        blocks = (
-            dated.select("__n", "__price", "__e", *per_class, expand)
-            .withColumn("__blk", F.expr("shiftright(__e, __lvl)"))
-            .groupBy(*group, "__price")
-            .agg(*[F.sum(f"__k{i}").alias(f"__k{i}") for i in range(len(classes))])
-        )
-        index = {bc: i for i, bc in enumerate(classes)}
-        class_index = F.lit(None).cast("int")
-        for (b, c), i in index.items():
-            class_index = F.when((F.col("__b") == b) & (F.col("__c") == c), F.lit(i)).otherwise(class_index)
-        probes = probes.withColumn("__cls", class_index).where(F.col("__cls").isNotNull())
-        by_price = Window.partitionBy(*group).orderBy("__price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        # Running class counts at every price of a block: a window over the cells alone.
-        cumulative = blocks.select(
-            *group, "__price", F.array(*[F.sum(f"__k{i}").over(by_price) for i in range(len(classes))]).alias("__cum")
-        )
-        # Each probe's as-of price (the greatest price of its block not above its
-        # ceiling) comes from a narrow window over prices and ceilings only.
-        present = blocks.select(*group).distinct()
-        probe_rows = probes.join(present, on=["__lvl", "__blk"]).select(
-            *group, F.col("__p").alias("__key"), F.lit(1).alias("__probe"), "__cls", "__p", "__b", "__c"
-        )
-        points = blocks.select(
-            *group, F.col("__price").alias("__key"), F.lit(0).alias("__probe"), F.lit(None).cast("int").alias("__cls"),
-            F.lit(None).cast("long").alias("__p"), F.lit(None).cast("long").alias("__b"), F.lit(None).cast("long").alias("__c"),
-        )
-        running = Window.partitionBy(*group).orderBy("__key", "__probe").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        as_of = F.last(F.when(F.col("__probe") == 0, F.col("__key")), ignorenulls=True).over(running)
-        matched = (
-            points.unionByName(probe_rows)
-            .withColumn("__price", as_of)
-            .where((F.col("__probe") == 1) & F.col("__price").isNotNull())
-        )
-        # The neighborhood may be NULL (a group of its own): join on a non-null key plus
-        # a NULL flag, which matches NULL with NULL and nothing else.
-        def keyed(df: DataFrame) -> DataFrame:
-            return df.withColumn("__nk", F.coalesce(F.col("__n"), F.lit(""))).withColumn("__nn", F.col("__n").isNull())
-
-        join_keys = ["__nk", "__nn", "__lvl", "__blk", "__price"]
-        answers = (
-            keyed(matched)
-            .join(keyed(cumulative).drop("__n"), on=join_keys)
-            .select("__n", "__b", "__c", "__p", "__lvl", "__blk", F.element_at("__cum", F.col("__cls") + 1).alias("__count"))
-            .where(F.col("__count") > 0)
-        )
-    else:
-        spread = bounds.spread(dated).groupBy("__n", "__b", "__c", "__price", "__e").agg(F.sum("__rows").alias("__rows"))
-        blocks = (
-            spread.select("__n", "__b", "__c", "__price", "__e", "__rows", expand)
-            .withColumn("__blk", F.expr("shiftright(__e, __lvl)"))
-            .groupBy("__n", "__b", "__c", "__lvl", "__blk", "__price")
-            .agg(F.sum("__rows").alias("__rows"))
-        )
-        present = blocks.select("__n", "__b", "__c", "__lvl", "__blk").distinct()
-        probe_rows = probes.join(present, on=["__b", "__c", "__lvl", "__blk"]).select(
-            "__n", "__b", "__c", "__lvl", "__blk", F.col("__p").alias("__key"), F.lit(1).alias("__probe"),
-            F.lit(0).cast("long").alias("__rows"),
-        )
-        points = blocks.select(
-            "__n", "__b", "__c", "__lvl", "__blk", F.col("__price").alias("__key"), F.lit(0).alias("__probe"), "__rows"
-        )
-        running = Window.partitionBy("__n", "__b", "__c", "__lvl", "__blk").orderBy("__key", "__probe").rowsBetween(
-            Window.unboundedPreceding, Window.currentRow
-        )
-        swept = points.unionByName(probe_rows).withColumn("__count", F.sum("__rows").over(running))
-        answers = swept.where((F.col("__probe") == 1) & (F.col("__count") > 0)).select(
-            "__n", "__b", "__c", F.col("__key").alias("__p"), "__lvl", "__blk", "__count"
-        )
+    # One count column per class: a row counts for every class whose thresholds it meets.
+    per_class = [
+        F.when((F.col("__x") >= b) & (F.col("__y") >= c), F.col("__rows")).otherwise(F.lit(0)).alias(f"__k{i}")
+        for i, (b, c) in enumerate(classes)
+    ]
+    group = ["__n", "__lvl", "__blk"]
+    blocks = (
+        dated.select("__n", "__price", "__e", *per_class, expand)
+        .withColumn("__blk", F.expr("shiftright(__e, __lvl)"))
+        .groupBy(*group, "__price")
+        .agg(*[F.sum(f"__k{i}").alias(f"__k{i}") for i in range(len(classes))])
+    )
+    index = {bc: i for i, bc in enumerate(classes)}
+    class_index = F.lit(None).cast("int")
+    for (b, c), i in index.items():
+        class_index = F.when((F.col("__b") == b) & (F.col("__c") == c), F.lit(i)).otherwise(class_index)
+    probes = probes.withColumn("__cls", class_index).where(F.col("__cls").isNotNull())
+    by_price = Window.partitionBy(*group).orderBy("__price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Running class counts at every price of a block: a window over the cells alone.
+    cumulative = blocks.select(
+        *group, "__price", F.array(*[F.sum(f"__k{i}").over(by_price) for i in range(len(classes))]).alias("__cum")
+    )
+    # Each probe's as-of price (the greatest price of its block not above its
+    # ceiling) comes from a narrow window over prices and ceilings only.
+    present = blocks.select(*group).distinct()
+    probe_rows = probes.join(present, on=["__lvl", "__blk"]).select(
+        *group, F.col("__p").alias("__key"), F.lit(1).alias("__probe"), "__cls", "__p", "__b", "__c"
+    )
+    points = blocks.select(
+        *group, F.col("__price").alias("__key"), F.lit(0).alias("__probe"), F.lit(None).cast("int").alias("__cls"),
+        F.lit(None).cast("long").alias("__p"), F.lit(None).cast("long").alias("__b"), F.lit(None).cast("long").alias("__c"),
+    )
+    running = Window.partitionBy(*group).orderBy("__key", "__probe").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    as_of = F.last(F.when(F.col("__probe") == 0, F.col("__key")), ignorenulls=True).over(running)
+    matched = (
+        points.unionByName(probe_rows)
+        .withColumn("__price", as_of)
+        .where((F.col("__probe") == 1) & F.col("__price").isNotNull())
+    )
+    # The neighborhood may be NULL (a group of its own): join on a non-null key plus
+    # a NULL flag, which matches NULL with NULL and nothing else.
+    def keyed(df: DataFrame) -> DataFrame:
+        return df.withColumn("__nk", F.coalesce(F.col("__n"), F.lit(""))).withColumn("__nn", F.col("__n").isNull())
+
+    join_keys = ["__nk", "__nn", "__lvl", "__blk", "__price"]
+    answers = (
+        keyed(matched)
+        .join(keyed(cumulative).drop("__n"), on=join_keys)
+        .select("__n", "__b", "__c", "__p", "__lvl", "__blk", F.element_at("__cum", F.col("__cls") + 1).alias("__count"))
+        .where(F.col("__count") > 0)
+    )
     counted = pieces.join(answers, on=keys).groupBy("request_id", "__n").agg(F.sum("__count").alias("count"))
     return counted.select("request_id", F.col("__n").alias(n_col), "count")

@@ -14,14 +14,17 @@ from fixtures import SALES_SCHEMA
 REQUEST_SCHEMA = "request_id long, requested_at timestamp_ntz, family_size int, nb_cars int, budget long, budget_margin_percent int"
 
 
-def test_as_of_without_class_columns_matches_sql(spark, data_root, monkeypatch):
-    monkeypatch.setattr(households, "MAX_CLASS_COLUMNS", 1)
-    data_dir = data_root / "sf0.001"
-    sales = spark.read.parquet(str(data_dir / "house_sales.parquet"))
-    requests = spark.read.parquet(str(data_dir / "household_requests.parquet"))
-    result = households.household_recommendations_as_of(sales, requests)
-    _, expected = duckdb_rows(data_dir, expected_sql("household_recommendations_as_of"))
-    assert_same_rows([tuple(r) for r in result.collect()], expected, ordered=False)
+def test_requests_beyond_every_house_match_nothing(spark, data_root):
+    """Thresholds at the 32-bit maximum change no other answer."""
+    sales = spark.read.parquet(str(data_root / "sf0.001/house_sales.parquet"))
+    requests = spark.read.parquet(str(data_root / "sf0.001/household_requests.parquet"))
+    most = 2**31 - 1
+    extreme = requests.limit(3).withColumn("request_id", -F.col("request_id") - 1)
+    beyond = extreme.withColumn("family_size", F.lit(most)).unionByName(
+        extreme.withColumn("request_id", F.col("request_id") - 1000).withColumn("nb_cars", F.lit(most))
+    )
+    for answer in (households.household_recommendations, households.household_recommendations_as_of):
+        assert sorted(answer(sales, requests.unionByName(beyond)).collect(), key=str) == sorted(answer(sales, requests).collect(), key=str)
 
 
 def test_as_of_counts_rows_delivered_at_the_request_instant(spark):
