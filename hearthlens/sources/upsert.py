@@ -39,6 +39,11 @@ class UpsertTable:
     def base_path(self) -> str:
         return f"{self.root}/base"
 
+    @property
+    def complete_path(self) -> str:
+        """One row per base snapshot that was written to its end."""
+        return f"{self.root}/complete"
+
     def merge(self, rows: DataFrame, epoch: int) -> None:
         """Upsert ``rows`` as change epoch ``epoch``; idempotent for a given epoch."""
         latest = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version)
@@ -52,18 +57,15 @@ class UpsertTable:
             return self.spark.createDataFrame([], with_epoch)
 
     def _base(self) -> tuple[DataFrame, int] | None:
-        """The newest base snapshot and the last epoch it contains, if any.
+        """The newest complete base snapshot and the last epoch it contains, if any.
 
-        A snapshot folder only holds data files once its write has committed, so
-        partition discovery sees completed snapshots only.
+        A snapshot counts only once its own marker, written after it, exists. What a stopped
+        compaction leaves behind is never read, and the next compaction replaces it.
         """
         try:
-            bases = self.spark.read.parquet(self.base_path)
+            upto = self.spark.read.schema("upto long").parquet(self.complete_path).agg(F.max("upto")).first()[0]
         except AnalysisException:
             return None
-        if "upto" not in bases.columns:
-            return None
-        upto = bases.agg(F.max("upto")).first()[0]
         if upto is None:
             return None
         return self.spark.read.schema(self.schema).parquet(f"{self.base_path}/upto={upto}"), int(upto)
@@ -80,8 +82,10 @@ class UpsertTable:
         return latest_per_key(rows, self.key, self.version)
 
     def compact(self, upto_epoch: int) -> None:
-        """Write the table as of ``upto_epoch`` as a new base snapshot."""
+        """Write the table as of ``upto_epoch`` as a new base snapshot; nothing to do if one reaches that far."""
         base = self._base()
+        if base is not None and base[1] >= upto_epoch:
+            return
         changes = self._changes().where(F.col("epoch") <= upto_epoch)
         if base is not None:
             snapshot, done = base
@@ -91,3 +95,5 @@ class UpsertTable:
         latest_per_key(rows, self.key, self.version).write.mode("overwrite").parquet(
             f"{self.base_path}/upto={upto_epoch}"
         )
+        marker = self.spark.range(1).select(F.lit(upto_epoch).cast("long").alias("upto"))
+        marker.write.mode("append").parquet(self.complete_path)

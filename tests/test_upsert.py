@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql.types import StructType
+
 from hearthlens.sources.upsert import UpsertTable
 
 SCHEMA = "Id long, price int, ingested_at timestamp_ntz"
@@ -39,3 +41,16 @@ def test_newest_delivery_wins_and_replays_are_harmless(spark, tmp_path):
     table.merge(rows(spark, [(2, 250, t(9))]), 3)
     table.compact(3)
     assert current(table) == [(1, 150, t(5)), (2, 250, t(9)), (3, 300, t(2))]
+
+
+def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path / "t"), StructType.fromDDL("id long, v int, at int"), "id", "at")
+    rows = spark.range(100).selectExpr("id", "1 AS v", "1 AS at")
+    table.merge(rows, 0)
+    # What a compaction leaves that stopped midway.
+    rows.limit(30).write.parquet(f"{table.base_path}/upto=0")
+    assert table.read().count() == 100
+    table.compact(0)
+    table.merge(rows.limit(10).selectExpr("id", "2 AS v", "2 AS at"), 1)
+    table.compact(0)
+    assert table.read().count() == 100 and table.read().filter("v = 2").count() == 10
