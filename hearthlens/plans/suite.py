@@ -73,6 +73,9 @@ def run_csv_report_suite(
     out_dir: str,
     columns: SalesColumns = DEFAULT_COLUMNS,
     params: ReportParams = DEFAULT_PARAMS,
+    outputs: Sequence[tuple[str, Report]] | None = None,
+    sep: str = ";",
+    line_sep: str = "\n",
 ) -> DataFrame:
     """The whole job from a sales CSV: read it with its header once, check, report, write."""
-    return run_report_suite(spark, scan_csv(spark, csv_path), out_dir, columns, params)
+    return run_report_suite(spark, scan_csv(spark, csv_path), out_dir, columns, params, outputs, sep, line_sep)

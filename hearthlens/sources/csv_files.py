@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlens.functions.csv_text import strip_carriage_return
@@ -32,6 +33,11 @@ def scan_csv(spark: SparkSession, path: str | list[str], infer_schema: bool = Tr
     return spark.read.options(header=True, inferSchema=infer_schema, **_QUOTING).csv(path)
 
 
+def file_path() -> Column:
+    """The path of the file a row comes from, as it is named and not as a URL writes it."""
+    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+
+
 def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV files whose headers differ (order, optional columns), each read by its own header.
 
@@ -47,7 +53,7 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     listing = (
         spark.read.option("recursiveFileLookup", True)
         .text(path, wholetext=True)
-        .select(first_line.alias("header"), F.col("_metadata.file_path").alias("path"))
+        .select(first_line.alias("header"), file_path().alias("path"))
         .collect()
     )
     if not listing:
@@ -55,7 +61,8 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     layouts: dict[str, list[str]] = {}
     for row in listing:
         layouts.setdefault(row["header"], []).append(row["path"])
-    groups = [sorted(paths) for _, paths in sorted(layouts.items())]
+    # The reader takes paths as patterns: these name single files.
+    groups = [sorted(re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths) for _, paths in sorted(layouts.items())]
     # Each layout's type inference is its own Spark job: submit them side by side.
     with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
         frames = list(pool.map(lambda paths: scan_csv(spark, paths), groups))
@@ -112,6 +119,8 @@ def write_delimited(
             lineSep=line_sep,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
+            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+            timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
             **_QUOTING,
         )
         .csv(path)

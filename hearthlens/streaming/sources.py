@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlens.sources.csv_files import file_path
+
 
 def sales_stream(spark: SparkSession, landing_dir: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
     """Parquet files of sales rows, picked up once each in arrival order."""
@@ -26,7 +28,7 @@ def delivered_lines_stream(spark: SparkSession, landing_dir: str, files_per_trig
     are searched too.
     """
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", landing_dir).rstrip("/")
-    relative = F.regexp_replace(F.col("_metadata.file_path"), "^.*?" + re.escape(root) + "/", "")
+    relative = F.regexp_replace(file_path(), "^.*?" + re.escape(root) + "/", "")
     files = (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
         .option("recursiveFileLookup", True)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hearthlens.plans import reports
 from hearthlens.plans.suite import default_outputs, run_csv_report_suite, run_report_suite
 from hearthlens.settings import DEFAULT_COLUMNS, DEFAULT_PARAMS, REPORT_OUTPUT_NAMES, SalesColumns
-from hearthlens.sources.csv_files import MissingColumnsError, read_delimited, require_columns, scan_csv, write_delimited
+from hearthlens.sources.csv_files import MissingColumnsError, read_delimited, require_columns, scan_csv, scan_csv_by_header, write_delimited
 
 from fixtures import EDGE_ROWS, SALES_SCHEMA
 
@@ -182,3 +182,25 @@ def test_scan_by_header_maps_columns_by_name(spark, tmp):
     # SalePrice is a number in one layout and text in the other, so it becomes text.
     assert dict(df.dtypes)["SalePrice"] == "string" and dict(df.dtypes)["Id"] == "int"
     assert got == [(1, "Elm", "100", None), (2, "Oak", "200", None), (3, "Ash", "300", "x"), (4, "Fir", "$400", "y")]
+
+
+def test_microseconds_survive_a_round_trip(spark, tmp):
+    df = spark.sql("SELECT timestamp_ntz'2008-01-02 03:04:05.456789' AS at")
+    write_delimited(df, f"{tmp}/micro")
+    assert read_delimited(spark, f"{tmp}/micro").select(F.col("at").cast("timestamp_ntz")).collect() == df.collect()
+
+
+def test_file_names_with_signs_are_read(spark, tmp):
+    os.makedirs(f"{tmp}/signs")
+    for i, name in enumerate(["a b%20.csv", "c+d.csv", "e[1].csv"]):
+        with open(f"{tmp}/signs/{name}", "w") as file:
+            file.write(f"Id,x{i % 2}\n{i},7\n")
+    assert sorted(row.Id for row in scan_csv_by_header(spark, f"{tmp}/signs").collect()) == [0, 1, 2]
+
+
+def test_csv_suite_takes_outputs_and_separators(spark, edge, tmp):
+    edge.write.options(header=True).csv(f"{tmp}/sales_in")
+    outputs = [("prices", default_outputs()[1][1])]
+    counts = run_csv_report_suite(spark, f"{tmp}/sales_in", f"{tmp}/own", outputs=outputs, sep="|").collect()
+    assert [row.report for row in counts] == ["prices"]
+    assert read_delimited(spark, f"{tmp}/own/prices", sep="|").count() == counts[0]["rows"]
