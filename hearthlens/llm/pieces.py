@@ -175,7 +175,7 @@ def _cache(name: str) -> UnitCache:
         counts = np.fromiter(map(len, ids), np.int64, len(ids))
         return np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum()), counts, np.column_stack([scores, gaps])
 
-    return UnitCache(encode, measures=2)
+    return UnitCache(encode, measures=2, limit=200_000)
 
 
 def split_words(text: str) -> list[str]:
@@ -191,23 +191,21 @@ def split_words(text: str) -> list[str]:
 def _encode(batches: Iterator[pa.RecordBatch], name: str, n_best: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = [text or "" for text in batch["text"].to_pylist()]
-        ids, lengths, scores, alternatives = [np.empty(0, np.int32)], [], [], []
         for first, last in groups(texts):
             words = [split_words(text) for text in texts[first:last]]
-            found, counts, measures = _cache(name).look_up([word for own in words for word in own])
-            ids.append(found.astype(np.int32))
-            low = 0
+            ids, counts, measures = _cache(name).look_up([word for own in words for word in own])
+            ends, scores, alternatives, low = [0], [], [], 0
             for own in words:
                 high = low + len(own)
-                lengths.append(int(counts[low:high].sum()))
+                ends.append(ends[-1] + int(counts[low:high].sum()))
                 scores.append(float(measures[low:high, 0].sum()))
                 alternatives.append(_alternatives(_lattice(name), own, counts[low:high], measures[low:high], n_best))
                 low = high
-        offsets = pa.array(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32))
-        lists = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
-        yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], lists, pa.array(scores, pa.float64()), pa.array(alternatives, _CHANGES)], ["doc_id", "ids", "score", "alternatives"]
-        )
+            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].slice(first, last - first), lists, pa.array(scores, pa.float64()), pa.array(alternatives, _CHANGES)],
+                ["doc_id", "ids", "score", "alternatives"],
+            )
 
 
 _CHANGES = pa.list_(

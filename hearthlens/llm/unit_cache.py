@@ -16,7 +16,7 @@ class UnitCache:
     the time taken but no result.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], measures: int = 0, limit: int = 800_000):
+    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], measures: int = 0, limit: int = 500_000):
         self._encode, self._measures, self._limit = encode, measures, limit
         self._clear()
 
