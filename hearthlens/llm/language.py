@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlens.llm.letters import SPACE, characters, gram_buckets, groups, only_letters
+from hearthlens.llm.letters import SPACE, characters, gram_buckets, groups, in_parts, only_letters
 from hearthlens.llm.sampling import bounded_sample
 
 #: Numbers of characters in an n-gram, and hash buckets of each number.
@@ -80,7 +80,7 @@ def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
     documents: dict[str, int] = {}
-    for batch in batches:
+    for batch in in_parts(batches):
         of_language: dict[str, list[str]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             of_language.setdefault(lang, []).append(text)
@@ -104,7 +104,7 @@ _COUNTED = pa.schema(
 def _predict(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
     # Only differences between languages matter; small numbers keep long sums exact enough.
     weights = model.log_probability - model.log_probability.mean(axis=1, keepdims=True) if model.languages else None
-    for batch in batches:
+    for batch in in_parts(batches):
         texts = [text or "" for text in batch["text"].to_pylist()]
         answers, scores = [], []
         for first, last in groups(texts):

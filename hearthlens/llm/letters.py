@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are processed in groups of about this many characters, which bounds the memory of a task.
 GROUP_CHARS = 1 << 20
@@ -25,6 +28,19 @@ def groups(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
+def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with about ``GROUP_CHARS`` bytes of text.
+
+    Spark's batches hold up to 10,000 texts; only one part of them at a time becomes Python objects.
+    """
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // GROUP_CHARS
+        for first, last in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]):
+            if last > first:
+                yield batch.slice(first, last - first)
+
+
 @lru_cache(maxsize=4)
 def folding(fold: Callable[[str], str]) -> np.ndarray:
     """For every character, the one ``fold`` makes of it; anything but one character becomes a space."""

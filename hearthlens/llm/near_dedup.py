@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.llm.components import connected_components
 from hearthlens.llm.id_filter import with_ids, without_ids
+from hearthlens.llm.letters import in_parts
 from hearthlens.llm.staging import staged
 from hearthlens.llm.text_arrays import mix, shingle_sets
 
@@ -139,7 +140,7 @@ def _similarity(a: str, b: str) -> Column:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         rows = []
         for found in shingle_sets(batch["text"], width):
             # Hashes are stored as signed numbers; their order as signed numbers is the one used.
@@ -162,7 +163,7 @@ def _smallest(found: np.ndarray) -> np.ndarray:
 def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
     """Links within each group of rows that follow one another, checked on full sets."""
     current, nodes, sets = None, [], []
-    for batch in batches:
+    for batch in in_parts(batches):
         links: list[tuple[int, int]] = []
         keys = zip(batch["group"].to_pylist(), batch["part"].to_pylist(), batch["node"].to_pylist())
         for (group, part, node), found in zip(keys, shingle_sets(batch["text"], width)):

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hearthlens.llm.letters import groups
+from hearthlens.llm.letters import groups, in_parts
 from hearthlens.llm.unit_cache import UnitCache
 
 #: Pieces hold spaces at their beginning only, so no piece crosses the end of a word.
@@ -189,7 +189,7 @@ def split_words(text: str) -> list[str]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], name: str, n_best: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         texts = [text or "" for text in batch["text"].to_pylist()]
         for first, last in groups(texts):
             words = [split_words(text) for text in texts[first:last]]

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlens.llm.letters import SPACE, characters, gram_buckets, groups
+from hearthlens.llm.letters import SPACE, characters, gram_buckets, groups, in_parts
 from hearthlens.llm.logistic import fit_logistic, sigmoid
 from hearthlens.llm.sampling import sampled_texts
 
@@ -76,7 +76,7 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     schema = docs.select("doc_id").withColumn("score", F.lit(0.0)).schema
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(_scores(batch, model), pa.float64())], ["doc_id", "score"])
 
     return docs.select("doc_id", "text", *_PAGE).mapInArrow(score, schema)
@@ -86,7 +86,7 @@ def keep_good(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataF
     """The rows of ``docs`` that score at least ``least``, all columns unchanged."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             yield batch.filter(pa.array(_scores(batch, model) >= least))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -102,7 +102,7 @@ def _odds(text: np.ndarray, page: np.ndarray, of_text: np.ndarray, of_page: np.n
 
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         text, page = _views(batch)
         part = np.array([crc32(str(doc_id).encode()) % 3 for doc_id in batch["doc_id"].to_pylist()], np.int32)
         columns = [batch["label"].cast(pa.int32()), pa.array(part), _lists(text), _lists(page)]

@@ -18,7 +18,7 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlens.llm.letters import groups
+from hearthlens.llm.letters import groups, in_parts
 from hearthlens.llm.unit_cache import UnitCache
 
 #: Ids in one block, the unit that is transposed and compressed.
@@ -186,7 +186,7 @@ def _chunks(batches: Iterator[pa.RecordBatch], name: str, end_id: int, plane_bit
         }
         return pa.RecordBatch.from_pylist([row], _SCHEMA)
 
-    for batch in batches:
+    for batch in in_parts(batches):
         texts = [text or "" for text in batch["text"].to_pylist()]
         ids_of_docs = batch["doc_id"].to_pylist()
         for first, last in groups(texts):

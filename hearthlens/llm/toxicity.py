@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthlens.llm.letters import characters, groups
+from hearthlens.llm.letters import characters, groups, in_parts
 from hearthlens.llm.logistic import fit_logistic, sigmoid
 from hearthlens.llm.sampling import sampled_texts
 from hearthlens.llm.staging import staged
@@ -106,7 +106,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matcher = _Matcher(shared.value)
-        for batch in batches:
+        for batch in in_parts(batches):
             values = matcher.measure([text or "" for text in batch["text"].to_pylist()])
             scores = sigmoid(values, shared.value.coefficients)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores, pa.float64())], ["doc_id", "score"])
@@ -157,7 +157,7 @@ def _words(text: str) -> list[str]:
 
 
 def _first_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_parts(batches):
         first = [int(found[0] >> np.uint64(1)) if len(found) else 0 for found in shingle_sets(batch["text"], 5)]
         yield pa.RecordBatch.from_arrays(
             [batch["text"], batch["label"].cast(pa.int32()), pa.array(first, pa.int64())], ["text", "label", "shingle"]
@@ -167,7 +167,7 @@ def _first_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _tally(batches: Iterator[pa.RecordBatch], name: str, items) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean texts each item occurs."""
     counts = Counter(), Counter()
-    for batch in batches:
+    for batch in in_parts(batches):
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             counts[label == 0].update(items(_words(text)))
     names = list(counts[0] | counts[1])
@@ -203,7 +203,7 @@ def _phrases(batches: Iterator[pa.RecordBatch], terms: dict[str, float]) -> Iter
 
 def _measures(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     matcher = _Matcher(lexicon)
-    for batch in batches:
+    for batch in in_parts(batches):
         values = matcher.measure(batch["text"].to_pylist())
         yield pa.RecordBatch.from_arrays(
             [batch["label"], pa.array(values[:, 0], pa.float64()), pa.array(values[:, 1], pa.float64())], ["label", "weight", "density"]
