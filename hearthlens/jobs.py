@@ -14,7 +14,6 @@ from hearthlens.settings import DEFAULT_COLUMNS
 from hearthlens.sources.csv_files import read_delimited, require_columns, write_delimited
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.session import new_run_dir
-from hearthlens.sources.keyed_table import write_keyed_table
 from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
 from hearthlens.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
@@ -121,7 +120,7 @@ def house_csv_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every delivered file, write typed rows, quarantine and file report under the
     session's shared folder, and return the typed table as written."""
     out = new_run_dir(spark, "house_csv_typed_load")
-    paths = write_deliveries(parse_deliveries(_lines(spark, data_dir)), out)
+    paths = write_deliveries(_lines(spark, data_dir), out)
     return spark.read.parquet(paths["typed"])
 
 
@@ -148,7 +147,7 @@ def csv_delivery_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end over delivered files: parse and validate them, write the typed rows, then
     compute and write the eight reports over the accepted, well-formed lines."""
     out = new_run_dir(spark, "csv_delivery_report_suite")
-    paths = write_deliveries(parse_deliveries(_lines(spark, data_dir)), f"{out}/load")
+    paths = write_deliveries(_lines(spark, data_dir), f"{out}/load")
     typed = spark.read.parquet(paths["typed"]).drop("file_name", "line_no")
     return run_report_suite(spark, typed, f"{out}/reports")
 
@@ -173,7 +172,8 @@ def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deduplicate the feed to the latest row per sale id, write it as a table keyed by id
     under the session's shared folder, and return the table as written."""
     path = new_run_dir(spark, "sales_latest_version")
-    write_keyed_table(sales_latest_version_rows(spark, data_dir), path, "Id")
+    # Grouping by id has already dealt the rows by id and sorted them: they are written as they are.
+    sales_latest_version_rows(spark, data_dir).sortWithinPartitions("Id").write.parquet(path)
     return spark.read.parquet(path)
 
 

@@ -5,10 +5,9 @@ A lot's frontage is estimated as ``area / r``, where ``r`` is the mean of
 shape) whose frontage is known. Missing frontages come in two forms: SQL NULL
 (neither donor nor recipient) and a marker text such as ``NA`` (a recipient).
 
-The donor table has one row per group, so joining it back is a join against a
-small aggregate. It is left to adaptive execution, which broadcasts it once its
-real size is known and otherwise falls back to a sort-merge join with skewed
-partitions split.
+The donor table has one row per group. It is stored before it is joined back, so
+Spark knows its size: a small one is broadcast and no recipient is shuffled, a large
+one is joined by sorting, with skewed partitions split.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.functions.numbers import parse_decimal_text, safe_ratio
+from hearthlens.session import stored
 
 
 def is_donor(frontage: Column, marker: str) -> Column:
@@ -80,6 +80,6 @@ def impute_from_group_ratio(
     """
     groups = list(groups)
     recipients = df.where(is_recipient(F.col(frontage), marker))
-    joined = recipients.join(ratios.select(*groups, ratio_column), on=groups, how="inner")
+    joined = recipients.join(stored(ratios.select(*groups, ratio_column), "group_ratios"), on=groups, how="inner")
     estimate = safe_ratio(F.col(area), F.col(ratio_column)).alias(frontage)
     return joined.select(*[estimate if c == frontage else F.col(c) for c in df.columns])

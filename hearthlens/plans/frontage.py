@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.numbers import parse_decimal_text, safe_ratio
 from hearthlens.operators.imputation import donor_ratio, donor_ratio_table, is_donor, is_recipient
+from hearthlens.session import stored
 from hearthlens.settings import DEFAULT_COLUMNS, DEFAULT_PARAMS, ReportParams, SalesColumns
 
 
@@ -41,7 +42,9 @@ def frontage_completed_sales(
     """
     f, area = columns.frontage, columns.lot_area
     groups = [columns.lot_config, columns.lot_shape]
-    ratios = frontage_donor_ratios(sales, columns, params).select(*groups, "avg_ratio", F.lit(True).alias("__grp"))
+    ratios = stored(
+        frontage_donor_ratios(sales, columns, params).select(*groups, "avg_ratio", F.lit(True).alias("__grp")), "group_ratios"
+    )
     recipient = is_recipient(F.col(f), params.missing_frontage)
 
     others = sales.where(~recipient | recipient.isNull()).select(
@@ -65,8 +68,18 @@ def frontage_imputation_with_fallback(
     missing or 0, from the ratio of their configuration alone; ``level`` says which."""
     f, area, conf, shape = columns.frontage, columns.lot_area, columns.lot_config, columns.lot_shape
     marker = params.missing_frontage
-    pair = donor_ratio_table(sales, f, area, [conf, shape], marker, "pair_ratio", None, None)
-    config = donor_ratio_table(sales, f, area, [conf], marker, "config_ratio", None, None)
+    donors = sales.where(is_donor(F.col(f), marker) & F.col(conf).isNotNull())
+    sums = stored(
+        donors.select(conf, shape, donor_ratio(F.col(f), F.col(area)).alias("__ratio"))
+        .groupBy(conf, shape)
+        .agg(F.sum("__ratio").alias("__sum"), F.count("__ratio").alias("__rated")),
+        "pair_sums",
+    )
+    # A donor of unknown shape counts for its configuration only.
+    pair = sums.where(F.col(shape).isNotNull()).select(conf, shape, safe_ratio(F.col("__sum"), F.col("__rated")).alias("pair_ratio"))
+    config = stored(
+        sums.groupBy(conf).agg(safe_ratio(F.sum("__sum"), F.sum("__rated")).alias("config_ratio")), "configuration_ratios"
+    )
     recipients = sales.where(is_recipient(F.col(f), marker) & F.col(conf).isNotNull())
     joined = recipients.join(pair, on=[conf, shape], how="left").join(config, on=[conf], how="left")
     pair_ok = F.col("pair_ratio").isNotNull() & (F.col("pair_ratio") != 0)
@@ -109,11 +122,11 @@ def frontage_imputation_backtest(
         .where(F.col("__ratio") > 0)
     )
     # Identical (group, id, area, frontage) rows share one prediction: count them once.
-    cells = scored.groupBy(*keys, sid, "__area", "__front", "__ratio").agg(F.count(F.lit(1)).alias("__n"))
+    cells = stored(scored.groupBy(*keys, sid, "__area", "__front", "__ratio").agg(F.count(F.lit(1)).alias("__n")), "donor_cells")
     per_id = cells.groupBy(*keys, sid).agg(
         F.sum(F.col("__ratio") * F.col("__n")).alias("__id_sum"), F.sum("__n").alias("__id_n")
     )
-    per_group = per_id.groupBy(*keys).agg(F.sum("__id_sum").alias("__g_sum"), F.sum("__id_n").alias("__g_n"))
+    per_group = stored(per_id.groupBy(*keys).agg(F.sum("__id_sum").alias("__g_sum"), F.sum("__id_n").alias("__g_n")), "group_sums")
     loo = per_id.join(per_group, on=keys).select(
         *keys,
         sid,

@@ -35,7 +35,7 @@ from hearthlens.functions.ordering import ascending, descending
 from hearthlens.operators.ranking import top_k_per_group
 from hearthlens.operators.running import running_total
 from hearthlens.plans.reports import numeric
-from hearthlens.session import durable
+from hearthlens.session import durable, stored
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
 _INT_MIN = -(2**31)
@@ -191,7 +191,7 @@ def household_cheapest_matches(
         )
     clamped = bounds.clamp(terms)
     per_pair = top_k_per_group(rows, ["__x", "__y"], order, k).drop("rank")
-    per_class = top_k_per_group(bounds.spread(per_pair), ["__b", "__c"], order, k)
+    per_class = stored(top_k_per_group(bounds.spread(per_pair), ["__b", "__c"], order, k), "cheapest_per_class")
     matched = clamped.join(per_class, on=["__b", "__c"]).where(F.col("__price") <= F.col("__p"))
     return matched.select(
         "request_id",

@@ -34,6 +34,12 @@ _LONG_MAX = 2**63 - 1
 _LONG_MIN = -(2**63)
 
 
+def one_file(report):
+    """Declare that a report's rows are bounded by its groups or by k, so it is written as one ordered file."""
+    report.one_file = True
+    return report
+
+
 def numeric(df: DataFrame, name: str) -> Column:
     """The column as a number: text columns are read with ``try_cast`` to double."""
     if isinstance(df.schema[name].dataType, StringType):
@@ -41,6 +47,7 @@ def numeric(df: DataFrame, name: str) -> Column:
     return F.col(name)
 
 
+@one_file
 def neighborhood_distribution(
     sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -48,6 +55,7 @@ def neighborhood_distribution(
     return frequency(sales, columns.neighborhood, params.count_column)
 
 
+@one_file
 def neighborhood_avg_price(
     sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -69,6 +77,7 @@ def _kept(sales: DataFrame, kept: Sequence[str], price: str) -> list[str]:
     return kept
 
 
+@one_file
 def most_expensive_houses(
     sales: DataFrame,
     columns: SalesColumns = DEFAULT_COLUMNS,
@@ -81,6 +90,7 @@ def most_expensive_houses(
     return top_k(sales, order, params.most_expensive_k).select(*kept)
 
 
+@one_file
 def least_expensive_houses(
     sales: DataFrame,
     columns: SalesColumns = DEFAULT_COLUMNS,
@@ -93,6 +103,7 @@ def least_expensive_houses(
     return top_k(sales, order, params.least_expensive_k).select(*kept)
 
 
+@one_file
 def big_garage_share(
     sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -131,6 +142,7 @@ def imputed_frontage(
     )
 
 
+@one_file
 def price_per_area_trend(
     sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS, params: ReportParams = DEFAULT_PARAMS
 ) -> DataFrame:
@@ -159,6 +171,7 @@ def suits_household(sales: DataFrame, columns: SalesColumns, household: Househol
     )
 
 
+@one_file
 def neighborhood_recommendation(
     sales: DataFrame,
     columns: SalesColumns = DEFAULT_COLUMNS,

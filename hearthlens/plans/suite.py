@@ -21,11 +21,6 @@ from hearthlens.sources.csv_files import require_columns, scan_csv, write_delimi
 
 Report = Callable[[DataFrame, SalesColumns, ReportParams], DataFrame]
 
-# Reports whose size grows with the input; the others are bounded by the number of
-# groups or by k and are merged into a single ordered file.
-_LARGE = {"imputedFrontages"}
-
-
 def default_outputs() -> list[tuple[str, Report]]:
     """The eight reports under their output names, in writing order."""
     return list(REPORTS.items())
@@ -46,6 +41,8 @@ def run_report_suite(
     Fails before writing anything if the input lacks a required column (each one is
     named) or two outputs share a name. Every output folder is replaced, including
     by a header-only file for an empty report, so a rerun after a stop rewrites all.
+    Reports are written in parallel, but for those that declare themselves small
+    (:func:`~hearthlens.plans.reports.one_file`).
     """
     outputs = list(outputs if outputs is not None else default_outputs())
     names = [name for name, _ in outputs]
@@ -62,7 +59,7 @@ def run_report_suite(
     for name, report in outputs:
         observation = Observation(f"rows_{name}")
         result = report(staged, columns, params).observe(observation, F.count(F.lit(1)).alias("rows"))
-        write_delimited(result, f"{out_dir}/{name}", sep, line_sep, single_file=name not in _LARGE)
+        write_delimited(result, f"{out_dir}/{name}", sep, line_sep, single_file=getattr(report, "one_file", False))
         counts.append((name, int(observation.get["rows"])))
     return spark.createDataFrame(counts, "report string, rows bigint")
 

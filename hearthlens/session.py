@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # partition counts from runtime sizes (runtime broadcast of small sides, skew
@@ -57,6 +57,17 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a Parquet table under :func:`shared_dir` and read back.
+
+    Spark then knows how large it is, and broadcasts a small one from the start instead of
+    shuffling the table it is joined to.
+    """
+    path = f"{new_run_dir(df.sparkSession, name)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def durable(df):
     """``df`` materialized in the shared checkpoint folder, its lineage cut.
 

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlens.functions.csv_text import strip_carriage_return
+from hearthlens.functions.csv_text import csv_fields, header_fields, strip_carriage_return
+from hearthlens.session import stored
 
 # Standard CSV quoting both ways: quotes doubled inside quoted fields, blanks kept.
 _QUOTING = {"quote": '"', "escape": '"'}
@@ -41,43 +39,83 @@ def file_path() -> Column:
 def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     """CSV files whose headers differ (order, optional columns), each read by its own header.
 
-    A plain CSV scan maps every file onto the first file's header by position. Here
-    files are grouped by their exact header line, each group is scanned with type
-    inference, and the groups are unioned by column name; a column missing from a
-    group is NULL there, and a column inferred with different types in different
-    groups becomes text. The driver receives one (header, path) row per file, the
-    same paths Spark's file index lists there for any folder it reads; no task
-    gathers a group's paths.
+    A plain CSV scan maps every file onto the first file's header by position. Here one
+    scan reads the lines of all files, whatever their number of layouts, and finds each
+    field by the header of its own file. A column that a file lacks is NULL there, as is
+    an empty field; empty lines and repeats of the header are skipped. Names are matched
+    as Spark matches column names. A column has the narrowest type (whole number, decimal
+    number, time, true or false) that all its values have, otherwise it is text.
+
+    The driver receives the distinct column names and one row of type checks.
     """
-    first_line = strip_carriage_return(F.substring_index(F.col("value"), "\n", 1))
-    listing = (
+    fold = (lambda name: name) if spark.conf.get("spark.sql.caseSensitive") == "true" else F.lower
+    lines = (
         spark.read.option("recursiveFileLookup", True)
-        .text(path, wholetext=True)
-        .select(first_line.alias("header"), file_path().alias("path"))
-        .collect()
+        .text(path)
+        .select(
+            file_path().alias("path"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("place"),
+            strip_carriage_return(F.col("value")).alias("text"),
+        )
     )
-    if not listing:
-        raise ValueError(f"no CSV files under {path}")
-    layouts: dict[str, list[str]] = {}
-    for row in listing:
-        layouts.setdefault(row["header"], []).append(row["path"])
-    # The reader takes paths as patterns: these name single files.
-    groups = [sorted(re.sub(r"([\\\[\]{}*?])", r"\\\1", path) for path in paths) for _, paths in sorted(layouts.items())]
-    # Each layout's type inference is its own Spark job: submit them side by side.
-    with ThreadPoolExecutor(max_workers=min(8, len(groups))) as pool:
-        frames = list(pool.map(lambda paths: scan_csv(spark, paths), groups))
-    # Names are matched as the union matches them (case-insensitively by default).
-    fold = (lambda name: name) if spark.conf.get("spark.sql.caseSensitive") == "true" else str.lower
-    types: dict[str, set[str]] = {}
-    for frame in frames:
-        for name, dtype in frame.dtypes:
-            types.setdefault(fold(name), set()).add(dtype)
-    mixed = {name for name, seen in types.items() if len(seen) > 1}
-    frames = [
-        f.select(*[F.col(c).cast("string").alias(c) if fold(c) in mixed else F.col(c) for c in f.columns])
-        for f in frames
+    # A task reads the lines of a block in order, and only the first block of a file has its header.
+    headers = stored(
+        lines.where("start = 0").groupBy("path").agg(F.min_by("text", "place").alias("header")).withColumn("names", header_fields(F.col("header"))),
+        "csv_headers",
+    )
+    named = headers.select(F.posexplode("names").alias("position", "name")).where("name <> ''")
+    names = [
+        row["name"]
+        for row in named.groupBy(fold(F.col("name")).alias("key"))
+        .agg(F.min("position").alias("position"), F.min("name").alias("name"))
+        .orderBy("position", "key")
+        .collect()
     ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    if not names:
+        raise ValueError(f"no CSV files with a header under {path}")
+
+    rows = (
+        lines.select("path", "text")
+        .join(headers, "path")
+        .where((F.col("text") != "") & (F.col("text") != F.col("header")))
+        .select(csv_fields(F.col("text")).alias("fields"), F.transform("names", fold).alias("names"))
+    )
+    places = [F.array_position("names", fold(F.lit(name))).cast("int") for name in names]
+    fields = [F.when(place > 0, F.try_element_at("fields", place)) for place in places]
+    texts = rows.select(*[F.when(field != "", field).alias(name) for name, field in zip(names, fields)])
+
+    found = texts.agg(*[F.collect_set(_value_type(F.col(_quoted_name(name)))) for name in names]).first()
+    return texts.select(
+        *[F.col(_quoted_name(name)).cast(_common_type(set(kinds))).alias(name) for name, kinds in zip(names, found)]
+    )
+
+
+def _quoted_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _value_type(text: Column) -> Column:
+    """The narrowest type that one value has; NULL for NULL."""
+    number = text.rlike(r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$")
+    whole = text.rlike(r"^[+-]?\d+$")
+    return (
+        F.when(text.isNull(), None)
+        .when(whole & text.try_cast("int").isNotNull(), "int")
+        .when(whole & text.try_cast("bigint").isNotNull(), "bigint")
+        .when(number, "double")
+        .when(text.rlike(r"^\d{4}-\d{2}-\d{2}") & text.try_cast("timestamp").isNotNull(), "timestamp")
+        .when(F.lower(text).isin("true", "false"), "boolean")
+        .otherwise("string")
+    )
+
+
+def _common_type(types: set[str]) -> str:
+    """The type that holds values of all ``types``; text if there is no other or no value."""
+    numbers = ["int", "bigint", "double"]
+    if types and types <= set(numbers):
+        return max(types, key=numbers.index)
+    return types.pop() if len(types) == 1 else "string"
 
 
 def require_columns(df: DataFrame, required: Iterable[str]) -> DataFrame:
@@ -104,11 +142,11 @@ def write_delimited(
     gets a header. Spark's CSV writer leaves out a row whose every field is NULL (such
     as the big-garage share of an empty population). ``single_file`` merges a small,
     possibly ordered result into one part without a shuffle; large results keep their
-    partitions and are written in parallel. A line separator of other than one
-    character (``\\r\\n``, ``<br>``) is written through the text writer, in one file.
+    partitions and are written in parallel, each part with the header. A line separator of
+    other than one character (``\\r\\n``, ``<br>``) is written through the text writer.
     """
     if len(line_sep) != 1:
-        _write_delimited_text(df, path, sep, line_sep)
+        _write_delimited_text(df, path, sep, line_sep, single_file)
         return
     out = df.coalesce(1) if single_file else df
     (
@@ -138,13 +176,22 @@ def _quoted(value, sep: str):
     return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
 
 
-def _write_delimited_text(df: DataFrame, path: str, sep: str, line_sep: str) -> None:
+def _write_delimited_text(df: DataFrame, path: str, sep: str, line_sep: str, single_file: bool) -> None:
     """Delimited output for line separators of other than one character, which the CSV
-    writer rejects: each line is built from the columns and written as text, in one
-    file with the header first."""
-    header = df.sparkSession.createDataFrame([(sep.join(df.columns),)], "value string")
-    lines = df.select(F.concat_ws(sep, *[_quoted(F.col(c), sep) for c in df.columns]).alias("value"))
-    header.unionByName(lines).coalesce(1).write.mode("overwrite").text(path, lineSep=line_sep)
+    writer rejects: each line is built from the columns and written as text.
+
+    The header is a part of its own and, in a parallel write, also opens every other part.
+    """
+    names = F.lit(sep.join(df.columns))
+    header = df.sparkSession.range(0, 1, 1, 1).select(names.alias("value"))
+    line = F.concat_ws(sep, *[_quoted(F.col(c), sep) for c in df.columns])
+    if single_file:
+        out = header.unionByName(df.select(line.alias("value"))).coalesce(1)
+    else:
+        # The lower 33 bits number the rows within a partition.
+        first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+        out = header.unionByName(df.select(F.when(first, F.concat(names, F.lit(line_sep), line)).otherwise(line).alias("value")))
+    out.write.mode("overwrite").text(path, lineSep=line_sep)
 
 
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", line_sep: str = "\n") -> DataFrame:

@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +48,6 @@ class ParsedDeliveries:
     typed: DataFrame  # one row per well-formed data line of an accepted file
     quarantine: DataFrame  # malformed data lines, any file
     files: DataFrame  # one row per file: accepted, missing columns, line counts
-    lines: DataFrame  # every data line, split and checked; the three results derive from it
 
 
 def _typed_value(field: Column, name: str, columns: SalesColumns) -> Column:
@@ -67,9 +65,13 @@ def parse_deliveries(
     table: LineTable = DEFAULT_LINES,
 ) -> ParsedDeliveries:
     """Split, validate and type delivered lines."""
-    required = list(required or columns.required())
-    wanted = [columns.sale_id, *required]
-    fn, ln = table.file_name, table.line_no
+    wanted = [columns.sale_id, *(required or columns.required())]
+    return _results(*_split_lines(lines, wanted, table), wanted, columns, table)
+
+
+def _split_lines(lines: DataFrame, wanted: Sequence[str], table: LineTable) -> tuple[DataFrame, DataFrame]:
+    """One row per header, and one per data line with its fields and those of its header."""
+    fn, ln, required = table.file_name, table.line_no, wanted[1:]
 
     clean = lines.select(
         F.col(fn), F.col(ln), strip_carriage_return(F.col(table.line)).alias("__text")
@@ -92,7 +94,13 @@ def parse_deliveries(
         .withColumn("__fields", csv_fields(F.col("__text")))
         .withColumn("__malformed", F.size("__fields") != F.col("__width"))
     )
+    return headers, data.drop("__header", "missing_columns")
 
+
+def _results(
+    headers: DataFrame, data: DataFrame, wanted: Sequence[str], columns: SalesColumns, table: LineTable
+) -> ParsedDeliveries:
+    fn, ln = table.file_name, table.line_no
     per_file = data.groupBy(fn).agg(
         F.count(F.lit(1)).alias("data_lines"),
         F.count_if(F.col("__malformed")).alias("malformed_lines"),
@@ -120,26 +128,31 @@ def parse_deliveries(
         F.col("__width").alias("expected_fields"),
         F.size("__fields").alias("found_fields"),
     )
-    return ParsedDeliveries(typed=typed, quarantine=quarantine, files=files, lines=data)
+    return ParsedDeliveries(typed=typed, quarantine=quarantine, files=files)
 
 
-def write_deliveries(parsed: ParsedDeliveries, out_dir: str) -> dict[str, str]:
-    """Write the typed rows, the quarantined lines and the file report as Parquet tables.
+def write_deliveries(
+    lines: DataFrame,
+    out_dir: str,
+    part: str = "",
+    columns: SalesColumns = DEFAULT_COLUMNS,
+    required: Sequence[str] | None = None,
+    table: LineTable = DEFAULT_LINES,
+) -> dict[str, str]:
+    """Parse delivered lines and write the typed rows, the quarantined lines and the file report
+    as Parquet tables, or as one ``part`` (such as ``epoch=3``) of them.
 
     Each write replaces what its folder held, so rerunning a load after a failure
-    converges on the same three tables. The parsed lines are kept (memory, spilling
-    to disk) for the three writes so that each line is split only once.
+    converges on the same tables. Every line is split once; the split lines are stored
+    beside the three tables, which are written from them.
     """
-    paths = {
-        "typed": f"{out_dir}/typed",
-        "quarantine": f"{out_dir}/quarantine",
-        "files": f"{out_dir}/files",
-    }
-    parsed.lines.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        parsed.typed.write.mode("overwrite").parquet(paths["typed"])
-        parsed.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
-        parsed.files.write.mode("overwrite").parquet(paths["files"])
-    finally:
-        parsed.lines.unpersist()
+    paths = {name: f"{out_dir}/{name}/{part}".rstrip("/") for name in ("lines", "typed", "quarantine", "files")}
+    wanted = [columns.sale_id, *(required or columns.required())]
+    headers, data = _split_lines(lines, wanted, table)
+    data.write.mode("overwrite").parquet(paths["lines"])
+    split = lines.sparkSession.read.schema(data.schema).parquet(paths["lines"])
+    parsed = _results(headers, split, wanted, columns, table)
+    parsed.typed.write.mode("overwrite").parquet(paths["typed"])
+    parsed.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
+    parsed.files.write.mode("overwrite").parquet(paths["files"])
     return paths

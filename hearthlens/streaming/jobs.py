@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
-from hearthlens.sources.deliveries import parse_deliveries
+from hearthlens.sources.deliveries import write_deliveries
 from hearthlens.sources.upsert import UpsertTable
 from hearthlens.streaming.publish import latest_snapshot, start_snapshots
 from hearthlens.streaming.reports import STREAMING_REPORTS
@@ -72,10 +72,7 @@ def run_csv_load(spark: SparkSession, landing_dir: str, work_dir: str, files_per
     the file report go to ``<work_dir>/{typed,quarantine,files}/epoch=<n>``; returns all typed rows."""
 
     def load(lines: DataFrame, epoch: int) -> None:
-        parsed = parse_deliveries(lines)
-        parsed.typed.write.mode("overwrite").parquet(f"{work_dir}/typed/epoch={epoch}")
-        parsed.quarantine.write.mode("overwrite").parquet(f"{work_dir}/quarantine/epoch={epoch}")
-        parsed.files.write.mode("overwrite").parquet(f"{work_dir}/files/epoch={epoch}")
+        write_deliveries(lines, work_dir, f"epoch={epoch}")
 
     query = (
         delivered_lines_stream(spark, landing_dir, files_per_trigger)

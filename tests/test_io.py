@@ -158,7 +158,7 @@ def test_multi_character_line_separator(spark, tmp, line_sep):
     # Made-up values with a separator, a quote, blanks and a NULL.
     values = [("a;b", "1"), ('say "hi"', None), (" x ", "3")]
     df = spark.createDataFrame(values, "Neighborhood string, AvgSalePrice string")
-    write_delimited(df, f"{tmp}/out", line_sep=line_sep)
+    write_delimited(df, f"{tmp}/out", line_sep=line_sep, single_file=True)
     text = "".join(
         open(os.path.join(f"{tmp}/out", f), newline="").read() for f in sorted(os.listdir(f"{tmp}/out")) if f.startswith("part-")
     )
@@ -166,6 +166,32 @@ def test_multi_character_line_separator(spark, tmp, line_sep):
     assert text == line_sep.join(expected_lines) + line_sep
 
 
+def test_long_line_separators_are_written_in_parallel(spark, tmp):
+    df = spark.range(0, 1000, 1, 5).selectExpr("id", "id * 2 AS twice")
+    write_delimited(df, f"{tmp}/many", line_sep="\r\n")
+    parts = [f for f in os.listdir(f"{tmp}/many") if f.startswith("part-")]
+    assert len(parts) == 6  # one of them holds the header alone
+    assert all(open(f"{tmp}/many/{f}", newline="").read().startswith("id;twice\r\n") for f in parts)
+    back = spark.read.options(header=True, sep=";", inferSchema=True).csv(f"{tmp}/many")
+    assert sorted(map(tuple, back.collect())) == [(i, 2 * i) for i in range(1000)]
+
+
+def test_scan_by_header_infers_types_over_all_files(spark, tmp):
+    # Made-up delivered files: quoted fields, a repeated header, short and empty lines, odd names.
+    os.makedirs(f"{tmp}/types")
+    with open(f"{tmp}/types/a.csv", "w") as fh:
+        fh.write('n,big,x,day,yes,a b,none\n1,3000000000,1,2008-01-02 03:04:05,true,"p, ""q""",\n\nn,big,x,day,yes,a b,none\n2,5\n')
+    with open(f"{tmp}/types/b.csv", "w") as fh:
+        fh.write("X,N\n1.5,-7\n")
+    df = scan_csv_by_header(spark, f"{tmp}/types")
+    assert [kind for _, kind in df.dtypes].count("double") == 1
+    assert {name.lower(): kind for name, kind in df.dtypes} == {
+        "n": "int", "big": "bigint", "x": "double", "day": "timestamp", "yes": "boolean", "a b": "string", "none": "string"
+    }
+    got = df.select("n", "big", "x", "`a b`", "none").orderBy("n").collect()
+    assert list(map(tuple, got)) == [(-7, None, 1.5, None, None), (1, 3000000000, 1.0, 'p, "q"', None), (2, 5, None, None, None)]
+
+
 def test_scan_by_header_maps_columns_by_name(spark, tmp):
     from hearthlens.sources.csv_files import scan_csv_by_header
 

@@ -67,3 +67,14 @@ def test_aggregates_combine_before_shuffle(spark, data_dir):
 def test_per_group_top_k_limits_before_shuffle(spark, data_dir):
     text = plan(jobs.most_expensive_per_neighborhood(spark, data_dir))
     assert "WindowGroupLimit" in text and "Partial" in text
+
+
+def test_marker_rows_are_not_shuffled(spark, data_dir):
+    for job in (jobs.imputed_frontage, jobs.frontage_completed_sales, jobs.frontage_imputation_with_fallback):
+        text = plan(job(spark, data_dir))
+        assert "BroadcastHashJoin" in text and "Exchange hashpartitioning" not in text
+
+
+def test_latest_version_is_shuffled_once(spark, data_dir):
+    text = plan(jobs.sales_latest_version_rows(spark, data_dir).sortWithinPartitions("Id"))
+    assert text.count("Exchange ") == 1
