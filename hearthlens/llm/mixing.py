@@ -98,8 +98,26 @@ def _targets(sizes: DataFrame, weights: Sequence[float], budget_share: float, ma
     ).drop("_most", "_level")
 
 
-def draw_mix(docs: DataFrame, **settings) -> DataFrame:
-    """The rows of ``docs`` as often as :func:`mix_sources` takes them, all columns unchanged."""
-    counts = mix_sources(docs, **settings).groupBy("doc_id").agg(F.max("copies").alias("copies")).filter("copies > 0")
-    drawn = counts.select("doc_id", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
-    return docs.alias("docs").join(drawn.alias("drawn"), F.col("docs.doc_id") == F.col("drawn.doc_id")).select("docs.*")
+def draw_mix(docs: DataFrame, max_repeats: int = 3, seed: int = 42, **settings) -> DataFrame:
+    """The rows of ``docs`` as often as :func:`mix_sources` takes them, all columns unchanged.
+
+    Within a source, finishing times rise with the shuffled order, so what the mix takes once, twice
+    or more often is a beginning of that order. One row per source says where each ends, and every
+    document is placed by its own doc_id: texts are never shuffled. Rows of a source that repeat a
+    doc_id are taken equally often, as long as they have words.
+    """
+
+    def turn(doc_id: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), doc_id).alias("turn"), F.col(doc_id).alias("doc_id"))
+
+    mixed = mix_sources(docs, max_repeats=max_repeats, seed=seed, **settings).filter("copies > 0")
+    ends = [F.max(F.when(F.col("copies") > repeat, turn("doc_id"))) for repeat in range(max_repeats)]
+    sources = staged(mixed.groupBy("source").agg(F.array(*ends).alias("ends")), "ends")
+    copies = F.size(F.filter("ends.ends", lambda end: turn("docs.doc_id") <= end))
+    return (
+        docs.alias("docs")
+        .join(sources.alias("ends"), F.col("docs.source").eqNullSafe(F.col("ends.source")))
+        .filter(F.col("docs.text").rlike(WORD))
+        .select(F.explode(F.array_repeat(F.struct("docs.*"), copies)).alias("row"))
+        .select("row.*")
+    )
