@@ -7,9 +7,10 @@ job reads whole tables; nothing is sampled or capped.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hearthlens.plans import frontage, households, profiles, reports
-from hearthlens.plans.suite import run_report_suite
+from hearthlens.plans import curation, frontage, history, households, profiles, reports, valuation
+from hearthlens.plans.suite import run_report_suite, run_reports_by_need
 from hearthlens.settings import DEFAULT_COLUMNS
 from hearthlens.sources.csv_files import read_delimited, require_columns, write_delimited
 from hearthlens.operators.latest import latest_per_key
@@ -191,3 +192,31 @@ def delivery_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.sales_corrections(_sales(spark, data_dir))
+
+
+def neighborhood_distribution_folded(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.neighborhood_distribution_folded(_sales(spark, data_dir))
+
+
+def curated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean sales table and the quarantine table, and return the rows of both as written."""
+    paths = curation.write_curated_sales(_sales(spark, data_dir))
+    quarantine = spark.read.parquet(paths["quarantine"])
+    clean = spark.read.parquet(paths["clean"]).withColumn("problems", F.array().cast(quarantine.schema["problems"].dataType))
+    return clean.unionByName(quarantine)
+
+
+def neighborhood_price_history_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.neighborhood_price_history_as_known(_sales(spark, data_dir))
+
+
+def comparable_sales_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.comparable_sales_valuation(_sales(spark, data_dir))
+
+
+def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.sale_price_model(_sales(spark, data_dir))
+
+
+def delivery_reports_by_need(spark: SparkSession, data_dir: str) -> DataFrame:
+    return run_reports_by_need(spark, _lines(spark, data_dir), new_run_dir(spark, "delivery_reports_by_need"))

@@ -143,7 +143,8 @@ def write_delimited(
     as the big-garage share of an empty population). ``single_file`` merges a small,
     possibly ordered result into one part without a shuffle; large results keep their
     partitions and are written in parallel, each part with the header. A line separator of
-    other than one character (``\\r\\n``, ``<br>``) is written through the text writer.
+    other than one character (``\\r\\n``, ``<br>``) is written through the text writer, which
+    keeps rows of NULLs; in a single column such a row is an empty line.
     """
     if len(line_sep) != 1:
         _write_delimited_text(df, path, sep, line_sep, single_file)
@@ -182,11 +183,13 @@ def _write_delimited_text(df: DataFrame, path: str, sep: str, line_sep: str, sin
 
     The header is a part of its own and, in a parallel write, also opens every other part.
     """
-    names = F.lit(sep.join(df.columns))
+    names = F.concat_ws(sep, *[_quoted(F.lit(name), sep) for name in df.columns])
     header = df.sparkSession.range(0, 1, 1, 1).select(names.alias("value"))
     line = F.concat_ws(sep, *[_quoted(F.col(c), sep) for c in df.columns])
     if single_file:
-        out = header.unionByName(df.select(line.alias("value"))).coalesce(1)
+        # Merging may take the parts in any order: rows keep their places by number.
+        placed = header.unionByName(df.select(line.alias("value"))).withColumn("place", F.monotonically_increasing_id())
+        out = placed.coalesce(1).sortWithinPartitions("place").select("value")
     else:
         # The lower 33 bits number the rows within a partition.
         first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
@@ -210,3 +213,8 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ";", line_sep: str
         multiLine=True,
         **_QUOTING,
     ).csv(path)
+
+
+def read_header(spark: SparkSession, path: str, line_sep: str = "\n") -> str:
+    """The first line of a folder written by :func:`write_delimited`, which names the columns."""
+    return spark.read.text(path, lineSep=line_sep).first()["value"]

@@ -45,7 +45,7 @@ DEFAULT_LINES = LineTable()
 class ParsedDeliveries:
     """The three results of parsing deliveries, all lazy."""
 
-    typed: DataFrame  # one row per well-formed data line of an accepted file
+    typed: DataFrame  # one row per well-formed data line of an accepted file, or of any file
     quarantine: DataFrame  # malformed data lines, any file
     files: DataFrame  # one row per file: accepted, missing columns, line counts
 
@@ -94,11 +94,16 @@ def _split_lines(lines: DataFrame, wanted: Sequence[str], table: LineTable) -> t
         .withColumn("__fields", csv_fields(F.col("__text")))
         .withColumn("__malformed", F.size("__fields") != F.col("__width"))
     )
-    return headers, data.drop("__header", "missing_columns")
+    return headers, data.drop("__header")
 
 
 def _results(
-    headers: DataFrame, data: DataFrame, wanted: Sequence[str], columns: SalesColumns, table: LineTable
+    headers: DataFrame,
+    data: DataFrame,
+    wanted: Sequence[str],
+    columns: SalesColumns,
+    table: LineTable,
+    every_file: bool = False,
 ) -> ParsedDeliveries:
     fn, ln = table.file_name, table.line_no
     per_file = data.groupBy(fn).agg(
@@ -113,13 +118,14 @@ def _results(
         F.coalesce(F.col("malformed_lines"), F.lit(0)).cast("long").alias("malformed_lines"),
     )
 
-    good = data.where(F.col("accepted") & ~F.col("__malformed"))
+    good = data.where(~F.col("__malformed") & (F.lit(every_file) | F.col("accepted")))
     typed_cols = []
     for i, name in enumerate(wanted):
         pos = F.col(f"__pos_{i}")
         field = F.when(pos > 0, F.try_element_at(F.col("__fields"), pos))
         typed_cols.append(_typed_value(field, name, columns).alias(name))
-    typed = good.select(F.col(fn), F.col(ln).cast("int").alias(ln), *typed_cols)
+    lacking = ["missing_columns"] if every_file else []
+    typed = good.select(F.col(fn), F.col(ln).cast("int").alias(ln), *typed_cols, *lacking)
 
     quarantine = data.where(F.col("__malformed")).select(
         F.col(fn),
@@ -138,20 +144,23 @@ def write_deliveries(
     columns: SalesColumns = DEFAULT_COLUMNS,
     required: Sequence[str] | None = None,
     table: LineTable = DEFAULT_LINES,
+    every_file: bool = False,
 ) -> dict[str, str]:
     """Parse delivered lines and write the typed rows, the quarantined lines and the file report
     as Parquet tables, or as one ``part`` (such as ``epoch=3``) of them.
 
     Each write replaces what its folder held, so rerunning a load after a failure
     converges on the same tables. Every line is split once; the split lines are stored
-    beside the three tables, which are written from them.
+    beside the three tables, which are written from them. With ``every_file``, typed rows
+    also come from files that lack required columns: these are NULL there, and
+    ``missing_columns`` names them.
     """
     paths = {name: f"{out_dir}/{name}/{part}".rstrip("/") for name in ("lines", "typed", "quarantine", "files")}
     wanted = [columns.sale_id, *(required or columns.required())]
     headers, data = _split_lines(lines, wanted, table)
     data.write.mode("overwrite").parquet(paths["lines"])
     split = lines.sparkSession.read.schema(data.schema).parquet(paths["lines"])
-    parsed = _results(headers, split, wanted, columns, table)
+    parsed = _results(headers, split, wanted, columns, table, every_file)
     parsed.typed.write.mode("overwrite").parquet(paths["typed"])
     parsed.quarantine.write.mode("overwrite").parquet(paths["quarantine"])
     parsed.files.write.mode("overwrite").parquet(paths["files"])

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from hearthlens import jobs
+from hearthlens.plans.suite import run_reports_by_need
 from hearthlens.settings import DEFAULT_COLUMNS
 from hearthlens.sources.deliveries import parse_deliveries
 
@@ -152,3 +153,19 @@ def test_delivery_suite_counts_match_python_parse(spark, data_root, scale):
     con.close()
     got = dict(map(tuple, jobs.csv_delivery_report_suite(spark, str(data_root / scale)).collect()))
     assert got == expected
+
+
+def test_reports_use_every_file_that_has_their_columns(spark, tmp_path):
+    """Made-up files: one complete but for its prices, one with a neighborhood alone and a malformed line."""
+    names = [c for c in DEFAULT_COLUMNS.required() if c != "SalePrice"]
+    files = {"a.csv": [",".join(["Id", *names]), ",".join(["1", "Oak", *["5"] * (len(names) - 1)])], "b.csv": ["Neighborhood", "Elm", "Oak", "x,y"]}
+    rows = [(name, i, line, None) for name, lines in files.items() for i, line in enumerate(lines, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, line string, delivered_at timestamp_ntz")
+    got = {r.report: (r.files, r.input_rows, r.rows) for r in run_reports_by_need(spark, lines, str(tmp_path)).collect()}
+    assert got["neighborhoodDistribution"] == (2, 3, 2)
+    assert got["neighborhoodAvgPrice"] == (0, 0, 0)
+    assert got["goodPercentageBigGarage"] == (1, 1, 1)
+    left_out = {(r.report, r.file_name): r.lacking for r in spark.read.parquet(f"{tmp_path}/left_out").collect()}
+    assert left_out["salePriceEvolution", "a.csv"] == ["SalePrice"]
+    assert ("neighborhoodDistribution", "b.csv") not in left_out
+    assert [r.line for r in spark.read.parquet(f"{tmp_path}/load/quarantine").collect()] == ["x,y"]
