@@ -58,23 +58,25 @@ def comparable_sales_valuation(
     complete = latest.dropna(subset=cell)
 
     best_of_cell = top_k_per_group(complete.where("price IS NOT NULL"), cell, [F.col("id").asc()], k)
-    offer = F.struct((-F.col("sold")).alias("recent"), "id", "area", "price")
-    offers = (
-        best_of_cell.withColumnRenamed("month", "sold")
-        .withColumn("month", F.explode(F.sequence(F.col("sold") + 1, F.col("sold") + months)))
+    offers = best_of_cell.select(
+        "place",
+        "type",
+        F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month"),
+        "area",
+        F.struct((-F.col("month")).alias("recent"), "id", "area", "price").alias("offer"),
+        F.lit(False).alias("asked"),
+    )
+    asked = complete.select(*cell, F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"), F.lit(True).alias("asked"))
+    cells = (
+        offers.unionByName(asked.distinct())
         .groupBy(*cell)
-        .agg(F.slice(F.array_sort(F.collect_list(offer)), 1, k).alias("offers"))
+        .agg(F.slice(F.array_sort(F.collect_list("offer")), 1, k).alias("offers"), F.max("asked").alias("asked"))
+        .withColumn("offers", F.when(F.size("offers") > 0, F.col("offers")))
     )
-    month = ["place", "type", "month"]
-    by_area = Window.partitionBy(*month).orderBy("area")
-    around = offers.withColumn("around", F.flatten(F.collect_list("offers").over(by_area.rowsBetween(-k, k)))).drop("offers")
-
-    asked = complete.select(*cell, F.lit(None).cast(around.schema["around"].dataType).alias("around"), F.lit(True).alias("asked"))
-    cells = around.withColumn("asked", F.lit(False)).unionByName(asked.distinct())
-    cells = cells.groupBy(*cell).agg(F.first("around", ignorenulls=True).alias("around"), F.max("asked").alias("asked"))
-    below = by_area.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    above = Window.partitionBy(*month).orderBy(F.col("area").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    nearby = F.coalesce(F.last("around", ignorenulls=True).over(below), F.last("around", ignorenulls=True).over(above))
+    month = Window.partitionBy("place", "type", "month")
+    # Numbers the offering cells by area; a cell without offers has the number of the last one below it.
+    numbered = cells.withColumn("number", F.count("offers").over(month.orderBy("area")))
+    nearby = F.flatten(F.collect_list("offers").over(month.orderBy("number").rangeBetween(1 - k, k)))
     ranked = F.array_sort(
         F.transform(
             "nearby",
@@ -82,8 +84,8 @@ def comparable_sales_valuation(
         )
     )
     valued = (
-        cells.withColumn("nearby", nearby)
-        .where("asked AND nearby IS NOT NULL")
+        numbered.withColumn("nearby", nearby)
+        .where("asked AND size(nearby) > 0")
         .select(*cell, F.array_sort(F.slice(ranked, 1, k)["price"]).alias("prices"))
         .select(*cell, F.size("prices").alias("comparables"), _middle(F.col("prices")).alias("estimate"))
     )
