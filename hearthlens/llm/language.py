@@ -35,7 +35,7 @@ def fit_languages(docs: DataFrame, most: int = 4000) -> LanguageModel:
     Rows without text or language are left out. One row per language, as long as the number of
     buckets, reaches the driver. A table without labelled rows gives a model that knows no language.
     """
-    sample = bounded_sample(docs.filter("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", most)
+    sample, _ = bounded_sample(docs.filter("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", most)
     spread = sample.select("lang", "text").repartition(F.xxhash64("doc_id"))
     counted = spread.mapInArrow(_count, "lang string, documents long, bucket array<int>, count array<long>")
     rows = (

@@ -45,7 +45,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2500, rounds: in
     """
     marks = labels.filter("quality IN (0, 1)").select("doc_id", "quality")
     others = docs.select("doc_id").join(marks, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
-    chosen = sampled_texts(docs.select("doc_id", "text", *_PAGE), marks.unionByName(others), "quality", most)
+    chosen, _ = sampled_texts(docs.select("doc_id", "text", *_PAGE), marks.unionByName(others), "quality", most)
     rows = chosen.repartition(F.xxhash64("doc_id")).mapInArrow(_features, "label int, part int, text array<float>, page array<float>").toPandas()
     if not {0, 1} <= set(rows.label):
         good = np.array([10.0, 0.0, 0.0])

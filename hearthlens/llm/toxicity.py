@@ -55,11 +55,12 @@ def fit_lexicon(
 
     About ``most`` documents of each label are read. Near copies count once, or their words would
     look like evidence. A term is kept if at least ``purity`` of its documents are toxic and these
-    are no chance find; its weight is its log-odds. A phrase of two words that holds a term
+    are no chance find; its weight is its log-odds. Shares and scores refer to all labelled documents,
+    however thinly each label was sampled. A phrase of two words that holds a term
     but occurs in harmless documents only becomes an exception, as do the given ``exceptions``.
     Without labelled rows of both kinds the lexicon is empty.
     """
-    sample = sampled_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), labels, label, most)
+    sample, stands_for = sampled_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), labels, label, most)
     marked = sample.repartition(F.xxhash64("doc_id")).mapInArrow(_first_shingle, "text string, label int, shingle long")
     distinct = marked.dropDuplicates(["shingle", "label"]).select("text", "label")
     distinct = staged(distinct, "toxicity_sample")
@@ -68,16 +69,18 @@ def fit_lexicon(
     if not toxic or not clean:
         return Lexicon({}, tuple(exceptions), np.array([-3.0, 0.0, 0.0]))
     enough = max(3, math.ceil(0.005 * toxic))
+    all_toxic, all_clean = F.col("toxic") * stands_for[1], F.col("clean") * stands_for[0]
     found = (
         distinct.mapInArrow(_count_terms, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .filter((F.col("toxic") >= enough) & (F.col("toxic") * (1 - purity) >= F.col("clean") * purity))
+        .filter((F.col("toxic") >= enough) & (all_toxic * (1 - purity) >= all_clean * purity))
         .collect()
     )
     terms: dict[str, float] = {}
     for row in sorted(found, key=lambda row: (len(row.term), row.term)):
         if not any(row.term[:size] in terms for size in range(SHORTEST, len(row.term))):
+            # Rates within each label, which its sampling leaves as they are.
             terms[row.term] = math.log((row.toxic + 0.5) / (toxic + 1)) - math.log((row.clean + 0.5) / (clean + 1))
     around = (
         distinct.mapInArrow(lambda batches: _phrases(batches, terms), "phrase string, toxic long, clean long")
@@ -90,7 +93,8 @@ def fit_lexicon(
     draft = Lexicon(terms, harmless, np.zeros(3))
     rows = distinct.mapInArrow(lambda batches: _measures(batches, draft), "label int, weight double, density double").collect()
     values = np.array([(row.weight, row.density) for row in rows])
-    return Lexicon(terms, harmless, fit_logistic(values, np.array([row.label for row in rows], float)))
+    importance = np.array([stands_for[row.label] for row in rows])
+    return Lexicon(terms, harmless, fit_logistic(values, np.array([row.label for row in rows], float), importance=importance))
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

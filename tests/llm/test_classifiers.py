@@ -55,3 +55,15 @@ def test_toxic_terms_are_found_in_disguise(spark):
     assert spared[0].score < spared[1].score
     nothing = fit_lexicon(documents(spark, texts), labels.limit(0), "toxic")
     assert score_toxicity(documents(spark, texts), nothing).filter("score < 0.5").count() == 400
+
+
+def test_toxicity_is_the_same_chance_on_a_thin_sample(spark):
+    """One text in nine is toxic, also if the sample holds as many toxic ones as clean ones."""
+    rng = random.Random(10)
+    ends = [" grumblor fizzwat" if i % 18 == 0 else " grumblor" if i % 9 == 0 or i % 18 == 1 else "" for i in range(1800)]
+    docs = documents(spark, [sentence(rng, 30) + end for end in ends])
+    labels = spark.createDataFrame([(i, int(i % 9 == 0)) for i in range(1800)], "doc_id long, toxic int")
+    lexicon = fit_lexicon(docs, labels, "toxic", most=200)
+    assert lexicon.terms and all("fizzwat".startswith(term.strip()) for term in lexicon.terms)
+    plain = score_toxicity(documents(spark, [sentence(rng, 30)]), lexicon).first()
+    assert plain.score < 0.15
