@@ -39,13 +39,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2500, rounds: in
     labelled documents of each kind. Then, for ``rounds`` rounds, each view labels those of as many
     unlabelled documents that it is at least ``confident`` about, and the other view learns from them.
     A third of the labelled documents is kept out of this; on it, both views are calibrated and
-    combined. If one kind of label is missing, every document counts as good.
+    combined. Labelled documents count by how many of their kind each stands for, so a score is the
+    chance among all labelled documents. If one kind of label is missing, every document counts as good.
 
     Only the features of these samples, a fixed number per document, reach the driver.
     """
     marks = labels.filter("quality IN (0, 1)").select("doc_id", "quality")
     others = docs.select("doc_id").join(marks, "doc_id", "left_anti").withColumn("quality", F.lit(-1))
-    chosen, _ = sampled_texts(docs.select("doc_id", "text", *_PAGE), marks.unionByName(others), "quality", most)
+    chosen, stands_for = sampled_texts(docs.select("doc_id", "text", *_PAGE), marks.unionByName(others), "quality", most)
     rows = chosen.repartition(F.xxhash64("doc_id")).mapInArrow(_features, "label int, part int, text array<float>, page array<float>").toPandas()
     if not {0, 1} <= set(rows.label):
         good = np.array([10.0, 0.0, 0.0])
@@ -53,18 +54,21 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2500, rounds: in
     text, page = (np.stack(rows[name].to_numpy()).astype(float) for name in ("text", "page"))
     label, held = rows.label.to_numpy(), (rows.part == 0).to_numpy()
     known, unknown = (label >= 0) & ~held, label < 0
+    importance = np.array([stands_for[value] for value in label])
+    importance = np.where(unknown, 1.0, importance / importance[~unknown].mean())
     views, taught = (text, page), [np.where(known, label, -1), np.where(known, label, -1)]
-    fitted = [fit_logistic(x[t >= 0], t[t >= 0].astype(float)) for x, t in zip(views, taught)]
+    fitted = [fit_logistic(x[t >= 0], t[t >= 0].astype(float), importance=importance[t >= 0]) for x, t in zip(views, taught)]
     for _ in range(rounds):
         for teacher, pupil in ((0, 1), (1, 0)):
             chance = sigmoid(views[teacher], fitted[teacher])
             sure = unknown & (np.abs(chance - 0.5) >= confident - 0.5)
             taught[pupil] = np.where(sure, chance > 0.5, np.where(known, label, -1))
-        fitted = [fit_logistic(x[t >= 0], t[t >= 0].astype(float)) for x, t in zip(views, taught)]
+        fitted = [fit_logistic(x[t >= 0], t[t >= 0].astype(float), importance=importance[t >= 0]) for x, t in zip(views, taught)]
     check = held & (label >= 0)
     if len(set(label[check])) < 2:
         check = label >= 0
-    return QualityModel(*fitted, fit_logistic(_odds(text[check], page[check], *fitted), label[check].astype(float), 0.1))
+    odds = _odds(text[check], page[check], *fitted)
+    return QualityModel(*fitted, fit_logistic(odds, label[check].astype(float), 0.1, importance=importance[check]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:

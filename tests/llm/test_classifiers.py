@@ -26,6 +26,16 @@ def test_quality_separates_held_out_junk(spark):
     assert keep_good(docs, unlabelled).count() == 600 and keep_good(docs.limit(0), model).count() == 0
 
 
+def test_quality_is_the_same_chance_on_a_thin_sample(spark):
+    """Two of three texts with stars are good, also if the sample holds as many bad ones as good ones."""
+    rng = random.Random(9)
+    starred = [i % 7 == 0 or i % 7 in (1, 2) for i in range(2100)]
+    docs = documents(spark, [sentence(rng, 30).replace(" ", "*** " if stars else " ") for stars in starred])
+    labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(2100)], "doc_id long, quality int")
+    kept = {row.doc_id for row in keep_good(docs, fit_quality(docs, labels, most=300)).collect()}
+    assert len(kept) >= 0.9 * 2100
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     letters = {"en": "etaoinshr", "de": "enisratdü"}
