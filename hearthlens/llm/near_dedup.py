@@ -46,8 +46,9 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
 
     A text with fewer words than ``width`` has one shingle, all its words. A text without words, or
     NULL, has none and is linked with nothing. Rows that repeat a doc_id share its component. A
-    linked pair is missed only if its sets share none of their smallest hashes, less than once in
-    a million linked pairs. An empty table gives an empty result. Other columns are ignored.
+    linked pair is missed only if its sets share none of their smallest hashes, or if the sketch of
+    their union shows a similarity 6 standard deviations too low; each happens less than once in a
+    million linked pairs. An empty table gives an empty result. Other columns are ignored.
     """
     sketches = staged(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
@@ -106,7 +107,7 @@ def _candidates(nodes: DataFrame, percent: int) -> DataFrame:
     sketch_a = nodes.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a"))
     sketch_b = nodes.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b"))
     share = percent / 100
-    least = share - 4 * math.sqrt(share * (1 - share) / SKETCH)
+    least = share - 6 * math.sqrt(share * (1 - share) / SKETCH)
     likely = pairs.join(sketch_a, "a").join(sketch_b, "b").filter(_similarity("sketch_a", "sketch_b") >= least)
     around = likely.select(F.col("a").alias("group"), F.explode(F.array("a", "b")).alias("node")).distinct()
 

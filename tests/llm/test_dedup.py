@@ -1,12 +1,15 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from hearthlens.llm import near_dedup
 from hearthlens.llm.components import connected_components
 from hearthlens.llm.exact_dedup import drop_copies, find_copies
 from hearthlens.llm.near_dedup import drop_near_copies, find_near_copies
+from hearthlens.llm.text_arrays import shingle_sets
 from tests.llm.rows import documents, odd_texts, sentence
 
 
@@ -66,6 +69,19 @@ def test_near_copies_match_all_pairs(spark, monkeypatch, short_list):
     assert {row.doc_id for row in drop_near_copies(docs).collect()} == set(component)
 
 
+def test_a_link_survives_an_unlucky_sketch(spark):
+    """Two sets share 300 of 400 words, but only 31 of the 64 with the smallest hashes."""
+    words = [f"w{i}" for i in range(400)]
+    hashes = [int(found.view(np.int64)[0]) for found in shingle_sets(pa.array(words), 1)]
+    words = [word for _, word in sorted(zip(hashes, words))]
+    low, high = words[:64], words[64:]
+    shared = low[:62:2] + high[:269]
+    own = low[1:62:2] + low[62:] + high[269:]
+    texts = [" ".join(shared + own[::2]), " ".join(shared + own[1::2])]
+    assert (len(shared), len(own)) == (300, 100)
+    assert [row.component_id for row in find_near_copies(documents(spark, texts), width=1).collect()] == [0, 0]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (3, 2)]
     found = {row.node: row.component for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
