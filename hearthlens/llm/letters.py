@@ -28,14 +28,14 @@ def groups(texts: list[str]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def in_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batches`` in parts with about ``GROUP_CHARS`` bytes of text.
+def in_parts(batches: Iterator[pa.RecordBatch], part_bytes: int = GROUP_CHARS) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in parts with about ``part_bytes`` bytes of text.
 
     Spark's batches hold up to 10,000 texts; only one part of them at a time becomes Python objects.
     """
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // GROUP_CHARS
+        part = np.cumsum(sizes, dtype=np.int64) // part_bytes
         for first, last in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]):
             if last > first:
                 yield batch.slice(first, last - first)

@@ -6,24 +6,31 @@ import heapq
 import math
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from hearthlens.llm.letters import groups, in_parts
-from hearthlens.llm.unit_cache import UnitCache
+from hearthlens.llm.letters import in_parts
+from hearthlens.llm.unit_cache import UnitCache, split_texts, sum_per_text
 
 #: Pieces hold spaces at their beginning only, so no piece crosses the end of a word.
 WORD_END = re.compile(r"(?<=[^ ]) ")
 
+#: Texts with other than single spaces between words, or without words.
+ODD_TEXT = "  |^ |^$"
+#: Texts are encoded in groups of about this many bytes.
+PART_BYTES = 1 << 22
+
 #: (end, start, piece id, score): a piece that covers the characters from start to end.
 Edge = tuple[int, int, int, float]
 
@@ -168,44 +175,42 @@ def _lattice(name: str) -> PieceLattice:
 
 @lru_cache(maxsize=2)
 def _cache(name: str) -> UnitCache:
+    """For every word, its score and its gap to the second best, and the ids of its best segmentation."""
     lattice = _lattice(name)
 
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids, scores, gaps = zip(*[lattice.best(" " + unit) for unit in units])
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter(chain.from_iterable(ids), np.uint32, counts.sum()), counts, np.column_stack([scores, gaps])
+    def encode(word: str) -> bytes:
+        ids, score, gap = lattice.best(" " + word)
+        return array("d", [score, gap]).tobytes() + array("I", ids).tobytes()
 
-    return UnitCache(encode, measures=2, limit=200_000)
+    return UnitCache(encode, head=4)
 
 
 def split_words(text: str) -> list[str]:
     """The words of ``text``. A space before each of them gives a space and the text."""
     if not text:
         return []
-    if "  " not in text and text[0] != " ":
-        return text.split(" ")
     first, *rest = WORD_END.split(" " + text)
     return [first[1:], *rest]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], name: str, n_best: int) -> Iterator[pa.RecordBatch]:
-    for batch in in_parts(batches):
-        texts = [text or "" for text in batch["text"].to_pylist()]
-        for first, last in groups(texts):
-            words = [split_words(text) for text in texts[first:last]]
-            ids, counts, measures = _cache(name).look_up([word for own in words for word in own])
-            ends, scores, alternatives, low = [0], [], [], 0
-            for own in words:
-                high = low + len(own)
-                ends.append(ends[-1] + int(counts[low:high].sum()))
-                scores.append(float(measures[low:high, 0].sum()))
-                alternatives.append(_alternatives(_lattice(name), own, counts[low:high], measures[low:high], n_best))
-                low = high
-            lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.astype(np.int32)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].slice(first, last - first), lists, pa.array(scores, pa.float64()), pa.array(alternatives, _CHANGES)],
-                ["doc_id", "ids", "score", "alternatives"],
-            )
+    for batch in in_parts(batches, PART_BYTES):
+        texts = pc.fill_null(batch["text"], "")
+        words = split_texts(texts, ODD_TEXT, lambda usual: pc.split_pattern(usual, " "), split_words)
+        flat = words.flatten()
+        ids, counts, heads = _cache(name).look_up(flat)
+        measures = np.ascontiguousarray(heads).view(np.float64)
+        lengths = sum_per_text(words, counts)
+        scores = sum_per_text(words, measures[:, 0])
+        ends = np.cumsum(pc.list_value_length(words).to_numpy(), dtype=np.int64)
+        alternatives = [
+            _alternatives(_lattice(name), flat[low:high], counts[low:high], measures[low:high], n_best)
+            for low, high in pairwise([0, *ends.tolist()])
+        ]
+        lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()), pa.array(ids.view(np.int32)))
+        yield pa.RecordBatch.from_arrays(
+            [batch["doc_id"], lists, pa.array(scores), pa.array(alternatives, _CHANGES)], ["doc_id", "ids", "score", "alternatives"]
+        )
 
 
 _CHANGES = pa.list_(
@@ -218,13 +223,13 @@ _CHANGES = pa.list_(
 )
 
 
-def _alternatives(lattice: PieceLattice, words: list[str], counts: np.ndarray, measures: np.ndarray, n_best: int) -> list[dict]:
+def _alternatives(lattice: PieceLattice, words: pa.Array, counts: np.ndarray, measures: np.ndarray, n_best: int) -> list[dict]:
     """The second to ``n_best``-th segmentation of a text, as changes to the best."""
-    if n_best < 2 or not words:
+    if n_best < 2 or not len(words):
         return []
     gaps = measures[:, 1]
     chosen = np.arange(len(gaps)) if len(gaps) < n_best else np.sort(np.argpartition(gaps, n_best - 2)[: n_best - 1])
-    best, *others = lattice.n_best([" " + words[i] for i in chosen], n_best)
+    best, *others = lattice.n_best([" " + words[i].as_py() for i in chosen], n_best)
     begins = (np.cumsum(counts) - counts)[chosen].tolist()
     total = float(measures[:, 0].sum())
     return [

@@ -8,25 +8,30 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import zstandard
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlens.llm.letters import groups, in_parts
-from hearthlens.llm.unit_cache import UnitCache
+from hearthlens.llm.letters import in_parts
+from hearthlens.llm.unit_cache import UnitCache, split_texts, sum_per_text
 
 #: Ids in one block, the unit that is transposed and compressed.
 BLOCK_IDS = 65_536
 #: A chunk, one row of a file, takes whole documents until it holds this many ids.
 CHUNK_IDS = 4 * BLOCK_IDS
+#: Texts are encoded in groups of about this many bytes.
+PART_BYTES = 1 << 23
 #: A space that begins a word. Byte-level BPE never merges across it.
 WORD_START = re.compile(r" (?=\S)")
+#: White space next to other white space or to an end of the text, or of a kind other than a blank or line
+#: break; and a comma or full stop that ends a word and follows another sign.
+ODD_TEXT = r"[ \n][ \n]|^[ \n]|[ \n]$|[^\pL\pN][,.][ \n]|^[,.][ \n]|[\t\v\f\r\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 #: The runs within which byte-level BPE merges: a published pattern that must match the vocabulary's own.
 RUNS = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
@@ -122,34 +127,38 @@ def _bpe(name: str) -> UnitCache:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-
-    # Byte-level vocabularies write every byte as one printable character.
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [byte for byte in range(256) if byte not in printable]
-    letters = {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
     merge = tokenizer.model.tokenize
     special = re.compile("|".join(re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
-    known: dict[str, bytes] = {}
-
-    def encode(units: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if len(known) > 20_000:
-            known.clear()
-        found = []
-        for unit in units:
-            text = unit[1:] if unit[:1] == "\n" else " " + unit
-            if special.search(text):
-                found.append(array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes())
-                continue
-            runs = [text] if unit.isascii() and unit.isalpha() else RUNS.findall(text)
-            for run in runs:
-                if run not in known:
-                    merged = merge(run.encode().decode("latin-1").translate(letters))
-                    known[run] = array("I", [token.id for token in merged]).tobytes()
-            found.append(b"".join([known[run] for run in runs]))
-        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        return np.frombuffer(b"".join(found), np.uint32), counts, np.empty((len(units), 0))
-
-    return UnitCache(encode)
+
+    def merged(run: str) -> bytes:
+        return array("I", [token.id for token in merge(byte_letters(run))]).tobytes()
+
+    short = lru_cache(maxsize=10_000)(merged)
+
+    def encode(unit: str) -> bytes:
+        text = unit[1:] if unit[:1] == "\n" else " " + unit
+        if special.search(text):
+            return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        runs = [text] if unit.isalpha() else RUNS.findall(text)
+        if len(runs) == 1:
+            return merged(text)
+        # A word with a comma shares the ids of the word without it.
+        return b"".join([cache[run[1:]] if run[0] == " " and run[1:].isalpha() else short(run) for run in runs])
+
+    cache = UnitCache(encode)
+    return cache
+
+
+#: Byte-level vocabularies write every byte as one printable character.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_LETTERS = {byte: chr(byte) for byte in _PRINTABLE} | {
+    byte: chr(256 + i) for i, byte in enumerate(byte for byte in range(256) if byte not in _PRINTABLE)
+}
+
+
+def byte_letters(text: str) -> str:
+    """``text`` as a byte-level vocabulary writes it."""
+    return text.encode().decode("latin-1").translate(_BYTE_LETTERS)
 
 
 def split_units(text: str) -> list[str]:
@@ -157,23 +166,28 @@ def split_units(text: str) -> list[str]:
 
     A unit stands for a space and itself, or if it begins with a line break, for what follows that.
     """
-    # White space that stands alone, as nearly all does, needs no pattern.
-    words, breaks = text.split(), text.count(" ") + text.count("\n")
-    if len(words) == breaks + 1 and len("".join(words)) == len(text) - breaks:
-        return ("\n" + text.replace("\n", " \n\n")).split(" ")
     return WORD_START.split("\n" + text)
 
 
-def encode_texts(texts: list[str], name: str) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts one after another, and the number of ids of each."""
-    units = [split_units(text) for text in texts]
-    ids, counts, _ = _bpe(name).look_up(list(chain.from_iterable(units)))
-    ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum(list(map(len, units)), dtype=np.int64)]
-    return ids, np.diff(ends, prepend=0)
+def _split_column(texts: pa.Array) -> pa.Array:
+    """The units of texts without ``ODD_TEXT``; no word becomes a Python object.
+
+    Signs at the end of a word are units of their own, so that the word is known with and without them.
+    """
+    for part, units in (("\n", " \n\n"), (", ", " \n, "), (". ", " \n. ")):
+        texts = pc.replace_substring(texts, part, units)
+    return pc.split_pattern(pc.binary_join_element_wise("\n", texts, ""), " ")
+
+
+def encode_texts(texts: pa.Array, name: str) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts one after another, and the number of ids of each; NULL counts as empty."""
+    units = split_texts(pc.fill_null(texts, ""), ODD_TEXT, _split_column, split_units)
+    ids, counts, _ = _bpe(name).look_up(units.flatten())
+    return ids, sum_per_text(units, counts)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], name: str, end_id: int, plane_bits: int) -> Iterator[pa.RecordBatch]:
-    part, number, before = TaskContext.get().partitionId(), 0, 0
+    part, number, before, size = TaskContext.get().partitionId(), 0, 0, 0
     doc_ids: list[int] = []
     lengths: list[int] = []
     arrays: list[np.ndarray] = []
@@ -186,22 +200,20 @@ def _chunks(batches: Iterator[pa.RecordBatch], name: str, end_id: int, plane_bit
         }
         return pa.RecordBatch.from_pylist([row], _SCHEMA)
 
-    for batch in in_parts(batches):
-        texts = [text or "" for text in batch["text"].to_pylist()]
-        ids_of_docs = batch["doc_id"].to_pylist()
-        for first, last in groups(texts):
-            ids, counts = encode_texts(texts[first:last], name)
-            ids = np.insert(ids, np.cumsum(counts), end_id)
-            counts = counts + 1
-            begins = np.cumsum(counts) - counts
-            for doc_id, begin, count in zip(ids_of_docs[first:last], begins.tolist(), counts.tolist()):
-                doc_ids.append(doc_id)
-                lengths.append(count)
-                arrays.append(ids[begin : begin + count])
-                if sum(lengths) >= CHUNK_IDS:
-                    yield chunk()
-                    number, before = number + 1, before + sum(lengths)
-                    doc_ids, lengths, arrays = [], [], []
+    for batch in in_parts(batches, PART_BYTES):
+        ids, counts = encode_texts(batch["text"], name)
+        ids = np.insert(ids, np.cumsum(counts), end_id)
+        counts = counts + 1
+        begins = np.cumsum(counts) - counts
+        for doc_id, begin, count in zip(batch["doc_id"].to_pylist(), begins.tolist(), counts.tolist()):
+            doc_ids.append(doc_id)
+            lengths.append(count)
+            arrays.append(ids[begin : begin + count])
+            size += count
+            if size >= CHUNK_IDS:
+                yield chunk()
+                number, before, size = number + 1, before + size, 0
+                doc_ids, lengths, arrays = [], [], []
     if doc_ids:
         yield chunk()
 

@@ -2,49 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Hashable, Sequence
-from itertools import repeat
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 
-class UnitCache:
+class UnitCache(dict):
     """Token ids of text units (words with their space) that recur in many texts.
 
-    ``encode`` turns a list of distinct units into one array of ids, one with the number of ids of each
-    unit, and one with a row of ``measures`` numbers about each. At most ``limit`` units stay; beyond that the cache starts anew, which changes
-    the time taken but no result.
+    ``encode`` gives the ids of one unit as 32-bit numbers in bytes, after ``head`` numbers of its own.
+    Once ``limit`` units are known they become the older generation, and a new one begins. A unit of
+    the older generation moves over when it occurs again, so frequent units always stay, and at most
+    twice ``limit`` units are kept. This changes the time taken, but no result.
     """
 
-    def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray, np.ndarray]], measures: int = 0, limit: int = 500_000):
-        self._encode, self._measures, self._limit = encode, measures, limit
-        self._clear()
-
-    def _clear(self) -> None:
-        self._place: dict[Hashable, int] = {}
-        self._ids = np.empty(0, np.uint32)
-        self._begins = np.zeros(1, np.int64)
-        self._numbers = np.empty((0, self._measures))
-
-    def look_up(self, units: Sequence[Hashable]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The ids of all ``units`` in order, and the number of ids and the measures of each."""
-        places = self._places(units)
-        missing = np.flatnonzero(places < 0)
-        if len(missing):
-            new = list({units[i] for i in missing.tolist()})
-            if len(new) + len(self._place) > self._limit:
-                self._clear()
-                new, missing = list(set(units)), np.arange(len(units))
-            ids, counts, numbers = self._encode(new)
-            self._place.update(zip(new, range(len(self._place), len(self._place) + len(new))))
-            self._begins = np.concatenate([self._begins, len(self._ids) + np.cumsum(counts)])
-            self._ids = np.concatenate([self._ids, ids.astype(np.uint32)])
-            self._numbers = np.concatenate([self._numbers, numbers])
-            places[missing] = self._places([units[i] for i in missing.tolist()])
-        counts = self._begins[places + 1] - self._begins[places]
-        ends = np.cumsum(counts)
-        source = np.arange(ends[-1] if len(ends) else 0) + np.repeat(self._begins[places] - (ends - counts), counts)
-        return self._ids[source], counts, self._numbers[places]
-
-    def _places(self, units: Sequence[Hashable]) -> np.ndarray:
-        return np.fromiter(map(self._place.get, units, repeat(-1)), np.int64, len(units))
+    def __init__(self, encode: Callable[[str], bytes], head: int = 0, limit: int = 400_000):
+        self._encode, self._head, self._limit = encode, head, limit
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, unit: str) -> bytes:
+        found = self._older.get(unit)
+        if found is None:
+            found = self._encode(unit)
+        self[unit] = found
+        return found
+
+    def look_up(self, units: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ids of all ``units`` in order, the number of ids of each, and the ``head`` numbers of each.
+
+        Only the distinct units become Python objects.
+        """
+        coded = units.dictionary_encode()
+        found = [self[unit] for unit in coded.dictionary.to_pylist()]
+        if len(self) > self._limit:
+            self._older = dict(self)
+            self.clear()
+        numbers = np.frombuffer(b"".join(found), np.uint32)
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found))) // 4
+        begins = np.concatenate([[0], ends[:-1]])
+        heads = numbers[begins[:, None] + np.arange(self._head)]
+        if self._head:
+            numbers = np.delete(numbers, begins[:, None] + np.arange(self._head))
+            ends = ends - self._head * np.arange(1, len(ends) + 1)
+        ids_of = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), pa.array(numbers))
+        taken = ids_of.take(coded.indices)
+        counts = pc.list_value_length(taken).to_numpy().astype(np.int64)
+        return taken.flatten().to_numpy(), counts, heads[coded.indices.to_numpy()]
+
+
+def split_texts(texts: pa.Array, odd: str, usual: Callable[[pa.Array], pa.Array], one: Callable[[str], list[str]]) -> pa.Array:
+    """The units of every text: ``usual`` splits a whole column, ``one`` each text that matches ``odd``."""
+    is_odd = pc.match_substring_regex(texts, odd)
+    units = usual(texts.filter(pc.invert(is_odd)))
+    if len(units) == len(texts):
+        return units
+    others = pa.array([one(text) for text in texts.filter(is_odd).to_pylist()], units.type)
+    places = is_odd.to_numpy(zero_copy_only=False)
+    order = np.empty(len(texts), np.int64)
+    order[~places], order[places] = np.arange(len(units)), np.arange(len(units), len(texts))
+    return pa.concat_arrays([units, others]).take(pa.array(order))
+
+
+def sum_per_text(units: pa.Array, values: np.ndarray) -> np.ndarray:
+    """The sum of ``values``, one for every unit, over the units of each text."""
+    ends = np.cumsum(pc.list_value_length(units).to_numpy(), dtype=np.int64)
+    return np.diff(np.concatenate([[0], np.cumsum(values)])[ends], prepend=0)
