@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearthlens.llm.exact_dedup import find_copies
+from hearthlens.llm.filter_audit import audit_filters, failed_filters
 from hearthlens.llm.language import fit_languages, identify_languages
 from hearthlens.llm.licenses import find_licenses
 from hearthlens.llm.mixing import mix_sources
 from hearthlens.llm.near_dedup import find_near_copies
+from hearthlens.llm.packing import pack_documents
 from hearthlens.llm.pieces import encode_pieces
 from hearthlens.llm.quality import fit_quality, score_quality
 from hearthlens.llm.token_files import read_token_files, write_token_files
@@ -111,3 +113,16 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(
         "doc_id", (_remainder(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove per language, in every order, and which good or toxic documents go."""
+    labelled = labels(spark, data_dir).groupBy("doc_id").agg(*[F.max(F.col(name) == 1).alias(name) for name in ("quality", "toxic")])
+    flags = failed_filters(documents(spark, data_dir).select("doc_id", "text", "lang"))
+    return audit_filters(flags.join(labelled.withColumnRenamed("quality", "good"), "doc_id", "left"), "lang", "ABCDE", ["good", "toxic"])
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in training sequences of 2048 tokens."""
+    packed = pack_documents(documents(spark, data_dir), tokenizer_path("word_bpe_49k.json"), end_id=1)
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
