@@ -38,3 +38,10 @@ def csv_fields(line: Column) -> Column:
     """The line's fields as ``array<string>``, quotes removed; ``size`` is the field count."""
     raw = F.regexp_extract_all(line, F.lit(CSV_FIELD_PATTERN), 1)
     return F.transform(raw, _unquote)
+
+
+def delimited_fields(record: Column, sep: str) -> Column:
+    """The fields of a record with separator ``sep`` as ``array<string>``, quotes removed; NULL for an empty field without quotes."""
+    end = rf"(?=\Q{sep}\E|\z)"
+    pattern = rf'(?s)(?:^|(?<=\Q{sep}\E))("(?:[^"]++|"")*+"{end}|.*?{end})'
+    return F.transform(F.regexp_extract_all(record, F.lit(pattern), 1), lambda field: F.when(field != "", _unquote(field)))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hearthlens.functions.csv_text import csv_fields, header_fields, strip_carriage_return
+from hearthlens.functions.csv_text import csv_fields, delimited_fields, header_fields, strip_carriage_return
 from hearthlens.session import stored
 
 # Standard CSV quoting both ways: quotes doubled inside quoted fields, blanks kept.
@@ -137,55 +137,15 @@ def write_delimited(
 ) -> None:
     """Write ``df`` to the folder ``path`` as delimited text with a header, replacing its content.
 
-    Values holding the separator or a quote are quoted (quotes doubled), blanks are
-    kept, NULL is an empty field and an empty string is ``""``; an empty result still
-    gets a header. Spark's CSV writer leaves out a row whose every field is NULL (such
-    as the big-garage share of an empty population). ``single_file`` merges a small,
-    possibly ordered result into one part without a shuffle; large results keep their
-    partitions and are written in parallel, each part with the header. A line separator of
-    other than one character (``\\r\\n``, ``<br>``) is written through the text writer, which
-    keeps rows of NULLs; in a single column such a row is an empty line.
+    Values holding a separator or a quote are quoted (quotes doubled), blanks are kept, NULL is an
+    empty field and an empty string is ``""``. Every row is a line, also one of only NULL, which in a single
+    column is an empty line; an empty result still gets a header. ``single_file`` merges a small,
+    possibly ordered result into one part without a shuffle. Large results keep their partitions
+    and are written in parallel: each part begins with the header, and one holds the header alone.
     """
-    if len(line_sep) != 1:
-        _write_delimited_text(df, path, sep, line_sep, single_file)
-        return
-    out = df.coalesce(1) if single_file else df
-    (
-        out.write.mode("overwrite")
-        .options(
-            header=True,
-            sep=sep,
-            lineSep=line_sep,
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-            timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-            timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-            **_QUOTING,
-        )
-        .csv(path)
-    )
-
-
-def _quoted(value, sep: str):
-    """A value as one delimited field: quoted (quotes doubled) when it holds the
-    separator, a quote, a line break or surrounding blanks; NULL as an empty field."""
-    text = value.cast("string")
-    needs = (
-        F.instr(text, sep) > 0
-    ) | text.contains('"') | text.contains("\n") | text.contains("\r") | (text != F.trim(text)) | (text == F.lit(""))
-    quoted = F.concat(F.lit('"'), F.regexp_replace(text, '"', '""'), F.lit('"'))
-    return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
-
-
-def _write_delimited_text(df: DataFrame, path: str, sep: str, line_sep: str, single_file: bool) -> None:
-    """Delimited output for line separators of other than one character, which the CSV
-    writer rejects: each line is built from the columns and written as text.
-
-    The header is a part of its own and, in a parallel write, also opens every other part.
-    """
-    names = F.concat_ws(sep, *[_quoted(F.lit(name), sep) for name in df.columns])
+    names = F.concat_ws(sep, *[_quoted(F.lit(name), sep, line_sep) for name in df.columns])
     header = df.sparkSession.range(0, 1, 1, 1).select(names.alias("value"))
-    line = F.concat_ws(sep, *[_quoted(F.col(c), sep) for c in df.columns])
+    line = F.concat_ws(sep, *[_quoted(_as_text(df, name), sep, line_sep) for name in df.columns])
     if single_file:
         # Merging may take the parts in any order: rows keep their places by number.
         placed = header.unionByName(df.select(line.alias("value"))).withColumn("place", F.monotonically_increasing_id())
@@ -197,22 +157,51 @@ def _write_delimited_text(df: DataFrame, path: str, sep: str, line_sep: str, sin
     out.write.mode("overwrite").text(path, lineSep=line_sep)
 
 
+def _as_text(df: DataFrame, name: str) -> Column:
+    """A column as text; times as ISO 8601 with microseconds."""
+    column = F.col(_quoted_name(name))
+    formats = {"timestamp": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timestamp_ntz": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    kind = df.schema[name].dataType.simpleString()
+    return F.date_format(column, formats[kind]) if kind in formats else column.cast("string")
+
+
+def _quoted(text: Column, sep: str, line_sep: str) -> Column:
+    """A text as one delimited field: quoted (quotes doubled) when it holds a separator, a quote,
+    a line break or surrounding blanks, or is empty; NULL as an empty field."""
+    needs = (text == "") | (text != F.trim(text))
+    for part in {sep, line_sep, '"', "\n", "\r"}:
+        needs = needs | text.contains(part)
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(needs, quoted).otherwise(text), F.lit(""))
+
+
 def read_delimited(spark: SparkSession, path: str, sep: str = ";", line_sep: str = "\n") -> DataFrame:
     """Read a folder written by :func:`write_delimited`; every column is text.
 
-    An unquoted empty field reads as NULL and a quoted ``""`` as the empty string:
-    the reader's NULL marker is set to a control character no report writes, so the
-    two are not merged.
+    An unquoted empty field reads as NULL and a quoted ``""`` as the empty string. An empty line
+    is a row of only NULL. A line break within quotes belongs to its value: a line that begins
+    after an odd number of quotes continues the one before. One task reads each file, in order.
     """
-    return spark.read.options(
-        header=True,
-        nullValue="\u0000",
-        inferSchema=False,
-        sep=sep,
-        lineSep=line_sep,
-        multiLine=True,
-        **_QUOTING,
-    ).csv(path)
+    lines = spark.read.text(path, lineSep=line_sep).select(
+        file_path().alias("file"),
+        F.struct(F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("number")).alias("place"),
+        "value",
+    )
+    so_far = Window.partitionBy("file").orderBy("place")
+    quotes = F.sum(F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit(""))))
+    within = F.coalesce(quotes.over(so_far.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+    parts = F.array_sort(F.collect_list(F.struct("place", "value")))
+    records = (
+        lines.withColumn("within", within)
+        .withColumn("record", F.sum(1 - F.col("within")).over(so_far))
+        .groupBy("file", "record")
+        .agg(F.array_join(F.transform(parts, lambda part: part["value"]), line_sep).alias("text"))
+        .sortWithinPartitions("file", "record")
+    )
+    header = F.lit(records.where("record = 1").first()["text"])
+    names = spark.range(1).select(delimited_fields(header, sep)).first()[0]
+    fields = records.where("record > 1").select(delimited_fields(F.col("text"), sep).alias("fields"))
+    return fields.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in enumerate(names)])
 
 
 def read_header(spark: SparkSession, path: str, line_sep: str = "\n") -> str:

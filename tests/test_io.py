@@ -144,13 +144,26 @@ def test_rerun_replaces_every_report(spark, edge, tmp):
     run_report_suite(spark, edge, tmp)
     run_report_suite(spark, edge.where(F.col("Id") < 0), tmp)
     for name in REPORT_OUTPUT_NAMES:
-        if name == "goodPercentageBigGarage":
-            continue
-        assert read_delimited(spark, f"{tmp}/{name}").count() == 0
-    # The share of an empty population is one NULL row, which the CSV writer leaves out.
-    share_dir = f"{tmp}/goodPercentageBigGarage"
-    text = "".join(open(os.path.join(share_dir, f)).read() for f in os.listdir(share_dir) if f.startswith("part-"))
-    assert text == "GoodPercentageBigGarage\n"
+        # The share of an empty population is one row, NULL.
+        expected = [(None,)] if name == "goodPercentageBigGarage" else []
+        assert list(map(tuple, read_delimited(spark, f"{tmp}/{name}").collect())) == expected
+
+
+@pytest.mark.parametrize("single_file", [True, False])
+@pytest.mark.parametrize("sep, line_sep", [(";", "\n"), ("|", "\r\n"), (",", "<br>"), ("::", "\r")])
+def test_every_row_survives_with_every_separator(spark, tmp, sep, line_sep, single_file):
+    # Made-up values that hold the separators, quotes, blanks and line breaks.
+    values = [None, "", " ", "x", None, f"a{sep}b", f"a{line_sep}b{line_sep}", 'say "hi"', '"', "\n\n", f'"{line_sep}"', "NA", None]
+    one = spark.createDataFrame([(value,) for value in values], "Share string").coalesce(2)
+    two = one.selectExpr("Share", "IF(Share = 'x', 'y', NULL) AS `a b`")
+    for name, df in (("one", one), ("two", two), ("none", two.where("false"))):
+        write_delimited(df, f"{tmp}/{name}", sep, line_sep, single_file)
+        back = read_delimited(spark, f"{tmp}/{name}", sep, line_sep)
+        got, expected = list(map(tuple, back.collect())), list(map(tuple, df.collect()))
+        assert back.columns == df.columns
+        if not single_file:
+            got, expected = sorted(got, key=repr), sorted(expected, key=repr)
+        assert got == expected
 
 
 @pytest.mark.parametrize("line_sep", ["\r\n", "<br>"])
@@ -166,7 +179,7 @@ def test_multi_character_line_separator(spark, tmp, line_sep):
     assert text == line_sep.join(expected_lines) + line_sep
 
 
-def test_long_line_separators_are_written_in_parallel(spark, tmp):
+def test_large_results_are_written_in_parallel(spark, tmp):
     df = spark.range(0, 1000, 1, 5).selectExpr("id", "id * 2 AS twice")
     write_delimited(df, f"{tmp}/many", line_sep="\r\n")
     parts = [f for f in os.listdir(f"{tmp}/many") if f.startswith("part-")]
