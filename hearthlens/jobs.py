@@ -16,6 +16,7 @@ from hearthlens.sources.csv_files import read_delimited, require_columns, write_
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.session import new_run_dir
 from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
+from hearthlens.sources.upsert import UpsertTable
 from hearthlens.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
 
@@ -178,6 +179,15 @@ def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sales_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every delivered file to a table keyed by sale id, in order of arrival and 1000 at a time,
+    with a ledger from which a stopped run resumes; returns the table."""
+    sales = _sales(spark, data_dir)
+    table = UpsertTable(spark, new_run_dir(spark, "sales_upsert_merge"), sales.schema, DEFAULT_COLUMNS.sale_id, DEFAULT_COLUMNS.ingested_at)
+    table.apply_deliveries(sales, DEFAULT_COLUMNS.source_file, at_once=1000)
+    return table.read()
+
+
 def household_recommendations_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return households.household_recommendations_as_of(_sales(spark, data_dir), _requests(spark, data_dir))
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,7 +120,8 @@ def run_reports_by_need(
     to ``load/quarantine``, and the files a report left out, with the columns they lack, to
     ``left_out``. A report that fails is logged, has NULL rows and doesn't stop the others.
     """
-    paths = write_deliveries(lines, f"{out_dir}/load", columns=columns, every_file=True)
+    read = list(dict.fromkeys([*columns.required(), *params.kept_columns]))
+    paths = write_deliveries(lines, f"{out_dir}/load", columns=columns, required=read, every_file=True)
     typed, files = spark.read.parquet(paths["typed"]), spark.read.parquet(paths["files"])
     lacking = {
         name: F.array_intersect("missing_columns", F.array(*[F.lit(c) for c in needed]))
@@ -142,7 +142,7 @@ def run_reports_by_need(
         sales = typed.where(F.size(lacking[name]) == 0).drop("file_name", "line_no", "missing_columns")
         try:
             rows = _write_report(report, sales, f"{out_dir}/{name}", columns, params)
-        except PySparkException:
+        except Exception:
             _log.exception("report %s failed", name)
             rows = None
         results.append((name, *inputs.get(name, (0, 0)), rows))

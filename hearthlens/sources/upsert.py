@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlens.operators.latest import latest_per_key
+from hearthlens.session import stored
 
 
 class UpsertTable:
@@ -49,12 +50,50 @@ class UpsertTable:
         latest = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version)
         latest.write.mode("overwrite").parquet(f"{self.changes_path}/epoch={epoch}")
 
-    def _changes(self) -> DataFrame:
-        with_epoch = StructType([*self.schema.fields]).add("epoch", "long")
+    @property
+    def ledger_path(self) -> str:
+        """One row per delivery that has been applied, with the epoch that holds its rows."""
+        return f"{self.root}/ledger"
+
+    def applied(self) -> DataFrame:
+        """The ledger of :meth:`apply_deliveries`: delivery and epoch."""
+        return self._read_or_empty(self.ledger_path, StructType().add("delivery", "string").add("epoch", "long"))
+
+    def apply_deliveries(self, rows: DataFrame, delivery: str, at_once: int = 1) -> None:
+        """Upsert the deliveries of ``rows`` that the ledger doesn't list yet, in the order in which they arrived.
+
+        ``delivery`` is the column that names a row's delivery; deliveries come in the order of their
+        earliest version, ties by name. Each merge takes the next ``at_once`` of them and enters them in
+        the ledger once their rows are stored, so a stopped run goes on with the first unapplied delivery, and
+        what it had merged without an entry is written again. Since the newest version wins,
+        ``at_once`` changes the number of jobs, but not the table.
+        """
+        version = F.col(self.version)
+        arrived = stored(
+            rows.groupBy(F.col(delivery).alias("delivery")).agg(F.min(version).alias("first"), F.max(version).alias("last")), "deliveries"
+        )
+        epoch = self.applied().agg(F.coalesce(F.max("epoch") + 1, F.lit(0))).first()[0]
+        while True:
+            waiting = arrived.join(self.applied(), "delivery", "left_anti")
+            batch = stored(waiting.orderBy("first", "delivery").limit(at_once), "next_deliveries")
+            span = batch.agg(F.min("first").cast("string"), F.max("last").cast("string")).first()
+            if span[0] is None:
+                return
+            # The span lets a table that is stored in order of delivery read only the part it needs.
+            begin, end = (F.lit(bound).cast(self.schema[self.version].dataType) for bound in span)
+            own = rows.where(version.between(begin, end)).join(F.broadcast(batch), F.col(delivery) == F.col("delivery"), "left_semi")
+            self.merge(own, epoch)
+            batch.select("delivery").write.mode("overwrite").parquet(f"{self.ledger_path}/epoch={epoch}")
+            epoch += 1
+
+    def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
         try:
-            return self.spark.read.schema(with_epoch).parquet(self.changes_path)
+            return self.spark.read.schema(schema).parquet(path)
         except AnalysisException:
-            return self.spark.createDataFrame([], with_epoch)
+            return self.spark.createDataFrame([], schema)
+
+    def _changes(self) -> DataFrame:
+        return self._read_or_empty(self.changes_path, StructType([*self.schema.fields]).add("epoch", "long"))
 
     def _base(self) -> tuple[DataFrame, int] | None:
         """The newest complete base snapshot and the last epoch it contains, if any.

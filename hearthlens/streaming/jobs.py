@@ -14,7 +14,7 @@ from hearthlens.sources.deliveries import write_deliveries
 from hearthlens.sources.upsert import UpsertTable
 from hearthlens.streaming.publish import latest_snapshot, start_snapshots
 from hearthlens.streaming.reports import STREAMING_REPORTS
-from hearthlens.streaming.sources import delivered_lines_stream, sales_stream
+from hearthlens.streaming.sources import delivered_lines_stream, number_lines, sales_stream
 
 
 def run_streaming_report(
@@ -72,7 +72,7 @@ def run_csv_load(spark: SparkSession, landing_dir: str, work_dir: str, files_per
     the file report go to ``<work_dir>/{typed,quarantine,files}/epoch=<n>``; returns all typed rows."""
 
     def load(lines: DataFrame, epoch: int) -> None:
-        write_deliveries(lines, work_dir, f"epoch={epoch}")
+        write_deliveries(number_lines(lines), work_dir, f"epoch={epoch}")
 
     query = (
         delivered_lines_stream(spark, landing_dir, files_per_trigger)

@@ -9,6 +9,7 @@ from hearthlens.plans import reports
 from hearthlens.sources.deliveries import parse_deliveries
 from hearthlens.streaming.jobs import run_csv_load, run_latest_version, run_streaming_report
 from hearthlens.streaming.reports import STREAMING_REPORTS
+from hearthlens.streaming.sources import delivered_lines_stream, number_lines
 from hearthlens.operators.latest import latest_per_key
 
 from compare import assert_same_rows
@@ -82,3 +83,24 @@ def test_csv_load_stream_loads_each_file_once(spark, tmp_path):
     assert sorted((r["file_name"], r["line_no"], r["Id"]) for r in typed.collect()) == [("a.csv", 2, 1), ("b.csv", 2, 3)]
     quarantine = spark.read.parquet(f"{work}/quarantine").collect()
     assert [(r["file_name"], r["line_no"]) for r in quarantine] == [("a.csv", 3)]
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    # Made-up lines of very different length, some empty, in files of many blocks.
+    files = {f"{name}.csv": ["x" * (i * 37 % 900) for i in range(count)] for name, count in (("a", 700), ("b", 1), ("c", 300))}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+    found, blocks = [], set()
+
+    def keep(batch, epoch):
+        blocks.update(map(tuple, batch.select("file_name", "block").distinct().collect()))
+        found.extend(map(tuple, number_lines(batch).collect()))
+
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        stream = delivered_lines_stream(spark, str(tmp_path), files_per_trigger=10)
+        stream.writeStream.foreachBatch(keep).trigger(availableNow=True).option("checkpointLocation", str(tmp_path / "_work")).start().awaitTermination()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(blocks) > 10
+    assert sorted(found) == [(name, i, line) for name, lines in sorted(files.items()) for i, line in enumerate(lines, 1)]

@@ -54,3 +54,39 @@ def test_a_half_written_snapshot_is_never_read(spark, tmp_path):
     table.merge(rows.limit(10).selectExpr("id", "2 AS v", "2 AS at"), 1)
     table.compact(0)
     assert table.read().count() == 100 and table.read().filter("v = 2").count() == 10
+
+
+def test_a_stopped_run_resumes_at_the_first_unapplied_delivery(spark, tmp_path, monkeypatch):
+    # Made-up deliveries: c repeats a row of a, b arrives last but holds an older version of id 1.
+    data = [(1, 100, t(2), "a"), (2, 200, t(2), "a"), (2, 200, t(2), "a"), (2, 250, t(3), "c"), (1, 90, t(4), "d"), (3, 300, t(4), "b"), (1, 80, t(1), "e")]
+    deliveries = spark.createDataFrame(data, SCHEMA + ", file string")
+    table = UpsertTable(spark, str(tmp_path), rows(spark, []).schema, "Id", "ingested_at")
+    merge, merged = UpsertTable.merge, []
+
+    def merge_until_stopped(self, batch, epoch):
+        if len(merged) == 3:
+            # The rows are stored, but the run ends before the ledger says so.
+            merge(self, batch, epoch)
+            merged.append(None)
+            raise KeyboardInterrupt
+        merged.append({row.file for row in batch.collect()})
+        merge(self, batch, epoch)
+
+    monkeypatch.setattr(UpsertTable, "merge", merge_until_stopped)
+    try:
+        table.apply_deliveries(deliveries, "file")
+    except KeyboardInterrupt:
+        pass
+    assert merged == [{"e"}, {"a"}, {"c"}, None]
+    assert sorted(map(tuple, table.applied().collect())) == [("a", 1), ("c", 2), ("e", 0)]
+    table.apply_deliveries(deliveries, "file")
+    assert merged[4:] == [{"b"}, {"d"}]
+    expected = [(1, 90, t(4)), (2, 250, t(3)), (3, 300, t(4))]
+    assert current(table) == expected
+    table.apply_deliveries(deliveries, "file")
+    assert len(merged) == 6
+
+    at_once = UpsertTable(spark, str(tmp_path / "other"), rows(spark, []).schema, "Id", "ingested_at")
+    monkeypatch.setattr(UpsertTable, "merge", merge)
+    at_once.apply_deliveries(deliveries, "file", at_once=4)
+    assert current(at_once) == expected and at_once.applied().agg({"epoch": "max"}).first()[0] == 1
