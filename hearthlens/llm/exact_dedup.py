@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthlens.llm.id_filter import without_ids
+from hearthlens.llm.id_filter import repeated_ids, with_ids, without_ids
 from hearthlens.llm.staging import staged
 
 #: A text is treated as a heavy hitter if it may make up more than this share of all rows.
@@ -52,12 +52,19 @@ def find_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame, heavy_share: float = HEAVY_SHARE) -> DataFrame:
-    """``docs`` with one document of every distinct text, all columns unchanged.
+    """``docs`` with exactly one row of every distinct text, all columns unchanged.
 
-    All rows of a doc_id go if one of them is a dropped copy.
+    That also holds if a row is stored twice, or if a doc_id has several texts. NULL counts as the
+    empty text; rows without doc_id always stay. An empty table gives an empty result.
     """
-    dropped = staged(find_copies(docs, heavy_share).filter("NOT kept"), "dropped")
-    return without_ids(docs, dropped)
+    found = staged(find_copies(docs, heavy_share), "copies")
+    repeated = staged(repeated_ids(found), "repeated")
+    usual = without_ids(docs, found.filter("NOT kept").select("doc_id").unionByName(repeated))
+    # Rows that share a doc_id are told apart by their text.
+    kept = found.filter("kept").select("doc_id", "text_sha256").join(repeated, "doc_id", "left_semi")
+    rows = with_ids(docs, repeated).alias("docs").select(F.struct("docs.*").alias("row"), "doc_id", _digest("text").alias("text_sha256"))
+    others = rows.join(kept, ["doc_id", "text_sha256"], "left_semi").dropDuplicates(["text_sha256"])
+    return usual.unionByName(others.select("row.*"))
 
 
 def _digest(text: str) -> Column:

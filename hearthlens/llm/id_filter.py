@@ -20,6 +20,11 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return _marked(docs, ids, "left_anti").unionByName(unsure.select(docs.columns))
 
 
+def repeated_ids(rows: DataFrame) -> DataFrame:
+    """The doc_ids that more than one of ``rows`` has; NULL isn't among them."""
+    return rows.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+
+
 def _marked(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     """Rows whose doc_id has its bit set in a bitmap of ``ids`` (or not): all that match, and few others.
 

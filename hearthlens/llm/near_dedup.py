@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthlens.llm.components import connected_components
-from hearthlens.llm.id_filter import with_ids, without_ids
+from hearthlens.llm.id_filter import repeated_ids, with_ids, without_ids
 from hearthlens.llm.letters import in_parts
 from hearthlens.llm.staging import staged
 from hearthlens.llm.text_arrays import mix, shingle_sets
@@ -81,8 +81,22 @@ def find_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> Data
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
-    """``docs`` with one document of every group of near copies, all columns unchanged."""
-    return without_ids(docs, staged(find_near_copies(docs, width, percent).filter("NOT kept"), "dropped"))
+    """``docs`` with one document of every group of near copies, all columns unchanged.
+
+    A row that is stored several times counts once. Different texts with the same doc_id all stay,
+    since a group names its documents by doc_id, as do texts without words and rows without doc_id. An
+    empty table gives an empty result.
+    """
+    found = staged(find_near_copies(docs, width, percent), "near_copies")
+    dropped, repeated = found.filter("NOT kept").select("doc_id"), staged(repeated_ids(found), "repeated")
+    usual = without_ids(docs, dropped.unionByName(repeated))
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")
+    rows = with_ids(docs, repeated).alias("docs").select(F.struct("docs.*").alias("row"), "doc_id", digest)
+    others = rows.dropDuplicates(["doc_id", "digest"])
+    several = repeated_ids(others)
+    of_one_text = others.join(several, "doc_id", "left_anti").join(dropped, "doc_id", "left_anti")
+    of_several = others.join(several, "doc_id", "left_semi")
+    return usual.unionByName(of_one_text.unionByName(of_several).select("row.*"))
 
 
 def _candidates(nodes: DataFrame, percent: int) -> DataFrame:

@@ -86,3 +86,17 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 30)] + [(7, 7), (3, 2)]
     found = {row.node: row.component for row in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {i: 0 for i in range(41)} | {i: 100 for i in range(100, 130)}
+
+
+def test_rows_that_repeat_a_doc_id(spark):
+    """A row stored twice counts once, and no text is lost because its doc_id has another one."""
+    rng = random.Random(1)
+    base = sentence(rng, 80)
+    rows = [(1, "same"), (1, "same"), (2, "same"), (3, "same"), (3, "own"), (3, "own"), (4, base), (4, base), (5, base + " end"), (5, base + " end"), (6, None), (6, "")]
+    docs = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, digest string")
+    left = drop_copies(docs)
+    assert left.columns == docs.columns and {row.digest for row in left.collect()} == {"x"}
+    assert sorted((row.doc_id, row.text or "") for row in left.collect()) == [(3, "own"), (3, "same"), (4, base), (5, base + " end"), (6, "")]
+    near = drop_near_copies(docs)
+    assert near.columns == docs.columns and {row.digest for row in near.collect()} == {"x"}
+    assert sorted((row.doc_id, row.text or "") for row in near.collect()) == [(1, "same"), (3, "own"), (3, "same"), (4, base), (6, "")]
