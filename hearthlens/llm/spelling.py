@@ -25,6 +25,8 @@ _PLACE = np.argsort(_ORDER)
 MOST = 60
 #: Levels above the subtrees that are searched by tasks, and words of a subtree for each task.
 CUT = 4
+#: Letters of one group that subtrees tell apart, so there are at most 8 ** 4 of them.
+TOP = 7
 BLOCK = 20_000
 #: Words below which a node of the trie isn't split further.
 LEAF = 8
@@ -69,7 +71,7 @@ def group_spellings(words: DataFrame, ratio: int = 5) -> DataFrame:
     block = F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int")
     dealt = (
         reached.select("word", "n", "home", F.explode("subtrees").alias("subtree"))
-        .join(blocks, "subtree")
+        .join(F.broadcast(blocks), "subtree")
         .select("*", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
         .select("subtree", "block", "word", "n", ((F.col("home") == F.col("subtree")) & (F.col("block") == block)).alias("lives"))
     )
@@ -120,11 +122,10 @@ def _reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word, the subtree where it lives and all subtrees where near words can live."""
     one = np.eye(CUT, dtype=np.int64)
     steps = np.unique(np.concatenate([np.zeros((1, CUT), np.int64), one, -one, (one[:, None] - one).reshape(-1, CUT)]), axis=0)
-    base = 2 * (MOST + 1)
-    place = base ** np.arange(CUT)
+    place = (TOP + 3) ** np.arange(CUT)
     for batch in batches:
         codes, _, lengths = _letters(batch["word"])
-        counts = _group_counts(codes, lengths)[:, :CUT].astype(np.int64)
+        counts = np.minimum(_group_counts(codes, lengths)[:, :CUT], TOP).astype(np.int64)
         reached = counts[:, None, :] + steps
         inside = (reached >= 0).all(axis=2)
         ends = np.concatenate([[0], np.cumsum(inside.sum(axis=1))])
