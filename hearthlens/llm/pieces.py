@@ -29,7 +29,7 @@ WORD_END = re.compile(r"(?<=[^ ]) ")
 #: Texts with other than single spaces between words, or without words.
 ODD_TEXT = "  |^ |^$"
 #: Texts are encoded in groups of about this many bytes.
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 21
 
 #: (end, start, piece id, score): a piece that covers the characters from start to end.
 Edge = tuple[int, int, int, float]
@@ -182,7 +182,7 @@ def _cache(name: str) -> UnitCache:
         ids, score, gap = lattice.best(" " + word)
         return array("d", [score, gap]).tobytes() + array("I", ids).tobytes()
 
-    return UnitCache(encode, head=4)
+    return UnitCache(encode, head=4, limit=100_000)
 
 
 def split_words(text: str) -> list[str]:
