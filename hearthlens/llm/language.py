@@ -32,31 +32,30 @@ class LanguageModel:
 def fit_languages(docs: DataFrame, most: int = 4000) -> LanguageModel:
     """Learn from the texts of ``docs`` (doc_id, text, lang), about ``most`` of each language.
 
-    Rows without text or language are left out. One row per language, as long as the number of
-    buckets, reaches the driver. A table without labelled rows gives a model that knows no language.
+    Rows without text or language are left out, as is a language without a single letter. How frequent
+    each language is comes from all its rows. One row per language, as long as the number of buckets,
+    reaches the driver. A table without labelled rows gives a model that knows no language.
     """
-    sample, _ = bounded_sample(docs.filter("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", most)
+    sample, documents = bounded_sample(docs.filter("text IS NOT NULL").select("doc_id", "text", "lang"), "lang", most)
     spread = sample.select("lang", "text").repartition(F.xxhash64("doc_id"))
-    counted = spread.mapInArrow(_count, "lang string, documents long, bucket array<int>, count array<long>")
+    counted = spread.mapInArrow(_count, "lang string, bucket array<int>, count array<long>")
     rows = (
         counted.select("lang", F.explode(F.arrays_zip("bucket", "count")).alias("gram"))
         .groupBy("lang", "gram.bucket")
         .agg(F.sum("gram.count").alias("count"))
         .groupBy("lang")
         .agg(F.collect_list(F.struct("bucket", "count")).alias("grams"))
-        .join(counted.groupBy("lang").agg(F.sum("documents").alias("documents")), "lang")
         .orderBy("lang")
         .collect()
     )
     counts = np.ones((len(SIZES) * BUCKETS, len(rows)))
     for place, row in enumerate(rows):
-        if row.grams:
-            grams = np.array(row.grams, np.int64)
-            counts[grams[:, 0], place] += grams[:, 1]
+        grams = np.array(row.grams, np.int64)
+        counts[grams[:, 0], place] += grams[:, 1]
     by_size = counts.reshape(len(SIZES), BUCKETS, len(rows))
     log_probability = np.log(by_size / by_size.sum(axis=1, keepdims=True)).reshape(counts.shape)
-    documents = np.array([row.documents for row in rows], float)
-    return LanguageModel(tuple(row.lang for row in rows), log_probability.astype(np.float32), np.log(documents / max(1, documents.sum())))
+    shares = np.array([documents[row.lang] for row in rows], float)
+    return LanguageModel(tuple(row.lang for row in rows), log_probability.astype(np.float32), np.log(shares / max(1, shares.sum())))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -79,25 +78,23 @@ def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    documents: dict[str, int] = {}
     for batch in in_parts(batches):
         of_language: dict[str, list[str]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
             of_language.setdefault(lang, []).append(text)
         for lang, texts in of_language.items():
             total = totals.setdefault(lang, np.zeros(len(SIZES) * BUCKETS, np.int64))
-            documents[lang] = documents.get(lang, 0) + len(texts)
             for first, last in groups(texts):
                 codes, _, found = _buckets(texts[first:last])
                 for buckets in found:
                     total += np.bincount(buckets[codes != SPACE], minlength=len(total))
     for lang, total in totals.items():
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pylist([{"lang": lang, "documents": documents[lang], "bucket": seen.astype(np.int32), "count": total[seen]}], _COUNTED)
+        yield pa.RecordBatch.from_pylist([{"lang": lang, "bucket": seen.astype(np.int32), "count": total[seen]}], _COUNTED)
 
 
 _COUNTED = pa.schema(
-    [("lang", pa.string()), ("documents", pa.int64()), ("bucket", pa.list_(pa.int32())), ("count", pa.list_(pa.int64()))]
+    [("lang", pa.string()), ("bucket", pa.list_(pa.int32())), ("count", pa.list_(pa.int64()))]
 )
 
 

@@ -55,7 +55,10 @@ def folding(fold: Callable[[str], str]) -> np.ndarray:
 
 
 def only_letters(char: str) -> str:
-    return char.lower() if char.isalpha() else " "
+    if not char.isalpha():
+        return " "
+    lower = char.lower()
+    return lower if len(lower) == 1 else char
 
 
 def characters(texts: list[str], fold: Callable[[str], str], gap: int) -> tuple[np.ndarray, np.ndarray]:

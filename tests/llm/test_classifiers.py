@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from hearthlens.llm.language import fit_languages, identify_languages
@@ -36,6 +37,13 @@ def test_quality_is_the_same_chance_on_a_thin_sample(spark):
     assert len(kept) >= 0.9 * 2100
 
 
+def test_languages_are_as_frequent_as_in_all_rows(spark):
+    docs = documents(spark, ["some text"] * 400, langs=("en", "en", "en", "de"))
+    model = fit_languages(docs, most=50)
+    assert [round(float(share), 9) for share in np.exp(model.log_prior)] == [0.25, 0.75]
+    assert identify_languages(documents(spark, ["İ", "!"]), model).filter("lang_pred <> 'und'").count() == 1
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(4)
     letters = {"en": "etaoinshr", "de": "enisratdü"}
