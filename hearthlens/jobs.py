@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearthlens.plans import curation, frontage, history, households, profiles, reports, valuation
+from hearthlens.plans import curation, frontage, history, households, price_index, profiles, reports, valuation
 from hearthlens.plans.suite import run_report_suite, run_reports_by_need
 from hearthlens.settings import DEFAULT_COLUMNS
 from hearthlens.sources.csv_files import read_delimited, require_columns, write_delimited
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.session import new_run_dir
-from hearthlens.sources.deliveries import parse_deliveries, write_deliveries
+from hearthlens.sources.deliveries import delivery_faults, parse_deliveries, write_deliveries
 from hearthlens.sources.upsert import UpsertTable
 from hearthlens.sources.tables import CSV_LINES, REQUESTS, SALES, read_table
 
@@ -230,3 +230,23 @@ def sale_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_reports_by_need(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_reports_by_need(spark, _lines(spark, data_dir), new_run_dir(spark, "delivery_reports_by_need"))
+
+
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.recommendation_backtest(_sales(spark, data_dir), _requests(spark, data_dir))
+
+
+def neighborhood_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    return households.neighborhood_demand(_sales(spark, data_dir), _requests(spark, data_dir))
+
+
+def curated_sales_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return curation.curated_sales_reconciliation(_sales(spark, data_dir))
+
+
+def csv_delivery_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery_faults(_lines(spark, data_dir))
+
+
+def house_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    return price_index.house_price_index(_sales(spark, data_dir))

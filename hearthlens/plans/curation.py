@@ -64,6 +64,11 @@ def curated_sales(sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) ->
     Only spellings that change are joined to the sales, so the small side holds the rare
     variants alone and most rows match nothing.
     """
+    return _curated(sales, columns).drop("__spelling")
+
+
+def _curated(sales: DataFrame, columns: SalesColumns) -> DataFrame:
+    """The curated sales, with the stored spelling of the neighborhood as ``__spelling`` where it was changed."""
     n = columns.neighborhood
     latest = stored(latest_per_key(sales, columns.sale_id, columns.ingested_at), "latest_sales")
     usual = F.first(n).over(Window.partitionBy("__place").orderBy(descending("__rows"), ascending(n)))
@@ -76,9 +81,36 @@ def curated_sales(sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) ->
     return joined.select(
         *[F.coalesce("__usual", n).alias(n) if c == n else F.col(c) for c in latest.columns],
         _problems(latest, columns).alias("problems"),
+        "__spelling",
     )
 
 
+def curated_sales_reconciliation(sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Per neighborhood as delivered, where its rows went on the way to the curated table.
+
+    Of its ``delivered`` rows, ``repeats`` were delivered before, ``superseded`` versions have a later
+    one, and ``respelled_out`` now count under another spelling. With those that other spellings
+    brought in (``respelled_in``), the rest are the curated rows, ``unsound`` and ``sound``.
+    """
+    n, sale_id, time = columns.neighborhood, columns.sale_id, columns.ingested_at
+    counts = ["delivered", "repeats", "superseded", "respelled_out", "respelled_in", "unsound", "sound"]
+
+    def part(rows: DataFrame, name: Column, **sums: Column) -> DataFrame:
+        """Counts of ``rows`` by the neighborhood ``name``; those not given are 0."""
+        return rows.groupBy(name.alias(n)).agg(*[F.sum(sums.get(c, F.lit(0))).cast("long").alias(c) for c in counts])
+
+    versions = sales.groupBy(n, sale_id, time).agg(F.count(F.lit(1)).alias("__rows"))
+    curated = stored(_curated(sales, columns).select(n, "__spelling", F.size("problems").alias("__problems")), "curated_neighborhoods")
+    moved = F.col("__spelling").isNotNull().cast("int")
+    parts = [
+        part(versions, F.col(n), delivered=F.col("__rows"), repeats=F.col("__rows") - 1, superseded=F.lit(1)),
+        # Each sale has one latest version, which isn't superseded.
+        part(curated, F.coalesce("__spelling", n), superseded=F.lit(-1), respelled_out=moved),
+        part(curated, F.col(n), respelled_in=moved, unsound=(F.col("__problems") > 0).cast("int"), sound=(F.col("__problems") == 0).cast("int")),
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy(n).agg(*[F.sum(c).alias(c) for c in counts])
+
+
 def write_curated_sales(sales: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) -> dict[str, str]:
     """Write the sound rows as the ``clean`` table and the others, with their problems, as ``quarantine``.
 

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from hearthlens.functions.numbers import bedroom_floor, budget_ceiling
 from hearthlens.functions.ordering import ascending, descending
 from hearthlens.operators.ranking import top_k_per_group
-from hearthlens.operators.running import running_total
+from hearthlens.plans.delivered import SLICE_ROWS, delivered_counts
 from hearthlens.plans.reports import numeric
 from hearthlens.session import durable, stored
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
@@ -206,122 +206,78 @@ def household_recommendations_as_of(
     sales: DataFrame,
     requests: DataFrame,
     columns: SalesColumns = DEFAULT_COLUMNS,
-    partitions: int | None = None,
+    slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """For every request, the suiting rows per neighborhood among those delivered by the
     time the request was made (``ingested_at <= requested_at``).
 
-    Time is measured on the axis of requests: a sale's *epoch* is the number of
-    requests made strictly before its delivery, and a request with ``J`` requests made
-    at or before its own time sees exactly the sales of epoch below ``J``. Both come
-    from one distributed running count (:func:`running_total`).
-
-    The prefix ``[0, J)`` splits into at most log2(#requests) dyadic blocks of epochs.
-    Sales are aggregated per (neighborhood, level, block, price), carrying one count
-    per (bedroom, car) threshold class as a column, and accumulated by price within
-    each block; request signatures are deduplicated per (level, block). A narrow
-    window finds each signature's as-of price in a block (the greatest price not
-    above its ceiling), an equi-join fetches the accumulated count of its class
-    there, and a request adds up its blocks. Window partitions hold the distinct prices and
-    signatures of one block, bounded by those domains rather than by the number of
-    rows or requests. There are as many classes
-    as bedroom and car counts that sales have, whatever the requests ask for.
+    ``slice_rows`` is how many sale rows and requests one slice of time holds; see
+    :func:`hearthlens.plans.delivered.delivered_counts`.
     """
-    t, n_col = columns.ingested_at, columns.neighborhood
     rows, terms, bounds = _prepare(sales, requests, columns)
     if bounds is None:
-        return _empty(sales, f"request_id bigint, {n_col} string, count bigint")
-    spark = sales.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    clamped = bounds.clamp(terms)
-
-    # Positions on the request-time axis. At equal times sales sort before requests,
-    # so a request sees the rows delivered at its own instant.
-    sale_times = rows.select(F.col(t).alias("__time")).distinct().select(
-        "__time", F.lit(0).alias("__kind"), F.lit(0).cast("long").alias("__w")
-    )
-    request_times = clamped.groupBy(F.col("requested_at").alias("__time")).agg(
-        F.count(F.lit(1)).alias("__w")
-    ).select("__time", F.lit(1).alias("__kind"), "__w")
-    axis = durable(running_total(sale_times.unionByName(request_times), ["__time", "__kind"], "__w", "__pos", parts))
-    epochs = axis.where(F.col("__kind") == 0).select(F.col("__time").alias(t), F.col("__pos").alias("__e"))
-    marks = axis.where(F.col("__kind") == 1).select(F.col("__time").alias("requested_at"), F.col("__pos").alias("__j"))
-
-    levels = max(1, int(clamped.count()).bit_length())
-    dated = rows.join(epochs, on=t).groupBy("__n", "__x", "__y", "__price", "__e").agg(
-        F.count(F.lit(1)).alias("__rows")
-    )
-    classes = [
-        (b, c)
-        for b in range(1, bounds.max_bedrooms + 1)
-        for c in range(bounds.min_cars, bounds.max_cars + 1)
-    ]
-
-    # Requests: the blocks making up the prefix of epochs each one sees.
-    pieces = clamped.join(marks, on="requested_at").select(
-        "request_id",
-        "__b",
-        "__c",
-        "__p",
-        F.explode(F.expr(f"filter(sequence(0, {levels - 1}), l -> (shiftright(__j, l) & 1) = 1)")).alias("__lvl"),
-        "__j",
-    ).withColumn("__blk", F.expr("shiftright(__j, __lvl) - 1")).drop("__j")
-    keys = ["__b", "__c", "__p", "__lvl", "__blk"]
-    probes = pieces.select(*keys).distinct()
-    expand = F.explode(F.sequence(F.lit(0), F.lit(levels - 1))).alias("__lvl")
-
-    # One count column per class: a row counts for every class whose thresholds it meets.
-    per_class = [
-        F.when((F.col("__x") >= b) & (F.col("__y") >= c), F.col("__rows")).otherwise(F.lit(0)).alias(f"__k{i}")
-        for i, (b, c) in enumerate(classes)
-    ]
-    group = ["__n", "__lvl", "__blk"]
-    blocks = (
-        dated.select("__n", "__price", "__e", *per_class, expand)
-        .withColumn("__blk", F.expr("shiftright(__e, __lvl)"))
-        .groupBy(*group, "__price")
-        .agg(*[F.sum(f"__k{i}").alias(f"__k{i}") for i in range(len(classes))])
-    )
-    index = {bc: i for i, bc in enumerate(classes)}
-    class_index = F.lit(None).cast("int")
-    for (b, c), i in index.items():
-        class_index = F.when((F.col("__b") == b) & (F.col("__c") == c), F.lit(i)).otherwise(class_index)
-    probes = probes.withColumn("__cls", class_index).where(F.col("__cls").isNotNull())
-    by_price = Window.partitionBy(*group).orderBy("__price").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # Running class counts at every price of a block: a window over the cells alone.
-    cumulative = blocks.select(
-        *group, "__price", F.array(*[F.sum(f"__k{i}").over(by_price) for i in range(len(classes))]).alias("__cum")
-    )
-    # Each probe's as-of price (the greatest price of its block not above its
-    # ceiling) comes from a narrow window over prices and ceilings only.
-    present = blocks.select(*group).distinct()
-    probe_rows = probes.join(present, on=["__lvl", "__blk"]).select(
-        *group, F.col("__p").alias("__key"), F.lit(1).alias("__probe"), "__cls", "__p", "__b", "__c"
-    )
-    points = blocks.select(
-        *group, F.col("__price").alias("__key"), F.lit(0).alias("__probe"), F.lit(None).cast("int").alias("__cls"),
-        F.lit(None).cast("long").alias("__p"), F.lit(None).cast("long").alias("__b"), F.lit(None).cast("long").alias("__c"),
-    )
-    running = Window.partitionBy(*group).orderBy("__key", "__probe").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    as_of = F.last(F.when(F.col("__probe") == 0, F.col("__key")), ignorenulls=True).over(running)
-    matched = (
-        points.unionByName(probe_rows)
-        .withColumn("__price", as_of)
-        .where((F.col("__probe") == 1) & F.col("__price").isNotNull())
+        return _empty(sales, f"request_id bigint, {columns.neighborhood} string, count bigint")
+    counted = delivered_counts(
+        rows.withColumnsRenamed({"__n": "place", "__x": "beds", "__y": "cars", "__price": "price", columns.ingested_at: "time"}),
+        bounds.clamp(terms).withColumnsRenamed({"__b": "beds", "__c": "cars", "__p": "price", "requested_at": "time"}),
+        slice_rows,
     )
-    # The neighborhood may be NULL (a group of its own): join on a non-null key plus
-    # a NULL flag, which matches NULL with NULL and nothing else.
-    def keyed(df: DataFrame) -> DataFrame:
-        return df.withColumn("__nk", F.coalesce(F.col("__n"), F.lit(""))).withColumn("__nn", F.col("__n").isNull())
-
-    join_keys = ["__nk", "__nn", "__lvl", "__blk", "__price"]
-    answers = (
-        keyed(matched)
-        .join(keyed(cumulative).drop("__n"), on=join_keys)
-        .select("__n", "__b", "__c", "__p", "__lvl", "__blk", F.element_at("__cum", F.col("__cls") + 1).alias("__count"))
-        .where(F.col("__count") > 0)
+    return counted.withColumnRenamed("place", columns.neighborhood)
+
+
+def recommendation_backtest(
+    sales: DataFrame, requests: DataFrame, days: int = 365, columns: SalesColumns = DEFAULT_COLUMNS
+) -> DataFrame:
+    """Whether the neighborhood advised to each household still had the most suitable houses afterwards.
+
+    ``advised`` has the most suiting rows delivered by the time of the request (ties: lowest name,
+    NULL first). ``advised_later`` and ``best_later`` count the suiting rows delivered within ``days``
+    after it, there and in the best neighborhood; ``held`` tells whether they are equal. Requests
+    without a suiting row before or after are left out.
+    """
+    n = columns.neighborhood
+    end = requests.withColumn("requested_at", F.col("requested_at") + F.expr(f"INTERVAL '{int(days)}' DAY"))
+    by_request = household_recommendations_as_of(sales, requests, columns).withColumn("__before", F.col("count"))
+    by_end = household_recommendations_as_of(sales, end, columns).withColumn("__before", F.lit(0).cast("long"))
+    # What came later is what had come by the end, less what had come by the request.
+    later = F.sum(F.when(F.col("__before") > 0, -F.col("count")).otherwise(F.col("count")))
+    places = by_request.unionByName(by_end).groupBy("request_id", n).agg(F.sum("__before").alias("__before"), later.alias("__later"))
+    # Within a struct, a NULL name sorts first.
+    advised = F.min(F.struct((-F.col("__before")).alias("before"), F.col(n).alias("name"), F.col("__later").alias("later")))
+    return (
+        places.groupBy("request_id")
+        .agg(advised.alias("__advised"), F.max("__later").alias("best_later"))
+        .where((F.col("__advised.before") < 0) & (F.col("best_later") > 0))
+        .select(
+            "request_id",
+            F.col("__advised.name").alias("advised"),
+            F.col("__advised.later").alias("advised_later"),
+            "best_later",
+            (F.col("__advised.later") == F.col("best_later")).alias("held"),
+        )
     )
-    counted = pieces.join(answers, on=keys).groupBy("request_id", "__n").agg(F.sum("__count").alias("count"))
-    return counted.select("request_id", F.col("__n").alias(n_col), "count")
+
+
+def neighborhood_demand(sales: DataFrame, requests: DataFrame, columns: SalesColumns = DEFAULT_COLUMNS) -> DataFrame:
+    """Per neighborhood, its sale rows, the households they suit and the demand on them.
+
+    Every request that some row suits brings one unit of demand, spread evenly over all rows suiting
+    it. Requests with equal terms are counted before anything is joined.
+    """
+    n = columns.neighborhood
+    none = F.lit(0).cast("long")
+    parts = sales.groupBy(n).agg(F.count(F.lit(1)).alias("sales")).select(n, "sales", none.alias("households"), F.lit(0.0).alias("demand"))
+    rows, terms, bounds = _prepare(sales, requests, columns)
+    if bounds is not None:
+        terms_of = ["__b", "__c", "__p"]
+        clamped = bounds.clamp(terms)
+        answers = durable(signature_counts(rows, clamped, bounds))
+        asking = clamped.groupBy(*terms_of).agg(F.count(F.lit(1)).alias("__requests"))
+        totals = answers.groupBy(*terms_of).agg(F.sum("count").alias("__total")).join(asking, terms_of)
+        wanted = answers.join(totals, terms_of).groupBy(F.col("__n").alias(n)).agg(
+            F.sum("__requests").alias("households"),
+            F.sum(F.col("__requests") * F.col("count") / F.col("__total")).alias("demand"),
+        )
+        parts = parts.unionByName(wanted.select(n, none.alias("sales"), "households", "demand"))
+    measured = parts.groupBy(n).agg(*[F.sum(c).alias(c) for c in ("sales", "households", "demand")])
+    return measured.withColumn("demand_per_sale", F.col("demand") / F.col("sales"))

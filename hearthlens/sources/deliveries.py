@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from hearthlens.functions.csv_text import csv_fields, header_fields, strip_carriage_return
 from hearthlens.functions.numbers import parse_integer_text
-from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
+from hearthlens.settings import DEFAULT_COLUMNS, DEFAULT_PARAMS, SalesColumns
 
 
 @dataclass(frozen=True)
@@ -137,6 +137,42 @@ def _results(
     return ParsedDeliveries(typed=typed, quarantine=quarantine, files=files)
 
 
+def delivery_faults(
+    lines: DataFrame,
+    columns: SalesColumns = DEFAULT_COLUMNS,
+    required: Sequence[str] | None = None,
+    table: LineTable = DEFAULT_LINES,
+    unknown: str = DEFAULT_PARAMS.missing_frontage,
+) -> DataFrame:
+    """Everything to mend in delivered files, accepted or not, one row per fault with its place.
+
+    ``problem`` is "missing column" (on line 1), "malformed line" or "unreadable value": a field of an
+    integer column that is neither empty nor the ``unknown`` mark and that loading turns into NULL.
+    ``value`` is that field. A file without faults has no row.
+    """
+    fn, ln = table.file_name, table.line_no
+    wanted = [columns.sale_id, *(required or columns.required())]
+    headers, data = _split_lines(lines, wanted, table)
+
+    def fault(problem: str, column: Column, value: Column) -> Column:
+        return F.struct(F.lit(problem).alias("problem"), column.alias("column_name"), value.alias("value"))
+
+    nothing = F.lit(None).cast("string")
+    unreadable = []
+    for i, name in enumerate(wanted):
+        if name == columns.sale_id or name in columns.integer_roles():
+            field = F.try_element_at("__fields", F.when(F.col(f"__pos_{i}") > 0, F.col(f"__pos_{i}")))
+            wrong = ~field.isin("", unknown) & _typed_value(field, name, columns).isNull()
+            unreadable.append(F.when(wrong, fault("unreadable value", F.lit(name), field)))
+    malformed = F.array(fault("malformed line", nothing, nothing))
+    in_data = F.when(F.col("__malformed"), malformed).otherwise(F.array_compact(F.array(*unreadable)))
+    in_header = F.transform("missing_columns", lambda name: fault("missing column", name, nothing))
+    faults = headers.select(fn, F.lit(1).alias(ln), F.explode(in_header).alias("__fault")).unionByName(
+        data.select(fn, F.col(ln).cast("int").alias(ln), F.explode(in_data).alias("__fault"))
+    )
+    return faults.select(fn, ln, "__fault.*")
+
+
 def write_deliveries(
     lines: DataFrame,
     out_dir: str,

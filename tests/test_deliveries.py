@@ -11,7 +11,7 @@ import pytest
 from hearthlens import jobs
 from hearthlens.plans.suite import run_reports_by_need
 from hearthlens.settings import DEFAULT_COLUMNS
-from hearthlens.sources.deliveries import parse_deliveries
+from hearthlens.sources.deliveries import delivery_faults, parse_deliveries
 
 from compare import assert_same_rows
 
@@ -169,3 +169,34 @@ def test_reports_use_every_file_that_has_their_columns(spark, tmp_path):
     assert left_out["salePriceEvolution", "a.csv"] == ["SalePrice"]
     assert ("neighborhoodDistribution", "b.csv") not in left_out
     assert [r.line for r in spark.read.parquet(f"{tmp_path}/load/quarantine").collect()] == ["x,y"]
+
+
+def test_faults_name_their_place(spark):
+    """Made-up files: one sound, one with every kind of fault."""
+    names = ["Id", *DEFAULT_COLUMNS.required()]
+    sound = ["1", "Elm", "100", "1Fam", "1Story", "5", "1990", "3", "NA", "", "48 ft", "Inside", "1", "Reg", "2008", "2"]
+    price = names.index("SalePrice")
+    wrong = [*sound[:price], '"$185,000"', *sound[price + 1 :]]
+    dropped = names.index("LotShape")
+    files = {
+        "sound.csv": [names, sound],
+        "faulty.csv": [[n for n in names if n != "LotShape"], wrong[:dropped] + wrong[dropped + 1 :], ["x", "y"], ["99999999999999999999", *sound[1:dropped], *sound[dropped + 1 :]]],
+    }
+    lines = [(name, i, ",".join(fields) + "\r", None) for name, rows in files.items() for i, fields in enumerate(rows, 1)]
+    found = delivery_faults(spark.createDataFrame(lines, "file_name string, line_no int, line string, delivered_at timestamp_ntz"))
+    assert sorted(tuple(r) for r in found.collect()) == [
+        ("faulty.csv", 1, "missing column", "LotShape", None),
+        ("faulty.csv", 2, "unreadable value", "SalePrice", "$185,000"),
+        ("faulty.csv", 3, "malformed line", None, None),
+        ("faulty.csv", 4, "unreadable value", "Id", "99999999999999999999"),
+    ]
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_faults_agree_with_the_file_report(spark, data_root, scale):
+    lines = spark.read.parquet(str(data_root / scale / "house_csv_lines.parquet"))
+    faults = delivery_faults(lines).collect()
+    for file in parse_deliveries(lines).files.collect():
+        own = [f for f in faults if f.file_name == file.file_name]
+        assert sorted(f.column_name for f in own if f.problem == "missing column") == file.missing_columns
+        assert sum(f.problem == "malformed line" for f in own) == file.malformed_lines
