@@ -34,8 +34,8 @@ class QualityModel:
 def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2500, rounds: int = 3, confident: float = 0.97) -> QualityModel:
     """Co-train on ``docs`` (doc_id, text, source, lang, n_chars) and ``labels`` (doc_id, quality: 1 good, 0 bad).
 
-    One view sees the content of a text, the shares of its character n-grams. The other sees the page
-    around it: source, language, length and how the text is laid out. Both learn from about ``most``
+    One view sees the text: the shares of its character n-grams and how it is laid out. The other sees
+    only what is known about the page: source, language and length. Both learn from about ``most``
     labelled documents of each kind. Then, for ``rounds`` rounds, each view labels those of as many
     unlabelled documents that it is at least ``confident`` about, and the other view learns from them.
     A third of the labelled documents is kept out of this; on it, both views are calibrated and
@@ -50,7 +50,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most: int = 2500, rounds: in
     rows = chosen.repartition(F.xxhash64("doc_id")).mapInArrow(_features, "label int, part int, text array<float>, page array<float>").toPandas()
     if not {0, 1} <= set(rows.label):
         good = np.array([10.0, 0.0, 0.0])
-        return QualityModel(np.zeros(GRAM_BUCKETS + 1), np.zeros(_PAGE_FEATURES + 1), good)
+        return QualityModel(np.zeros(_TEXT_FEATURES + 1), np.zeros(_PAGE_FEATURES + 1), good)
     text, page = (np.stack(rows[name].to_numpy()).astype(float) for name in ("text", "page"))
     label, held = rows.label.to_numpy(), (rows.part == 0).to_numpy()
     known, unknown = (label >= 0) & ~held, label < 0
@@ -118,8 +118,10 @@ def _lists(values: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values.astype(np.float32).ravel()))
 
 
-#: Source, language, then length, lines, capitals, signs, digits, white space and repeated words.
-_PAGE_FEATURES = 2 * NAME_BUCKETS + 7
+#: N-grams, then lines, capitals, signs, digits, white space and repeated words.
+_TEXT_FEATURES = GRAM_BUCKETS + 6
+#: Source, language and length.
+_PAGE_FEATURES = 2 * NAME_BUCKETS + 1
 
 
 def _same(char: str) -> str:
@@ -129,7 +131,7 @@ def _same(char: str) -> str:
 def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The features of the text view and of the page view, one row per document."""
     texts = [text or "" for text in batch["text"].to_pylist()]
-    content = np.zeros((len(texts), GRAM_BUCKETS))
+    content = np.zeros((len(texts), _TEXT_FEATURES))
     page = np.zeros((len(texts), _PAGE_FEATURES))
     for first, last in groups(texts):
         codes, begins = characters(texts[first:last], _same, gap=1)
@@ -137,25 +139,25 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         owner = np.repeat(np.arange(len(begins)), sizes)
         grams = gram_buckets(codes, 3, GRAM_BUCKETS)
         counts = np.bincount(owner * GRAM_BUCKETS + grams, minlength=len(begins) * GRAM_BUCKETS)
-        content[first:last] = np.sqrt(counts.reshape(-1, GRAM_BUCKETS) / sizes[:, None]) * 4
+        content[first:last, :GRAM_BUCKETS] = np.sqrt(counts.reshape(-1, GRAM_BUCKETS) / sizes[:, None]) * 4
 
         def share(mask: np.ndarray) -> np.ndarray:
             return np.add.reduceat(mask, begins, dtype=np.int64) / sizes
 
         letters = codes < 128
-        own = page[first:last, 2 * NAME_BUCKETS :]
-        own[:, 1] = np.minimum(1, 40 * share(codes == ord("\n")))
-        own[:, 2] = share((codes >= ord("A")) & (codes <= ord("Z")))
-        own[:, 3] = share(letters & (codes > SPACE) & ~_ALPHANUMERIC[np.minimum(codes, 127)])
-        own[:, 4] = share((codes >= ord("0")) & (codes <= ord("9")))
-        own[:, 5] = share(codes == SPACE)
-        own[:, 6] = [_repeated(text) for text in texts[first:last]]
+        own = content[first:last, GRAM_BUCKETS:]
+        own[:, 0] = np.minimum(1, 40 * share(codes == ord("\n")))
+        own[:, 1] = share((codes >= ord("A")) & (codes <= ord("Z")))
+        own[:, 2] = share(letters & (codes > SPACE) & ~_ALPHANUMERIC[np.minimum(codes, 127)])
+        own[:, 3] = share((codes >= ord("0")) & (codes <= ord("9")))
+        own[:, 4] = share(codes == SPACE)
+        own[:, 5] = [_repeated(text) for text in texts[first:last]]
     for name, place in (("source", 0), ("lang", NAME_BUCKETS)):
         for row, value in enumerate(batch[name].to_pylist()):
-            page[row, place + (sum(str(value).encode()) % NAME_BUCKETS)] = 0.3
+            page[row, place + (crc32(str(value).encode()) % NAME_BUCKETS)] = 0.3
     lengths = np.array([max(0, n or 0) for n in batch["n_chars"].to_pylist()], float)
     page[:, 2 * NAME_BUCKETS] = np.log1p(lengths) / 10
-    page[:, 2 * NAME_BUCKETS + 2 :] *= 10
+    content[:, GRAM_BUCKETS + 1 :] *= 10
     return content, page
 
 

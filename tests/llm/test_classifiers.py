@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from hearthlens.llm.language import fit_languages, identify_languages
-from hearthlens.llm.quality import fit_quality, keep_good, score_quality
+from hearthlens.llm.quality import _views, fit_quality, keep_good, score_quality
 from hearthlens.llm.toxicity import fit_lexicon, score_toxicity
 from tests.llm.rows import documents, odd_texts, sentence
 
@@ -85,3 +86,13 @@ def test_toxicity_is_the_same_chance_on_a_thin_sample(spark):
     assert lexicon.terms and all("fizzwat".startswith(term.strip()) for term in lexicon.terms)
     plain = score_toxicity(documents(spark, [sentence(rng, 30)]), lexicon).first()
     assert plain.score < 0.15
+
+
+def test_page_view_does_not_read_the_text():
+    """Pages that differ only in their text look the same to the page view, and those that differ only in their page to the text view."""
+    rows = pa.RecordBatch.from_pylist(
+        [{"text": text, "source": source, "lang": "en", "n_chars": 20} for text in ("Some TEXT\n12", "other words") for source in ("web", "books")]
+    )
+    text, page = _views(rows)
+    assert (page[:2] == page[2:]).all() and (page[0] != page[1]).any()
+    assert (text[0] == text[1]).all() and (text[0] != text[2]).any()
