@@ -72,7 +72,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _buckets(texts: list[str]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    codes, begins = characters(texts, only_letters, gap=1)
+    # The gap keeps the longest n-gram of a text's last letter out of the next text.
+    codes, begins = characters(texts, only_letters, gap=max(SIZES) - 1)
     return codes, begins, [gram_buckets(codes, size, BUCKETS) + place * BUCKETS for place, size in enumerate(SIZES)]
 
 

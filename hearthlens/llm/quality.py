@@ -134,11 +134,13 @@ def _views(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     content = np.zeros((len(texts), _TEXT_FEATURES))
     page = np.zeros((len(texts), _PAGE_FEATURES))
     for first, last in groups(texts):
-        codes, begins = characters(texts[first:last], _same, gap=1)
+        codes, begins = characters(texts[first:last], _same, gap=2)
         sizes = np.diff(np.append(begins, len(codes)))
         owner = np.repeat(np.arange(len(begins)), sizes)
-        grams = gram_buckets(codes, 3, GRAM_BUCKETS)
-        counts = np.bincount(owner * GRAM_BUCKETS + grams, minlength=len(begins) * GRAM_BUCKETS)
+        # The n-grams that begin in the gap would reach into the next text.
+        own_grams = np.arange(len(codes)) < (begins + sizes - 2)[owner]
+        grams = owner * GRAM_BUCKETS + gram_buckets(codes, 3, GRAM_BUCKETS)
+        counts = np.bincount(grams[own_grams], minlength=len(begins) * GRAM_BUCKETS)
         content[first:last, :GRAM_BUCKETS] = np.sqrt(counts.reshape(-1, GRAM_BUCKETS) / sizes[:, None]) * 4
 
         def share(mask: np.ndarray) -> np.ndarray:
