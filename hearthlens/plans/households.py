@@ -26,6 +26,7 @@ Matching every request against every sale would be a join of all pairs; instead:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from hearthlens.functions.numbers import bedroom_floor, budget_ceiling
 from hearthlens.functions.ordering import ascending, descending
 from hearthlens.operators.ranking import top_k_per_group
-from hearthlens.plans.delivered import SLICE_ROWS, delivered_counts
+from hearthlens.plans.delivered import SLICE_ROWS, delivered_best, delivered_counts
 from hearthlens.plans.reports import numeric
 from hearthlens.session import durable, stored
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
@@ -214,19 +215,22 @@ def household_recommendations_as_of(
     ``slice_rows`` is how many sale rows and requests one slice of time holds; see
     :func:`hearthlens.plans.delivered.delivered_counts`.
     """
-    rows, terms, bounds = _prepare(sales, requests, columns)
+    rows, asked, bounds = _by_time(sales, requests, columns)
     if bounds is None:
         return _empty(sales, f"request_id bigint, {columns.neighborhood} string, count bigint")
-    counted = delivered_counts(
-        rows.withColumnsRenamed({"__n": "place", "__x": "beds", "__y": "cars", "__price": "price", columns.ingested_at: "time"}),
-        bounds.clamp(terms).withColumnsRenamed({"__b": "beds", "__c": "cars", "__p": "price", "requested_at": "time"}),
-        slice_rows,
-    )
-    return counted.withColumnRenamed("place", columns.neighborhood)
+    return delivered_counts(rows, asked, slice_rows).withColumnRenamed("place", columns.neighborhood)
+
+
+def _by_time(sales: DataFrame, requests: DataFrame, columns: SalesColumns) -> tuple[DataFrame, DataFrame | None, _Bounds | None]:
+    """Sale rows and requests as :mod:`hearthlens.plans.delivered` takes them."""
+    rows, terms, bounds = _prepare(sales, requests, columns)
+    delivered = rows.withColumnsRenamed({"__n": "place", "__x": "beds", "__y": "cars", "__price": "price", columns.ingested_at: "time"})
+    asked = bounds and bounds.clamp(terms).withColumnsRenamed({"__b": "beds", "__c": "cars", "__p": "price", "requested_at": "time"})
+    return delivered, asked, bounds
 
 
 def recommendation_backtest(
-    sales: DataFrame, requests: DataFrame, days: int = 365, columns: SalesColumns = DEFAULT_COLUMNS
+    sales: DataFrame, requests: DataFrame, days: int = 365, columns: SalesColumns = DEFAULT_COLUMNS, slice_rows: int = SLICE_ROWS
 ) -> DataFrame:
     """Whether the neighborhood advised to each household still had the most suitable houses afterwards.
 
@@ -235,26 +239,16 @@ def recommendation_backtest(
     after it, there and in the best neighborhood; ``held`` tells whether they are equal. Requests
     without a suiting row before or after are left out.
     """
-    n = columns.neighborhood
-    end = requests.withColumn("requested_at", F.col("requested_at") + F.expr(f"INTERVAL '{int(days)}' DAY"))
-    by_request = household_recommendations_as_of(sales, requests, columns).withColumn("__before", F.col("count"))
-    by_end = household_recommendations_as_of(sales, end, columns).withColumn("__before", F.lit(0).cast("long"))
-    # What came later is what had come by the end, less what had come by the request.
-    later = F.sum(F.when(F.col("__before") > 0, -F.col("count")).otherwise(F.col("count")))
-    places = by_request.unionByName(by_end).groupBy("request_id", n).agg(F.sum("__before").alias("__before"), later.alias("__later"))
-    # Within a struct, a NULL name sorts first.
-    advised = F.min(F.struct((-F.col("__before")).alias("before"), F.col(n).alias("name"), F.col("__later").alias("later")))
-    return (
-        places.groupBy("request_id")
-        .agg(advised.alias("__advised"), F.max("__later").alias("best_later"))
-        .where((F.col("__advised.before") < 0) & (F.col("best_later") > 0))
-        .select(
-            "request_id",
-            F.col("__advised.name").alias("advised"),
-            F.col("__advised.later").alias("advised_later"),
-            "best_later",
-            (F.col("__advised.later") == F.col("best_later")).alias("held"),
-        )
+    rows, asked, bounds = _by_time(sales, requests, columns)
+    if bounds is None:
+        return _empty(sales, "request_id bigint, advised string, advised_later bigint, best_later bigint, held boolean")
+    best = delivered_best(rows, asked, timedelta(days=days), slice_rows).where("before > 0 AND best_later > 0")
+    return best.select(
+        "request_id",
+        F.col("place").alias("advised"),
+        F.col("later").alias("advised_later"),
+        "best_later",
+        (F.col("later") == F.col("best_later")).alias("held"),
     )
 
 
