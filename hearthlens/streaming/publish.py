@@ -27,8 +27,9 @@ def start_snapshots(
     """
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        # A snapshot has one row per group, so one ordered file suffices.
-        finish(batch).coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
+        # A snapshot has one row per group, so one ordered file suffices. Merged after it is ordered, it
+        # would need room for the sorted rows of every shuffle partition in one task.
+        finish(batch.repartition(1)).write.mode("overwrite").parquet(f"{out_dir}/epoch={epoch}")
 
     writer = result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(publish)
     if query_name:

@@ -9,11 +9,13 @@ from hearthlens.plans import reports
 from hearthlens.sources.deliveries import parse_deliveries
 from hearthlens.streaming.jobs import run_csv_load, run_latest_version, run_streaming_report
 from hearthlens.streaming.reports import STREAMING_REPORTS
-from hearthlens.streaming.sources import delivered_lines_stream, number_lines
+from hearthlens.streaming.publish import start_snapshots
+from hearthlens.streaming.sources import delivered_lines_stream, number_lines, sales_stream
 from hearthlens.operators.latest import latest_per_key
 
 from compare import assert_same_rows
 from fixtures import EDGE_ROWS, SALES_SCHEMA
+from test_plans import plan
 
 BATCH = {
     "neighborhood_distribution": reports.neighborhood_distribution,
@@ -104,3 +106,17 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert len(blocks) > 10
     assert sorted(found) == [(name, i, line) for name, lines in sorted(files.items()) for i, line in enumerate(lines, 1)]
+
+
+@pytest.mark.parametrize("report", ["neighborhood_distribution"])
+def test_snapshots_are_ordered_in_one_partition(spark, data_root, tmp_path, report):
+    schema = spark.read.parquet(str(data_root / "sf0.001/house_sales.parquet")).schema
+    state, finish = STREAMING_REPORTS[report](sales_stream(spark, str(data_root / "sf0.001/house_sales.parq*"), schema))
+    plans = []
+
+    def finish_and_explain(batch):
+        plans.append(plan(finish(batch)))
+        return finish(batch)
+
+    start_snapshots(state, str(tmp_path / "out"), str(tmp_path / "checkpoint"), finish_and_explain).awaitTermination()
+    assert len(plans) == 1 and "Sort" in plans[0] and "rangepartitioning" not in plans[0]
