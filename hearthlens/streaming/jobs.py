@@ -67,15 +67,19 @@ def run_latest_version(
     return table.read()
 
 
-def run_csv_load(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def run_csv_load(
+    spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None
+) -> DataFrame:
     """Parse delivered CSV files as they land, each once: typed rows, quarantined lines and
-    the file report go to ``<work_dir>/{typed,quarantine,files}/epoch=<n>``; returns all typed rows."""
+    the file report go to ``<work_dir>/{typed,quarantine,files}/epoch=<n>``; returns all typed rows.
+
+    A micro-batch takes ``files_per_trigger`` files, or those of ``bytes_per_trigger`` if given."""
 
     def load(lines: DataFrame, epoch: int) -> None:
         write_deliveries(number_lines(lines), work_dir, f"epoch={epoch}")
 
     query = (
-        delivered_lines_stream(spark, landing_dir, files_per_trigger)
+        delivered_lines_stream(spark, landing_dir, files_per_trigger, bytes_per_trigger)
         .writeStream.option("checkpointLocation", f"{work_dir}/checkpoint")
         .foreachBatch(load)
         .trigger(availableNow=True)

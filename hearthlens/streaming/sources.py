@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hearthlens.session import stored
 from hearthlens.sources.csv_files import file_path
 
 
@@ -20,17 +21,19 @@ def sales_stream(spark: SparkSession, landing_dir: str, schema: StructType, file
     )
 
 
-def delivered_lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1) -> DataFrame:
+def delivered_lines_stream(spark: SparkSession, landing_dir: str, files_per_trigger: int = 1, bytes_per_trigger: int | None = None) -> DataFrame:
     """The lines of delivered CSV files as a stream of ``(file_name, block, line)``.
 
     ``file_name`` is the file's path relative to ``landing_dir``, whose subfolders are searched too.
     Large files are read in blocks by several tasks; ``block`` is where the line's block begins in the file, and
-    :func:`number_lines` turns it into line numbers.
+    :func:`number_lines` turns it into line numbers. ``bytes_per_trigger`` measures a micro-batch
+    by size instead of files: each has a fixed cost, which many small files should share.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//)?", "", landing_dir).rstrip("/")
     relative = F.regexp_replace(file_path(), "^.*?" + re.escape(root) + "/", "")
     return (
-        spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+        spark.readStream.option(*limit)
         .option("recursiveFileLookup", True)
         .text(landing_dir, lineSep="\n")
         .select(relative.alias("file_name"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
@@ -42,8 +45,9 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
     A task reads the lines of a block one after another, so a line's place in its block, plus the
     lines of the earlier blocks of the file, is its number. Only the counts per block are shuffled.
+    The lines are stored first, so that later steps don't open very many small files again.
     """
-    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    placed = stored(lines.withColumn("place", F.monotonically_increasing_id()), "landed_lines")
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = placed.groupBy("file_name", "block").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("lines"))
     begins = blocks.select("file_name", "block", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))

@@ -120,3 +120,13 @@ def test_snapshots_are_ordered_in_one_partition(spark, data_root, tmp_path, repo
 
     start_snapshots(state, str(tmp_path / "out"), str(tmp_path / "checkpoint"), finish_and_explain).awaitTermination()
     assert len(plans) == 1 and "Sort" in plans[0] and "rangepartitioning" not in plans[0]
+
+
+def test_small_csv_files_share_a_micro_batch(spark, tmp_path):
+    # Made-up deliveries that lack required columns.
+    (tmp_path / "in").mkdir()
+    for i in range(5):
+        (tmp_path / f"in/{i}.csv").write_text(f"Id,SalePrice\n{i},100\n")
+    run_csv_load(spark, str(tmp_path / "in"), str(tmp_path / "work"), bytes_per_trigger=1 << 20)
+    files = spark.read.parquet(str(tmp_path / "work/files"))
+    assert files.count() == 5 and files.select("epoch").distinct().count() == 1
