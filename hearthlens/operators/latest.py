@@ -6,15 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, version: str) -> DataFrame:
+#: Rows from which on one key's are combined before they are dealt, so that no task gets them all.
+FREQUENT_ROWS = 1_000_000
+
+
+def latest_per_key(df: DataFrame, key: str, version: str, frequent_rows: int = FREQUENT_ROWS) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, all columns unchanged.
 
-    Rows sharing key and version must be identical copies. The pick is ``max_by``
-    on the version, an ordinary aggregate that Spark combines partially on each map
-    task; a key with a huge group of repeated deliveries therefore never lands whole
-    in one task. Ties cannot change the result because tied rows are equal in every
-    column.
+    Rows sharing key and version must be identical copies. The pick is ``max_by`` on the version. Ties
+    cannot change the result because tied rows are equal in every column.
+
+    Whole rows are dealt by key before they are sorted by it. Combining them first would sort them
+    twice, the first time all those of a large file at once, and most keys have one row. Only keys
+    with over ``frequent_rows`` rows, which are looked up first, are combined before they are dealt.
     """
+    counted = df.groupBy(key).count().where(F.col("count") > frequent_rows)
+    frequent = [row[0] for row in counted.where(F.col(key).isNotNull()).collect()]
+    if not frequent:
+        return _latest(df.repartition(key), key, version)
+    is_frequent = F.coalesce(F.col(key).isin(frequent), F.lit(False))
+    return _latest(df.where(~is_frequent).repartition(key), key, version).unionByName(_latest(df.where(is_frequent), key, version))
+
+
+def _latest(df: DataFrame, key: str, version: str) -> DataFrame:
     others = [c for c in df.columns if c not in (key, version)]
     latest = df.groupBy(key).agg(
         F.max(version).alias("__v"),

@@ -9,6 +9,7 @@ import io
 import pytest
 
 from hearthlens import jobs
+from hearthlens.operators.latest import latest_per_key
 
 
 def plan(df) -> str:
@@ -78,3 +79,16 @@ def test_marker_rows_are_not_shuffled(spark, data_dir):
 def test_latest_version_is_shuffled_once(spark, data_dir):
     text = plan(jobs.sales_latest_version_rows(spark, data_dir).sortWithinPartitions("Id"))
     assert text.count("Exchange ") == 1
+
+
+def test_latest_version_is_sorted_once(spark, data_dir):
+    text = plan(jobs.sales_latest_version_rows(spark, data_dir).sortWithinPartitions("Id"))
+    assert text.count("- Sort [") == 1
+
+
+def test_latest_version_of_frequent_keys(spark):
+    rows = [(1, 5, "b"), (1, 3, "a"), (1, 5, "b"), (2, 1, "c"), (None, 2, "e"), (None, 1, "d")]
+    df = spark.createDataFrame(rows, "id long, at long, text string")
+    for frequent_rows in (2, 100):
+        latest = latest_per_key(df, "id", "at", frequent_rows).collect()
+        assert sorted(map(tuple, latest), key=str) == [(1, 5, "b"), (2, 1, "c"), (None, 2, "e")]
