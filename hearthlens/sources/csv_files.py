@@ -49,15 +49,16 @@ def scan_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     The driver receives the distinct column names and one row of type checks.
     """
     fold = (lambda name: name) if spark.conf.get("spark.sql.caseSensitive") == "true" else F.lower
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(path)
-        .select(
+    text = spark.read.option("recursiveFileLookup", True).text(path)
+    # Opening very many small files takes longer than reading them, so each is opened once.
+    lines = stored(
+        text.select(
             file_path().alias("path"),
             F.col("_metadata.file_block_start").alias("start"),
             F.monotonically_increasing_id().alias("place"),
             strip_carriage_return(F.col("value")).alias("text"),
-        )
+        ),
+        "csv_lines",
     )
     # A task reads the lines of a block in order, and only the first block of a file has its header.
     headers = stored(

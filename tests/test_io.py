@@ -243,3 +243,11 @@ def test_csv_suite_takes_outputs_and_separators(spark, edge, tmp):
     counts = run_csv_report_suite(spark, f"{tmp}/sales_in", f"{tmp}/own", outputs=outputs, sep="|").collect()
     assert [row.report for row in counts] == ["prices"]
     assert read_delimited(spark, f"{tmp}/own/prices", sep="|").count() == counts[0]["rows"]
+
+
+def test_scan_by_header_opens_each_file_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for i in range(3):
+        (tmp_path / f"in/{i}.csv").write_text(f"Id,Price\n{i},100\n")
+    df = scan_csv_by_header(spark, str(tmp_path / "in"))
+    assert df.count() == 3 and not any(str(tmp_path) in name for name in df.inputFiles())
