@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 FREQUENT_ROWS = 1_000_000
 
 
-def latest_per_key(df: DataFrame, key: str, version: str, frequent_rows: int = FREQUENT_ROWS) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, version: str, frequent_rows: int | None = FREQUENT_ROWS) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``, all columns unchanged.
 
     Rows sharing key and version must be identical copies. The pick is ``max_by`` on the version. Ties
@@ -19,7 +19,10 @@ def latest_per_key(df: DataFrame, key: str, version: str, frequent_rows: int = F
     Whole rows are dealt by key before they are sorted by it. Combining them first would sort them
     twice, the first time all those of a large file at once, and most keys have one row. Only keys
     with over ``frequent_rows`` rows, which are looked up first, are combined before they are dealt.
+    None combines all first and looks nothing up, for small inputs that are costly to read twice.
     """
+    if frequent_rows is None:
+        return _latest(df, key, version)
     counted = df.groupBy(key).count().where(F.col("count") > frequent_rows)
     frequent = [row[0] for row in counted.where(F.col(key).isNotNull()).collect()]
     if not frequent:

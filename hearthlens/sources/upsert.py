@@ -47,7 +47,7 @@ class UpsertTable:
 
     def merge(self, rows: DataFrame, epoch: int) -> None:
         """Upsert ``rows`` as change epoch ``epoch``; idempotent for a given epoch."""
-        latest = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version)
+        latest = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version, frequent_rows=None)
         latest.write.mode("overwrite").parquet(f"{self.changes_path}/epoch={epoch}")
 
     @property

@@ -89,6 +89,6 @@ def test_latest_version_is_sorted_once(spark, data_dir):
 def test_latest_version_of_frequent_keys(spark):
     rows = [(1, 5, "b"), (1, 3, "a"), (1, 5, "b"), (2, 1, "c"), (None, 2, "e"), (None, 1, "d")]
     df = spark.createDataFrame(rows, "id long, at long, text string")
-    for frequent_rows in (2, 100):
+    for frequent_rows in (2, 100, None):
         latest = latest_per_key(df, "id", "at", frequent_rows).collect()
         assert sorted(map(tuple, latest), key=str) == [(1, 5, "b"), (2, 1, "c"), (None, 2, "e")]
