@@ -108,7 +108,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     assert sorted(found) == [(name, i, line) for name, lines in sorted(files.items()) for i, line in enumerate(lines, 1)]
 
 
-@pytest.mark.parametrize("report", ["neighborhood_distribution", "neighborhood_avg_price", "neighborhood_recommendation"])
+@pytest.mark.parametrize(
+    "report", ["neighborhood_distribution", "neighborhood_avg_price", "neighborhood_recommendation", "price_per_area_trend"]
+)
 def test_snapshots_are_ordered_in_one_partition(spark, data_root, tmp_path, report):
     schema = spark.read.parquet(str(data_root / "sf0.001/house_sales.parquet")).schema
     state, finish = STREAMING_REPORTS[report](sales_stream(spark, str(data_root / "sf0.001/house_sales.parq*"), schema))
