@@ -181,10 +181,10 @@ def sales_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply every delivered file to a table keyed by sale id, in order of arrival and 1000 at a time,
-    with a ledger from which a stopped run resumes; returns the table."""
+    or a twentieth of a longer backlog, with a ledger from which a stopped run resumes; returns the table."""
     sales = _sales(spark, data_dir)
     table = UpsertTable(spark, new_run_dir(spark, "sales_upsert_merge"), sales.schema, DEFAULT_COLUMNS.sale_id, DEFAULT_COLUMNS.ingested_at)
-    table.apply_deliveries(sales, DEFAULT_COLUMNS.source_file, at_once=1000)
+    table.apply_deliveries(sales, DEFAULT_COLUMNS.source_file, at_once=1000, merges=20)
     return table.read()
 
 

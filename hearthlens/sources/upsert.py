@@ -59,20 +59,23 @@ class UpsertTable:
         """The ledger of :meth:`apply_deliveries`: delivery and epoch."""
         return self._read_or_empty(self.ledger_path, StructType().add("delivery", "string").add("epoch", "long"))
 
-    def apply_deliveries(self, rows: DataFrame, delivery: str, at_once: int = 1) -> None:
+    def apply_deliveries(self, rows: DataFrame, delivery: str, at_once: int = 1, merges: int | None = None) -> None:
         """Upsert the deliveries of ``rows`` that the ledger doesn't list yet, in the order in which they arrived.
 
         ``delivery`` is the column that names a row's delivery; deliveries come in the order of their
         earliest version, ties by name. Each merge takes the next ``at_once`` of them and enters them in
         the ledger once their rows are stored, so a stopped run goes on with the first unapplied delivery, and
         what it had merged without an entry is written again. Since the newest version wins,
-        ``at_once`` changes the number of jobs, but not the table.
+        ``at_once`` changes the number of jobs, but not the table. With ``merges``, a backlog that would need
+        more merges than that is split into so many, because each has a fixed cost and looks through ``rows``.
         """
         version = F.col(self.version)
         arrived = stored(
             rows.groupBy(F.col(delivery).alias("delivery")).agg(F.min(version).alias("first"), F.max(version).alias("last")), "deliveries"
         )
         epoch = self.applied().agg(F.coalesce(F.max("epoch") + 1, F.lit(0))).first()[0]
+        if merges is not None:
+            at_once = max(at_once, -(-arrived.join(self.applied(), "delivery", "left_anti").count() // merges))
         while True:
             waiting = arrived.join(self.applied(), "delivery", "left_anti")
             batch = stored(waiting.orderBy("first", "delivery").limit(at_once), "next_deliveries")

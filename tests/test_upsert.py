@@ -90,3 +90,13 @@ def test_a_stopped_run_resumes_at_the_first_unapplied_delivery(spark, tmp_path,
     monkeypatch.setattr(UpsertTable, "merge", merge)
     at_once.apply_deliveries(deliveries, "file", at_once=4)
     assert current(at_once) == expected and at_once.applied().agg({"epoch": "max"}).first()[0] == 1
+
+
+def test_a_long_backlog_takes_a_bounded_number_of_merges(spark, tmp_path):
+    # Made-up deliveries of one row each; every id comes twice.
+    deliveries = spark.range(30).selectExpr("id % 15 AS Id", "int(id) AS price", "timestamp_ntz'2008-01-01' + make_interval(0, 0, 0, id) AS ingested_at", "string(id) AS file")
+    table = UpsertTable(spark, str(tmp_path), rows(spark, []).schema, "Id", "ingested_at")
+    table.apply_deliveries(deliveries, "file", at_once=2, merges=4)
+    applied = sorted((int(r.delivery), r.epoch) for r in table.applied().collect())
+    assert applied == [(i, i // 8) for i in range(30)]
+    assert [r[:2] for r in current(table)] == [(i, i + 15) for i in range(15)]
