@@ -15,6 +15,9 @@ from hearthlens.plans.reports import numeric
 from hearthlens.session import stored
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
+#: Sales whose offers one task gets, about. It copies each for every month that the offer is for.
+OFFERING_SALES = 100_000
+
 
 def _middle(values: Column) -> Column:
     """The median of a sorted array, NULL if it is empty."""
@@ -37,6 +40,9 @@ def comparable_sales_valuation(
     comparables, so these are found once per such cell: a cell offers its best ``k`` sales to
     each following month, and within a month a window over the ascending areas looks at the
     ``k`` nearest offering cells on either side. Every window holds one row per distinct area.
+
+    Offers are dealt by place, type and ``span``, a run of ``months`` months. The months that an offer is for lie in
+    two spans at most, so it is sent twice at most, and copied for each month only where it arrives.
     """
     latest = stored(
         latest_per_key(
@@ -58,22 +64,33 @@ def comparable_sales_valuation(
     complete = latest.dropna(subset=cell)
 
     best_of_cell = top_k_per_group(complete.where("price IS NOT NULL"), cell, [F.col("id").asc()], k)
+
+    def span(month: Column) -> Column:
+        return F.floor(month / months).cast("int")
+
+    first, last = F.col("month") + 1, F.col("month") + months
     offers = best_of_cell.select(
         "place",
         "type",
-        F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month"),
+        F.explode(F.sequence(span(first), span(last))).alias("span"),
+        "month",
         "area",
         F.struct((-F.col("month")).alias("recent"), "id", "area", "price").alias("offer"),
         F.lit(False).alias("asked"),
     )
-    asked = complete.select(*cell, F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"), F.lit(True).alias("asked"))
+    asked = complete.select(
+        "place", "type", span(F.col("month")).alias("span"), "month", "area", F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"), F.lit(True).alias("asked")
+    )
+    offered_to = F.sequence(F.greatest(first, F.col("span") * months), F.least(last, F.col("span") * months + (months - 1)))
     cells = (
         offers.unionByName(asked.distinct())
-        .groupBy(*cell)
+        .repartition(latest.count() // OFFERING_SALES + 1, "place", "type", "span")
+        .withColumn("month", F.explode(F.when(F.col("asked"), F.array("month")).otherwise(offered_to)))
+        .groupBy("span", *cell)
         .agg(F.slice(F.array_sort(F.collect_list("offer")), 1, k).alias("offers"), F.max("asked").alias("asked"))
         .withColumn("offers", F.when(F.size("offers") > 0, F.col("offers")))
     )
-    month = Window.partitionBy("place", "type", "month")
+    month = Window.partitionBy("place", "type", "span", "month")
     # Numbers the offering cells by area; a cell without offers has the number of the last one below it.
     numbered = cells.withColumn("number", F.count("offers").over(month.orderBy("area")))
     nearby = F.flatten(F.collect_list("offers").over(month.orderBy("number").rangeBetween(1 - k, k)))

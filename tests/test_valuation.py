@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import random
 from statistics import mean, median
 
 import pytest
@@ -11,6 +13,8 @@ from pyspark.sql import functions as F
 from hearthlens.operators.latest import latest_per_key
 from hearthlens.plans.valuation import comparable_sales_valuation, sale_price_model
 
+from test_plans import plan
+
 
 @pytest.fixture(scope="module")
 def sales(spark, data_root):
@@ -46,3 +50,21 @@ def test_nothing_to_learn_from(sales):
     assert sale_price_model(sales.where("YrSold = 2007")).count() == 0
     assert sale_price_model(sales.where("false")).count() == 0
     assert comparable_sales_valuation(sales.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("months", [12, 5])
+def test_comparables_equal_those_of_all_pairs(spark, months):
+    rng = random.Random(4)
+    # Made-up sales of one place over three years.
+    made = [(i, dt.datetime(2010, 1, 1), rng.randint(1, 900), "Elm", "Single", rng.randint(2006, 2008), rng.randint(1, 12), rng.randint(1, 40)) for i in range(150)]
+    schema = "Id long, ingested_at timestamp_ntz, SalePrice int, Neighborhood string, BldgType string, YrSold int, MoSold int, GrLivArea int"
+    valued = comparable_sales_valuation(spark.createDataFrame(made, schema), k=3, months=months)
+    month = {r[0]: 12 * r[5] + r[6] for r in made}
+    expected = {}
+    for r in made:
+        near = sorted((abs(o[7] - r[7]), -month[o[0]], o[0], o[2]) for o in made if 1 <= month[r[0]] - month[o[0]] <= months)[:3]
+        expected[r[0]] = (len(near), median(o[3] for o in near) if near else None)
+    assert {r.Id: (r.comparables, r.estimate) for r in valued.collect()} == expected
+    # Offers are copied for each month after they are dealt, not before.
+    text = plan(valued)
+    assert text.index("Generate explode(CASE WHEN asked") < text.index("Exchange hashpartitioning(place")
