@@ -39,6 +39,9 @@ from hearthlens.plans.reports import numeric
 from hearthlens.session import durable, stored
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
+#: Rows that one task gets to sort, about, when prices and requests are swept together.
+SWEPT_ROWS = 500_000
+
 _INT_MIN = -(2**31)
 _INT_MAX = 2**31 - 1
 
@@ -114,11 +117,16 @@ def signature_counts(rows: DataFrame, clamped: DataFrame, bounds: _Bounds) -> Da
     """Per request signature ``(__b, __c, __p)`` and neighborhood ``__n``, the suiting rows.
 
     ``rows`` are eligible sale rows, ``clamped`` the requests after :meth:`_Bounds.clamp`.
+    Every signature meets every neighborhood, in rows that take far less room sent than sorted. So they
+    are counted first, and dealt to as many tasks as they need.
     """
     cells = rows.groupBy("__n", "__x", "__y", "__price").agg(F.count(F.lit(1)).alias("__rows"))
-    classes = bounds.spread(cells).groupBy("__n", "__b", "__c", "__price").agg(F.sum("__rows").alias("__rows"))
-    signatures = clamped.select("__b", "__c", "__p").distinct()
+    classes = stored(bounds.spread(cells).groupBy("__n", "__b", "__c", "__price").agg(F.sum("__rows").alias("__rows")), "priced_classes")
+    signatures = stored(clamped.select("__b", "__c", "__p").distinct(), "request_signatures")
     present = classes.select("__n", "__b", "__c").distinct()
+    per_class = present.groupBy("__b", "__c").agg(F.count(F.lit(1)).alias("__places"))
+    asked = signatures.groupBy("__b", "__c").agg(F.count(F.lit(1)).alias("__asked")).join(per_class, ["__b", "__c"])
+    swept_rows = classes.count() + (asked.agg(F.sum(F.col("__asked") * F.col("__places"))).first()[0] or 0)
     probes = signatures.join(present, on=["__b", "__c"]).select(
         "__n", "__b", "__c", F.col("__p").alias("__key"), F.lit(1).alias("__probe"), F.lit(0).cast("long").alias("__rows")
     )
@@ -127,7 +135,8 @@ def signature_counts(rows: DataFrame, clamped: DataFrame, bounds: _Bounds) -> Da
     running = Window.partitionBy("__n", "__b", "__c").orderBy("__key", "__probe").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    swept = points.unionByName(probes).withColumn("__count", F.sum("__rows").over(running))
+    dealt = points.unionByName(probes).repartition(-(-swept_rows // SWEPT_ROWS) or 1, "__n", "__b", "__c")
+    swept = dealt.withColumn("__count", F.sum("__rows").over(running))
     return swept.where((F.col("__probe") == 1) & (F.col("__count") > 0)).select(
         "__b", "__c", F.col("__key").alias("__p"), "__n", F.col("__count").alias("count")
     )

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from hearthlens.plans import households
+from hearthlens.settings import DEFAULT_COLUMNS
 
 from compare import assert_same_rows, duckdb_rows, expected_sql
 from fixtures import SALES_SCHEMA
@@ -48,3 +49,18 @@ def test_as_of_counts_rows_delivered_at_the_request_instant(spark):
     assert result == [(10, "Elm", 1), (11, "Elm", 2)]
     plain = sorted(tuple(r) for r in households.household_recommendations(sales, requests).collect())
     assert plain == [(10, "Elm", 2), (11, "Elm", 2)]
+
+
+def test_many_signatures_are_dealt_to_more_tasks(spark, monkeypatch):
+    # Made-up sales and requests: every request meets every neighborhood.
+    sales = spark.range(200).selectExpr(
+        "id AS Id", "concat('N', id % 20) AS Neighborhood", "int(id) AS SalePrice", "3 AS BedroomAbvGr", "1 AS GarageCars", "timestamp_ntz'2008-01-01' AS ingested_at"
+    )
+    requests = spark.range(50).selectExpr("id AS request_id", "timestamp_ntz'2009-01-01' AS requested_at", "2 AS family_size", "1 AS nb_cars", "150 + id AS budget", "0 AS budget_margin_percent")
+    monkeypatch.setattr(households, "SWEPT_ROWS", 100)
+    rows, terms, bounds = households._prepare(sales, requests, DEFAULT_COLUMNS)
+    counts = households.signature_counts(rows, bounds.clamp(terms), bounds)
+    # 200 prices, and 50 requests in each of 20 neighborhoods.
+    assert counts.rdd.getNumPartitions() == 12
+    found = {(r["__p"], r["__n"]): r["count"] for r in counts.collect()}
+    assert found == {(150 + i, f"N{n}"): len(range(n, 151 + i, 20)) for i in range(50) for n in range(20)}
