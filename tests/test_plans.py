@@ -9,6 +9,7 @@ import io
 import pytest
 
 from hearthlens import jobs
+from hearthlens.operators import latest as latest_module
 from hearthlens.operators.latest import latest_per_key
 
 
@@ -92,3 +93,11 @@ def test_latest_version_of_frequent_keys(spark):
     for frequent_rows in (2, 100, None):
         latest = latest_per_key(df, "id", "at", frequent_rows).collect()
         assert sorted(map(tuple, latest), key=str) == [(1, 5, "b"), (2, 1, "c"), (None, 2, "e")]
+
+
+def test_latest_version_of_a_large_table_is_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(latest_module, "TASK_ROWS", 2)
+    df = spark.range(60).selectExpr("id % 30 AS id", "id AS at", "string(id) AS text")
+    latest = latest_per_key(df, "id", "at")
+    assert latest.rdd.getNumPartitions() == 30
+    assert sorted(map(tuple, latest.collect())) == [(i, i + 30, str(i + 30)) for i in range(30)]
