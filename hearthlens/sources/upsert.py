@@ -7,12 +7,17 @@ every key, the row with the greatest version across all epochs (merge on read).
 Because the newest version wins whatever the order of application, a late or
 replayed delivery can never revert a newer row.
 
+Changes are stored in buckets of the key. All rows of a key are in the same bucket in every
+epoch, so one task reads and merges a bucket, and reading moves no rows between tasks.
+
 :meth:`UpsertTable.compact` folds the change log into a base snapshot so that
 reads stay proportional to the number of keys rather than to the history.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,14 +28,19 @@ from hearthlens.session import stored
 
 
 class UpsertTable:
-    """Keyed table stored under ``root``; ``schema`` is the row schema without bookkeeping columns."""
+    """Keyed table stored under ``root``; ``schema`` is the row schema without bookkeeping columns.
+
+    A new table gets ``buckets`` buckets, or as many as the session has shuffle partitions, and keeps them.
+    One task sorts the changes of a bucket, so about a million rows suit one.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, version: str):
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: str, version: str, buckets: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = key
         self.version = version
+        self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     @property
     def changes_path(self) -> str:
@@ -45,10 +55,43 @@ class UpsertTable:
         """One row per base snapshot that was written to its end."""
         return f"{self.root}/complete"
 
-    def merge(self, rows: DataFrame, epoch: int) -> None:
-        """Upsert ``rows`` as change epoch ``epoch``; idempotent for a given epoch."""
-        latest = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version, frequent_rows=None)
-        latest.write.mode("overwrite").parquet(f"{self.changes_path}/epoch={epoch}")
+    @property
+    def buckets_path(self) -> str:
+        """One row with the number of buckets, written before the first change."""
+        return f"{self.changes_path}/_buckets"
+
+    def merge(self, rows: DataFrame, epoch: int, frequent_rows: int | None = None) -> None:
+        """Upsert ``rows`` as change epoch ``epoch``; idempotent for a given epoch.
+
+        ``frequent_rows`` is that of :func:`latest_per_key`: None suits rows that are costly to read twice.
+        """
+        latest = latest_per_key(rows.select(*self.schema.fieldNames()), self.key, self.version, frequent_rows)
+        if self._stored_buckets() is None:
+            if not self._changes().isEmpty():
+                # A table from before there were buckets goes on without them.
+                latest.write.mode("overwrite").parquet(f"{self.changes_path}/epoch={epoch}")
+                return
+            self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.mode("overwrite").parquet(self.buckets_path)
+        # A micro-batch has a session of its own, which alone knows its rows by name.
+        latest.sparkSession.sql(f"INSERT OVERWRITE {self._changes_table()} PARTITION (epoch = {int(epoch)}) SELECT * FROM {{latest}}", latest=latest)
+
+    def _stored_buckets(self) -> int | None:
+        first = self._read_or_empty(self.buckets_path, StructType().add("buckets", "integer")).first()
+        return first and first[0]
+
+    def _changes_table(self) -> str:
+        """The name under which the session's catalog knows the stored changes. Spark reads and writes buckets only by name."""
+        buckets = self._stored_buckets()
+        name = f"upsert_changes_{hashlib.sha256(self.root.encode()).hexdigest()[:16]}_{buckets}"
+        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in self.schema)
+        location = self.changes_path.replace("\\", "\\\\").replace("'", "\\'")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({columns}, epoch BIGINT) USING parquet PARTITIONED BY (epoch) "
+            f"CLUSTERED BY (`{self.key}`) INTO {buckets} BUCKETS LOCATION '{location}'"
+        )
+        # Epochs that another session has stored.
+        self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        return name
 
     @property
     def ledger_path(self) -> str:
@@ -96,7 +139,9 @@ class UpsertTable:
             return self.spark.createDataFrame([], schema)
 
     def _changes(self) -> DataFrame:
-        return self._read_or_empty(self.changes_path, StructType([*self.schema.fields]).add("epoch", "long"))
+        if self._stored_buckets() is None:
+            return self._read_or_empty(self.changes_path, StructType([*self.schema.fields]).add("epoch", "long"))
+        return self.spark.table(self._changes_table())
 
     def _base(self) -> tuple[DataFrame, int] | None:
         """The newest complete base snapshot and the last epoch it contains, if any.
@@ -119,9 +164,9 @@ class UpsertTable:
         if base is not None:
             snapshot, upto = base
             rows = snapshot.unionByName(changes.where(F.col("epoch") > upto).drop("epoch"))
-        else:
-            rows = changes.drop("epoch")
-        return latest_per_key(rows, self.key, self.version)
+            return latest_per_key(rows, self.key, self.version)
+        # An epoch has one row per key, so no key is frequent, and the buckets have dealt the rows already.
+        return latest_per_key(changes.drop("epoch"), self.key, self.version, frequent_rows=None)
 
     def compact(self, upto_epoch: int) -> None:
         """Write the table as of ``upto_epoch`` as a new base snapshot; nothing to do if one reaches that far."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from hearthlens.operators.latest import FREQUENT_ROWS
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 from hearthlens.sources.deliveries import write_deliveries
 from hearthlens.sources.upsert import UpsertTable
@@ -42,18 +43,20 @@ def run_latest_version(
     files_per_trigger: int = 1,
     columns: SalesColumns = DEFAULT_COLUMNS,
     compact_every: int = 50,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Upsert every micro-batch of sales files into a table keyed by sale id (newest
     delivery wins) and return the table after the last one.
 
     Every ``compact_every`` epochs the change log is folded into a base snapshot, so
     reading the table stays proportional to the number of ids, not to the history.
+    A new table gets ``buckets`` buckets; see :class:`UpsertTable`.
     """
-    table = UpsertTable(spark, f"{work_dir}/table", schema, columns.sale_id, columns.ingested_at)
+    table = UpsertTable(spark, f"{work_dir}/table", schema, columns.sale_id, columns.ingested_at, buckets)
     stream = sales_stream(spark, landing_dir, schema, files_per_trigger)
 
     def upsert(batch: DataFrame, epoch: int) -> None:
-        table.merge(batch, epoch)
+        table.merge(batch, epoch, FREQUENT_ROWS)
         if (epoch + 1) % compact_every == 0:
             table.compact(epoch)
 

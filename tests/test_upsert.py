@@ -8,6 +8,8 @@ from pyspark.sql.types import StructType
 
 from hearthlens.sources.upsert import UpsertTable
 
+from test_plans import plan
+
 SCHEMA = "Id long, price int, ingested_at timestamp_ntz"
 
 
@@ -100,3 +102,21 @@ def test_a_long_backlog_takes_a_bounded_number_of_merges(spark, tmp_path):
     applied = sorted((int(r.delivery), r.epoch) for r in table.applied().collect())
     assert applied == [(i, i // 8) for i in range(30)]
     assert [r[:2] for r in current(table)] == [(i, i + 15) for i in range(15)]
+
+
+def test_reading_moves_no_rows_between_tasks(spark, tmp_path):
+    schema = rows(spark, []).schema
+    table = UpsertTable(spark, str(tmp_path), schema, "Id", "ingested_at", buckets=3)
+    for day in (1, 2):
+        table.merge(rows(spark, [(i, day, t(day)) for i in range(day, 20)]), day)
+    # The number of buckets stays that of the stored table.
+    reopened = UpsertTable(spark, str(tmp_path), schema, "Id", "ingested_at", buckets=5)
+    assert "Exchange" not in plan(reopened.read())
+    assert current(reopened) == [(1, 1, t(1))] + [(i, 2, t(2)) for i in range(2, 20)]
+
+
+def test_a_table_without_buckets_is_kept_current(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), rows(spark, []).schema, "Id", "ingested_at")
+    rows(spark, [(1, 100, t(1)), (2, 200, t(1))]).write.parquet(f"{table.changes_path}/epoch=0")
+    table.merge(rows(spark, [(1, 150, t(5))]), 1)
+    assert current(table) == [(1, 150, t(5)), (2, 200, t(1))]
