@@ -15,8 +15,8 @@ from hearthlens.plans.reports import numeric
 from hearthlens.session import stored
 from hearthlens.settings import DEFAULT_COLUMNS, SalesColumns
 
-#: Sales whose offers one task gets, about. It copies each for every month that the offer is for.
-OFFERING_SALES = 100_000
+#: Sales whose offers one task gets, about. It copies each for every month that the offer is for, and sorts the copies.
+OFFERING_SALES = 25_000
 
 
 def _middle(values: Column) -> Column:
@@ -38,8 +38,9 @@ def comparable_sales_valuation(
 
     Sales are not paired with each other. Sales of one place, month and area share their
     comparables, so these are found once per such cell: a cell offers its best ``k`` sales to
-    each following month, and within a month a window over the ascending areas looks at the
-    ``k`` nearest offering cells on either side. Every window holds one row per distinct area.
+    each following month, until ``k`` better ones of the same area stand there. Within a month, a
+    window over the ascending areas looks at the nearest offers on either side. So it holds at most
+    ``k`` offers per distinct area, however many sales there are.
 
     Offers are dealt by place, type and ``span``, a run of ``months`` months. The months that an offer is for lie in
     two spans at most, so it is sent twice at most, and copied for each month only where it arrives.
@@ -81,19 +82,21 @@ def comparable_sales_valuation(
     asked = complete.select(
         "place", "type", span(F.col("month")).alias("span"), "month", "area", F.lit(None).cast(offers.schema["offer"].dataType).alias("offer"), F.lit(True).alias("asked")
     )
-    offered_to = F.sequence(F.greatest(first, F.col("span") * months), F.least(last, F.col("span") * months + (months - 1)))
-    cells = (
+    # The k-th better offer of the same area is later, or has a lower id in the same month.
+    better = F.lead("month", k).over(Window.partitionBy("place", "type", "span", "asked", "area").orderBy(F.col("offer").desc()))
+    since = F.greatest(first, F.col("span") * months)
+    offered_to = F.when(since <= F.col("until"), F.sequence(since, F.col("until")))
+    by_month = (
         offers.unionByName(asked.distinct())
         .repartition(latest.count() // OFFERING_SALES + 1, "place", "type", "span")
+        .withColumn("until", F.least(last, F.col("span") * months + (months - 1), better))
         .withColumn("month", F.explode(F.when(F.col("asked"), F.array("month")).otherwise(offered_to)))
-        .groupBy("span", *cell)
-        .agg(F.slice(F.array_sort(F.collect_list("offer")), 1, k).alias("offers"), F.max("asked").alias("asked"))
-        .withColumn("offers", F.when(F.size("offers") > 0, F.col("offers")))
     )
-    month = Window.partitionBy("place", "type", "span", "month")
-    # Numbers the offering cells by area; a cell without offers has the number of the last one below it.
-    numbered = cells.withColumn("number", F.count("offers").over(month.orderBy("area")))
-    nearby = F.flatten(F.collect_list("offers").over(month.orderBy("number").rangeBetween(1 - k, k)))
+    # The best offer of an area comes last, just before the sale that asks. So the k offers before that are the best ones.
+    # Those after it begin with the worst of their area: the k best are among 2k - 1, since an area has at most k.
+    by_area = Window.partitionBy("place", "type", "span", "month").orderBy("area", F.col("offer").desc())
+    before = [F.expr(f"lag(offer, {i}) IGNORE NULLS").over(by_area) for i in range(1, k + 1)]
+    after = [F.expr(f"lead(offer, {i}) IGNORE NULLS").over(by_area) for i in range(1, 2 * k)]
     ranked = F.array_sort(
         F.transform(
             "nearby",
@@ -101,7 +104,7 @@ def comparable_sales_valuation(
         )
     )
     valued = (
-        numbered.withColumn("nearby", nearby)
+        by_month.withColumn("nearby", F.array_compact(F.array(*before, *after)))
         .where("asked AND size(nearby) > 0")
         .select(*cell, F.array_sort(F.slice(ranked, 1, k)["price"]).alias("prices"))
         .select(*cell, F.size("prices").alias("comparables"), _middle(F.col("prices")).alias("estimate"))

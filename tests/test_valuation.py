@@ -52,11 +52,11 @@ def test_nothing_to_learn_from(sales):
     assert comparable_sales_valuation(sales.where("false")).count() == 0
 
 
-@pytest.mark.parametrize("months", [12, 5])
-def test_comparables_equal_those_of_all_pairs(spark, months):
+@pytest.mark.parametrize(("months", "areas"), [(12, 40), (5, 40), (12, 2)])
+def test_comparables_equal_those_of_all_pairs(spark, months, areas):
     rng = random.Random(4)
     # Made-up sales of one place over three years.
-    made = [(i, dt.datetime(2010, 1, 1), rng.randint(1, 900), "Elm", "Single", rng.randint(2006, 2008), rng.randint(1, 12), rng.randint(1, 40)) for i in range(150)]
+    made = [(i, dt.datetime(2010, 1, 1), rng.randint(1, 900), "Elm", "Single", rng.randint(2006, 2008), rng.randint(1, 12), rng.randint(1, areas)) for i in range(150)]
     schema = "Id long, ingested_at timestamp_ntz, SalePrice int, Neighborhood string, BldgType string, YrSold int, MoSold int, GrLivArea int"
     valued = comparable_sales_valuation(spark.createDataFrame(made, schema), k=3, months=months)
     month = {r[0]: 12 * r[5] + r[6] for r in made}
@@ -68,3 +68,25 @@ def test_comparables_equal_those_of_all_pairs(spark, months):
     # Offers are copied for each month after they are dealt, not before.
     text = plan(valued)
     assert text.index("Generate explode(CASE WHEN asked") < text.index("Exchange hashpartitioning(place")
+    # The copies are sorted once, by area within each month, and not gathered into arrays before that.
+    copied = text[: text.index("Generate explode(CASE WHEN asked")]
+    assert "collect_list" not in copied and copied.count("Sort [place") == 1
+
+
+def test_sales_with_missing_values_offer_and_ask_nothing(spark):
+    # Made-up sales of one place, in two months; id 1 was delivered twice.
+    made = [
+        (1, 1, 100, "Elm", "Single", 2008, 1, 50),
+        (1, 1, 100, "Elm", "Single", 2008, 1, 50),
+        (2, 1, None, "Elm", "Single", 2008, 1, 50),
+        (3, 1, 300, "Elm", "Single", 2008, 1, None),
+        (4, 1, 400, None, "Single", 2008, 1, 50),
+        (5, 1, 500, "Elm", "Single", 2008, 2, 60),
+        (6, 1, 600, "Elm", "Single", None, 2, 60),
+        (7, 1, 700, None, "Single", 2008, 2, 60),
+        (8, 1, None, "Elm", "Single", 2008, 2, 60),
+    ]
+    sales = spark.createDataFrame(made, "Id long, ingested_at int, SalePrice int, Neighborhood string, BldgType string, YrSold int, MoSold int, GrLivArea int")
+    valued = {r.Id: (r.SalePrice, r.comparables, r.estimate, r.price_ratio) for r in comparable_sales_valuation(sales).collect()}
+    nothing = {i: (price, 0, None, None) for i, price in ((1, 100), (2, None), (3, 300), (4, 400), (6, 600), (7, 700))}
+    assert valued == nothing | {5: (500, 1, 100.0, 5.0), 8: (None, 1, 100.0, None)}
