Store the backlog of sales_upsert_merge by merge, so that each merge reads only its part

Symptom: sales_upsert_merge read 56.3 million rows to merge 3.5 million sales.
Evidence: each of its 14 merges scanned the whole sales table to find its own deliveries.
Fix: deliveries are assigned to their merges first. One pass then writes the waiting rows into a folder for each merge, without a shuffle or sort, and a merge reads its folder. Order, ledger and resuming stay as they were. The waiting rows are stored once more for this.
Effect: at 1 GB of input CPU 1742 -> 1761 s, shuffle 4.52 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 16.87 -> 3.25 GB, longest task 8 -> 25 s, peak JVM execution memory of a task 537 -> 226 MB; at 6 GB of input CPU 6541 -> 7231 s, shuffle 27.20 -> 25.46 GB, spill 0.00 -> 0.00 GB, read 100.55 -> 18.75 GB, longest task 15 -> 25 s, peak JVM execution memory of a task 707 -> 470 MB; with hot keys, at 1 GB of input CPU 1665 -> 1655 s, shuffle 4.49 -> 4.22 GB, spill 0.00 -> 0.00 GB, read 16.78 -> 3.24 GB, longest task 8 -> 20 s, peak JVM execution memory of a task 537 -> 226 MB.

@@ -19,12 +19,15 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hearthlens.operators.latest import latest_per_key
-from hearthlens.session import stored
+from hearthlens.session import new_run_dir, stored
+
+#: Files that a task writes at the same time, at most, when it stores a backlog by merge.
+OPEN_FILES = 32
 
 
 class UpsertTable:
@@ -110,27 +113,46 @@ class UpsertTable:
         the ledger once their rows are stored, so a stopped run goes on with the first unapplied delivery, and
         what it had merged without an entry is written again. Since the newest version wins,
         ``at_once`` changes the number of jobs, but not the table. With ``merges``, a backlog that would need
-        more merges than that is split into so many, because each has a fixed cost and looks through ``rows``.
+        more merges than that is split into so many, because each has a fixed cost.
+
+        A backlog of several merges is first stored by merge, so ``rows`` is looked through once and each merge
+        reads only its own part.
         """
         version = F.col(self.version)
         arrived = stored(
             rows.groupBy(F.col(delivery).alias("delivery")).agg(F.min(version).alias("first"), F.max(version).alias("last")), "deliveries"
         )
         epoch = self.applied().agg(F.coalesce(F.max("epoch") + 1, F.lit(0))).first()[0]
+        waiting = arrived.join(self.applied(), "delivery", "left_anti")
+        count, *span = waiting.agg(F.count(F.lit(1)), F.min("first").cast("string"), F.max("last").cast("string")).first()
+        if span[0] is None:
+            return
         if merges is not None:
-            at_once = max(at_once, -(-arrived.join(self.applied(), "delivery", "left_anti").count() // merges))
-        while True:
-            waiting = arrived.join(self.applied(), "delivery", "left_anti")
-            batch = stored(waiting.orderBy("first", "delivery").limit(at_once), "next_deliveries")
-            span = batch.agg(F.min("first").cast("string"), F.max("last").cast("string")).first()
-            if span[0] is None:
-                return
-            # The span lets a table that is stored in order of delivery read only the part it needs.
-            begin, end = (F.lit(bound).cast(self.schema[self.version].dataType) for bound in span)
-            own = rows.where(version.between(begin, end)).join(F.broadcast(batch), F.col(delivery) == F.col("delivery"), "left_semi")
-            self.merge(own, epoch)
-            batch.select("delivery").write.mode("overwrite").parquet(f"{self.ledger_path}/epoch={epoch}")
-            epoch += 1
+            at_once = max(at_once, -(-count // merges))
+        planned = stored(_in_order(waiting).select("delivery", (epoch + F.floor(F.col("place") / at_once)).alias("__epoch")), "planned_merges")
+        begin, end = (F.lit(bound).cast(self.schema[self.version].dataType) for bound in span)
+        own = rows.where(version.between(begin, end)).join(planned, F.col(delivery) == F.col("delivery")).select(rows["*"], "__epoch")
+        count = -(-count // at_once)
+        if count > 1:
+            own = self._by_epoch(own, count)
+        for each in range(epoch, epoch + count):
+            batch = own.where(F.col("__epoch") == each).drop("__epoch")
+            # Stored rows are cheap to read twice, so they are dealt by key before they are sorted; merging then moves none.
+            self.merge(latest_per_key(batch, self.key, self.version) if count > 1 else batch, each)
+            planned.where(F.col("__epoch") == each).select("delivery").write.mode("overwrite").parquet(f"{self.ledger_path}/epoch={each}")
+
+    def _by_epoch(self, rows: DataFrame, epochs: int) -> DataFrame:
+        """``rows`` written with a folder for each ``__epoch``, and read back."""
+        path = f"{new_run_dir(self.spark, 'waiting_rows')}/table"
+        # With a writer for each folder, a task doesn't have to sort its rows by epoch.
+        writers = "spark.sql.maxConcurrentOutputFileWriters"
+        before = self.spark.conf.get(writers)
+        self.spark.conf.set(writers, min(epochs, OPEN_FILES))
+        try:
+            rows.write.partitionBy("__epoch").parquet(path)
+        finally:
+            self.spark.conf.set(writers, before)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def _read_or_empty(self, path: str, schema: StructType) -> DataFrame:
         try:
@@ -184,3 +206,15 @@ class UpsertTable:
         )
         marker = self.spark.range(1).select(F.lit(upto_epoch).cast("long").alias("upto"))
         marker.write.mode("append").parquet(self.complete_path)
+
+
+def _in_order(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` with their ``place``, from 0, in the order of ``first``, ties by name.
+
+    They are sorted in ranges and numbered within each, so that no task gets them all.
+    """
+    order = ["first", "delivery"]
+    ranges = stored(deliveries.repartitionByRange(*order).withColumn("range", F.spark_partition_id()), "deliveries_in_ranges")
+    before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
+    sizes = ranges.groupBy("range").count().select("range", before.alias("before"))
+    return ranges.join(F.broadcast(sizes), "range").withColumn("place", F.col("before") + F.row_number().over(Window.partitionBy("range").orderBy(*order)) - 1)

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql.types import StructType
 
-from hearthlens.sources.upsert import UpsertTable
+from hearthlens.sources.upsert import UpsertTable, _in_order
 
 from test_plans import plan
 
@@ -120,3 +120,34 @@ def test_a_table_without_buckets_is_kept_current(spark, tmp_path):
     rows(spark, [(1, 100, t(1)), (2, 200, t(1))]).write.parquet(f"{table.changes_path}/epoch=0")
     table.merge(rows(spark, [(1, 150, t(5))]), 1)
     assert current(table) == [(1, 150, t(5)), (2, 200, t(1))]
+
+
+def test_a_backlog_is_looked_through_once(spark, tmp_path, monkeypatch):
+    # Made-up deliveries of two rows each, of which one has no id.
+    made = spark.range(20).selectExpr("if(id % 2 = 0, id, NULL) AS Id", "int(id) AS price", "timestamp_ntz'2008-01-01' + make_interval(0, 0, 0, id) AS ingested_at", "string(id div 2) AS file")
+    made.write.parquet(f"{tmp_path}/deliveries")
+    merge, read = UpsertTable.merge, []
+
+    def merge_and_note(self, batch, *args):
+        read.append((sorted({row.file for row in batch.collect()}), any("/deliveries/" in path for path in batch.inputFiles())))
+        merge(self, batch, *args)
+
+    monkeypatch.setattr(UpsertTable, "merge", merge_and_note)
+    table = UpsertTable(spark, f"{tmp_path}/table", rows(spark, []).schema, "Id", "ingested_at")
+    table.apply_deliveries(spark.read.parquet(f"{tmp_path}/deliveries"), "file", at_once=4)
+    assert read == [(["0", "1", "2", "3"], False), (["4", "5", "6", "7"], False), (["8", "9"], False)]
+    assert {(r.Id, r.price) for r in table.read().collect()} == {(i, i) for i in range(0, 20, 2)} | {(None, 19)}
+    table.apply_deliveries(made.where("false"), "file")
+    assert len(read) == 3
+
+
+def test_deliveries_are_numbered_across_ranges(spark):
+    deliveries = spark.range(100).selectExpr("(id * 37) % 100 AS number").selectExpr("number div 3 AS first", "format_string('%03d', number) AS delivery")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    try:
+        placed = _in_order(deliveries).collect()
+    finally:
+        spark.conf.set(setting, "true")
+    assert len({r.range for r in placed}) > 1
+    assert {r.delivery: r.place for r in placed} == {f"{i:03d}": i for i in range(100)}
